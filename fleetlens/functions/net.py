@@ -9,36 +9,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_IPV4 = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$"
-_CIDR = r"^([0-9]+\.[0-9]+\.[0-9]+\.[0-9]+)/([0-9]+)$"
+# One octet: a decimal number 0-255, leading zeros allowed.
+_OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_IPV4_BODY = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
+_IPV4 = rf"^{_IPV4_BODY}$"
+_CIDR = rf"^{_IPV4_BODY}/(?:[12]?[0-9]|3[0-2]|0[0-9])$"
 _MAC_COLON = r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}$"
 _MAC_DASH = r"^[0-9A-Fa-f]{2}(-[0-9A-Fa-f]{2}){5}$"
 
-_MASK32 = 0xFFFFFFFF
-
-
-def _octet(c: Column, i: int) -> Column:
-    part = F.regexp_extract(c, _IPV4, i)
-    # up to 3 significant digits after leading zeros; longer values overflow 255 anyway
-    return F.when(F.length(F.regexp_replace(part, "^0+", "")) <= 3,
-                  F.regexp_replace(part, "^0+(?=.)", "").try_cast("bigint"))
-
 
 def ipv4_valid(c: Column) -> Column:
     """True for four dot-separated decimal numbers 0-255 (leading zeros allowed),
     false otherwise, null for null input."""
-    octets = [_octet(c, i) for i in range(1, 5)]
-    ok = c.rlike(_IPV4)
-    for o in octets:
-        ok = ok & F.coalesce(o <= 255, F.lit(False))
-    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(ok)
+    return c.rlike(_IPV4)
+
+
+def _dotted_value(c: Column) -> Column:
+    return F.aggregate(F.split(c, r"\."), F.lit(0).cast("bigint"),
+                       lambda acc, x: acc * 256 + x.try_cast("bigint"))
 
 
 def ipv4_to_long(c: Column) -> Column:
     """Integer value of a dotted IPv4 address, null when invalid."""
-    o = [_octet(c, i) for i in range(1, 5)]
-    value = o[0] * 16777216 + o[1] * 65536 + o[2] * 256 + o[3]
-    return F.when(ipv4_valid(c), value)
+    return F.when(c.rlike(_IPV4), _dotted_value(c))
 
 
 def long_to_ipv4(c: Column) -> Column:
@@ -50,23 +43,18 @@ def long_to_ipv4(c: Column) -> Column:
                        c.bitwiseAND(255).cast("string"))
 
 
+def cidr_valid(c: Column) -> Column:
+    """True when the string is a valid IPv4 address, '/', and a prefix 0-32."""
+    return c.rlike(_CIDR)
+
+
 def cidr_address(c: Column) -> Column:
-    return F.regexp_extract(c, _CIDR, 1)
+    return F.substring_index(c, "/", 1)
 
 
 def cidr_prefix(c: Column) -> Column:
     """Prefix length of a CIDR string, null when the CIDR is invalid."""
-    raw = F.regexp_extract(c, _CIDR, 2)
-    prefix = F.when(F.length(raw).between(1, 2), raw.try_cast("int"))
-    return F.when(cidr_valid(c), prefix)
-
-
-def cidr_valid(c: Column) -> Column:
-    """True when the string is a valid IPv4 address, '/', and a prefix 0-32."""
-    raw = F.regexp_extract(c, _CIDR, 2)
-    prefix_ok = F.coalesce(F.when(F.length(raw).between(1, 2), raw.try_cast("int") <= 32), F.lit(False))
-    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(
-        c.rlike(_CIDR) & F.coalesce(ipv4_valid(cidr_address(c)), F.lit(False)) & prefix_ok)
+    return F.when(c.rlike(_CIDR), F.substring_index(c, "/", -1).try_cast("int"))
 
 
 def prefix_mask(prefix: Column) -> Column:
@@ -77,10 +65,10 @@ def prefix_mask(prefix: Column) -> Column:
 def cidr_bounds(c: Column) -> tuple[Column, Column, Column]:
     """(network, broadcast, prefix) of a CIDR string as integers; nulls if invalid."""
     prefix = cidr_prefix(c)
-    addr = ipv4_to_long(cidr_address(c))
-    mask = prefix_mask(prefix)
-    network = F.when(cidr_valid(c), addr.bitwiseAND(mask))
-    broadcast = F.when(cidr_valid(c), network + (F.lit(_MASK32).cast("bigint") - mask))
+    addr = _dotted_value(cidr_address(c))
+    block = F.pow(F.lit(2), 32 - prefix).cast("bigint")
+    network = F.when(c.rlike(_CIDR), addr - F.pmod(addr, block))
+    broadcast = network + block - 1
     return network, broadcast, prefix
 
 
