@@ -375,16 +375,17 @@ def display_labels(nodes: DataFrame, domain: str = "fleet.test") -> DataFrame:
 
 def natural_key(name: Column) -> Column:
     """Sort key for natural order: trimmed, lower-cased name split into digit
-    and non-digit runs.  Each run becomes (kind, zero-padded number, text) so
-    that plain array comparison orders digit runs numerically, puts a digit run
-    before a non-digit run, and a prefix first."""
+    and non-digit runs.  A digit run becomes (0, digit count, digits) with
+    leading zeros stripped and other runs (1, 0, text), so plain array
+    comparison orders digit runs numerically, puts a digit run before a
+    non-digit run, and a prefix first."""
     norm = F.lower(F.trim(name))
     runs = F.regexp_extract_all(norm, F.lit(r"([0-9]+|[^0-9]+)"), 1)
     return F.transform(runs, lambda r: F.when(
         r.rlike("^[0-9]+$"),
-        F.struct(F.lit(0).alias("k"), F.lpad(F.regexp_replace(r, "^0+(?=.)", ""), 40, "0").alias("n"),
-                 F.lit("").alias("t")))
-        .otherwise(F.struct(F.lit(1).alias("k"), F.lit("").alias("n"), r.alias("t"))))
+        F.struct(F.lit(0).alias("k"), F.length(F.regexp_replace(r, "^0+(?=.)", "")).alias("n"),
+                 F.regexp_replace(r, "^0+(?=.)", "").alias("t")))
+        .otherwise(F.struct(F.lit(1).alias("k"), F.lit(0).alias("n"), r.alias("t"))))
 
 
 def natural_sort(nodes: DataFrame) -> DataFrame:
