@@ -1,4 +1,5 @@
-"""Ordering helpers: sort keys with SQL null placement and a distributed global rank."""
+"""Ordering helpers: sort keys with SQL null placement, a distributed global
+rank, and a previous-row lookup that does not put a hot key into one task."""
 
 from __future__ import annotations
 
@@ -39,18 +40,43 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     ranks its own rows, and the row counts of the partitions before it - one
     small row per partition - give its offset.
     """
-    spark = df.sparkSession
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
     from fleetlens.session import ensure_checkpoint_dir
+    spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
     local = Window.partitionBy("_part").orderBy(*order)
-    ranked = (sorted_df.withColumn("_local", F.row_number().over(local))
-              .join(F.broadcast(offsets), "_part")
-              .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("bigint"))
-              .drop("_part", "_local", "_off"))
-    return ranked
+    return (sorted_df.withColumn("_local", F.row_number().over(local))
+            .join(F.broadcast(offsets), "_part")  # one row per partition
+            .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("bigint"))
+            .drop("_part", "_local", "_off"))
+
+
+def previous_in_key(df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column,
+                    values: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Add the ``values`` of the previous row of the same key in ``order``.
+
+    Rows are windowed per (key, bucket) - e.g. per node and hour - so one key
+    holding a large share of the rows is spread over many tasks.  The first
+    row of a bucket takes the last row of the nearest earlier non-empty
+    bucket, found over a one-row-per-bucket summary.
+    """
+    key = list(key)
+    order_cols = [F.col(c) for c in order]
+    df = df.withColumn("_bk", bucket)
+    w = Window.partitionBy(*key, "_bk").orderBy(*order_cols)
+    out = df.withColumn("_rn", F.row_number().over(w))
+    for v in values:
+        out = out.withColumn(prefix + v, F.lag(v).over(w))
+    last = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*order_cols))
+    summary = out.groupBy(*key, "_bk").agg(last.alias("_last"))
+    per_key = Window.partitionBy(*key).orderBy("_bk")
+    carry = summary.select(*key, "_bk", F.lag("_last").over(per_key).alias("_carry"))
+    out = out.join(carry, key + ["_bk"], "left")
+    for v in values:
+        out = out.withColumn(prefix + v, F.when(F.col("_rn") == 1, F.col("_carry")[v]).otherwise(F.col(prefix + v)))
+    out = out.withColumn("_has_prev", (F.col("_rn") > 1) | F.col("_carry").isNotNull())
+    return out.drop("_bk", "_rn", "_carry")
