@@ -10,7 +10,7 @@ def spark(tmp_path_factory):
     session = (SparkSession.builder.master("local[4]").appName("fleetlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", ckpt)
                .getOrCreate())
