@@ -205,3 +205,16 @@ def test_filter_by_not_three_valued(spark):
     got = sorted(r.id for r in inventory.filter_by_not(df, s="a", t="x").collect())
     assert got == [3]  # row 1 compares null and drops out
     assert inventory.filter_by_list(df, "s", []).count() == 0
+
+
+def test_capacity_csv_checksum(spark):
+    import hashlib
+    from fleetlens.plans.capacity import capacity_csv
+    c = spark.createDataFrame([(2, "b,c"), (1, "a|x")], "id bigint, name string")
+    n = nodes_df(spark, [node(1, cluster_id=1, roles=["compute"]), node(2, cluster_id=None, roles=[])])
+    lines = [r.line for r in sorted(capacity_csv(c, n, "8.0", "inst").collect(), key=lambda r: r.line_no)]
+    assert lines[:5] == ["Platform version,8.0", "Installation ID,inst", "Environment Name,Node Count",
+                         "|a||x|,1", "|b,c|,0"]
+    assert lines[-2] == ""
+    body = "".join(line + "\r\n" for line in lines[:-2])
+    assert lines[-1] == "Checksum," + hashlib.md5(body.encode("utf-8")).hexdigest()
