@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4_BODY = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
 _IPV4 = rf"^{_IPV4_BODY}$"
-_CIDR = rf"^{_IPV4_BODY}/(?:[12]?[0-9]|3[0-2]|0[0-9])$"
+CIDR_RE = rf"^{_IPV4_BODY}/(?:[12]?[0-9]|3[0-2]|0[0-9])$"
 _MAC_COLON = r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}$"
 _MAC_DASH = r"^[0-9A-Fa-f]{2}(-[0-9A-Fa-f]{2}){5}$"
 
@@ -35,17 +35,17 @@ def ipv4_to_long(c: Column) -> Column:
 
 
 def long_to_ipv4(c: Column) -> Column:
-    """Dotted form of an integer IPv4 address."""
-    return F.concat_ws(".",
+    """Dotted form of an integer IPv4 address; null for null."""
+    return F.when(c.isNotNull(), F.concat_ws(".",
                        F.shiftright(c, 24).bitwiseAND(255).cast("string"),
                        F.shiftright(c, 16).bitwiseAND(255).cast("string"),
                        F.shiftright(c, 8).bitwiseAND(255).cast("string"),
-                       c.bitwiseAND(255).cast("string"))
+                       c.bitwiseAND(255).cast("string")))
 
 
 def cidr_valid(c: Column) -> Column:
     """True when the string is a valid IPv4 address, '/', and a prefix 0-32."""
-    return c.rlike(_CIDR)
+    return c.rlike(CIDR_RE)
 
 
 def cidr_address(c: Column) -> Column:
@@ -54,7 +54,7 @@ def cidr_address(c: Column) -> Column:
 
 def cidr_prefix(c: Column) -> Column:
     """Prefix length of a CIDR string, null when the CIDR is invalid."""
-    return F.when(c.rlike(_CIDR), F.substring_index(c, "/", -1).try_cast("int"))
+    return F.when(c.rlike(CIDR_RE), F.substring_index(c, "/", -1).try_cast("int"))
 
 
 def prefix_mask(prefix: Column) -> Column:
@@ -67,7 +67,7 @@ def cidr_bounds(c: Column) -> tuple[Column, Column, Column]:
     prefix = cidr_prefix(c)
     addr = _dotted_value(cidr_address(c))
     block = F.pow(F.lit(2), 32 - prefix).cast("bigint")
-    network = F.when(c.rlike(_CIDR), addr - F.pmod(addr, block))
+    network = F.when(c.rlike(CIDR_RE), addr - F.pmod(addr, block))
     broadcast = network + block - 1
     return network, broadcast, prefix
 

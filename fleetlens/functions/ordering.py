@@ -80,3 +80,31 @@ def previous_in_key(df: DataFrame, key: Sequence[str], order: Sequence[str], buc
         out = out.withColumn(prefix + v, F.when(F.col("_rn") == 1, F.col("_carry")[v]).otherwise(F.col(prefix + v)))
     out = out.withColumn("_has_prev", (F.col("_rn") > 1) | F.col("_carry").isNotNull())
     return out.drop("_bk", "_rn", "_carry")
+
+
+def global_cumsum(df: DataFrame, order: Sequence[Column], value: str, name: str = "cum") -> DataFrame:
+    """Running sum of ``value`` (inclusive) over all rows in the given total
+    order, computed like ``global_rank``: per-partition running sums plus the
+    totals of the partitions before each one."""
+    from fleetlens.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    totals = sorted_df.groupBy("_part").agg(F.sum(value).alias("_t"))
+    offsets = totals.select(
+        "_part", F.sum("_t").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))
+    local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (sorted_df.withColumn("_local", F.sum(value).over(local))
+            .join(F.broadcast(offsets), "_part")  # one row per partition
+            .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local"))
+            .drop("_part", "_local", "_off"))
+
+
+def cumsum_in_key(df: DataFrame, key: Sequence[str], order: Sequence[Column], value: str,
+                  name: str = "cum") -> DataFrame:
+    """Running sum of ``value`` within each key, in order, without a window per
+    key: the global running sum minus the global sum before the key's first row."""
+    key = list(key)
+    order = [F.col(k).asc() for k in key] + list(order)
+    g = global_cumsum(df, order, value, "_g")
+    start = g.groupBy(*key).agg(F.min(F.col("_g") - F.col(value)).alias("_s"))
+    return g.join(start, key).withColumn(name, F.col("_g") - F.col("_s")).drop("_g", "_s")

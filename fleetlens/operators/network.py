@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetlens.functions.intervals import overlap_join
-from fleetlens.functions.net import (cidr_bounds, cidr_valid, ipv4_to_long, ipv4_valid, long_to_ipv4,
+from fleetlens.functions.net import (CIDR_RE, cidr_bounds, cidr_valid, ipv4_to_long, ipv4_valid, long_to_ipv4,
                                      mac_canonical, mac_valid, prefix_mask)
 from fleetlens.sources.tables import Fleet
 
@@ -271,3 +271,31 @@ UNION ALL
 SELECT 'mac_on_two_nodes', mac, [mac], list_sort(list(DISTINCT node_id)) FROM e WHERE mac IS NOT NULL
 GROUP BY mac HAVING count(DISTINCT node_id) >= 2
 """
+
+_DOTTED = "concat_ws('.', ({x} >> 24) & 255, ({x} >> 16) & 255, ({x} >> 8) & 255, {x} & 255)"
+
+EXPAND_CIDRS_SQL = """
+WITH c AS (
+  SELECT id, cidr, gateway, regexp_matches(cidr, '""" + CIDR_RE + """') AS valid
+  FROM networks WHERE cidr IS NOT NULL),
+p AS (
+  SELECT id, valid, gateway,
+         CASE WHEN valid THEN CAST(split_part(cidr, '/', 2) AS INTEGER) END AS prefix,
+         CASE WHEN valid THEN CAST(split_part(split_part(cidr, '/', 1), '.', 1) AS BIGINT) * 16777216
+              + CAST(split_part(split_part(cidr, '/', 1), '.', 2) AS BIGINT) * 65536
+              + CAST(split_part(split_part(cidr, '/', 1), '.', 3) AS BIGINT) * 256
+              + CAST(split_part(split_part(cidr, '/', 1), '.', 4) AS BIGINT) END AS addr
+  FROM c),
+q AS (SELECT *, (CAST(1 AS BIGINT) << (32 - prefix)) AS block FROM p),
+r AS (SELECT *, addr - addr % block AS net FROM q)
+SELECT id AS network_id, valid,
+       CASE WHEN valid THEN """ + _DOTTED.format(x="net") + """ END AS network,
+       prefix,
+       CASE WHEN valid THEN """ + _DOTTED.format(x="(4294967296 - block)") + """ END AS netmask,
+       CASE WHEN valid THEN """ + _DOTTED.format(x="(net + block - 1)") + """ END AS broadcast,
+       CASE WHEN valid THEN block END AS size,
+       CASE WHEN valid THEN """ + _DOTTED.format(x="(net + CASE WHEN gateway IS NOT NULL THEN 2 ELSE 1 END)") + """ END
+         AS first_usable,
+       CASE WHEN valid THEN """ + _DOTTED.format(x="(net + block - 2)") + """ END AS last_usable
+FROM r
+"""

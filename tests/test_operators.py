@@ -218,3 +218,37 @@ def test_capacity_csv_checksum(spark):
     assert lines[-2] == ""
     body = "".join(line + "\r\n" for line in lines[:-2])
     assert lines[-1] == "Checksum," + hashlib.md5(body.encode("utf-8")).hexdigest()
+
+
+def _brute_free(nets, used, n):
+    import ipaddress
+    out = {}
+    for nid, ranges, gw in nets:
+        cand = sorted({a for f, l in ranges
+                       for a in range(int(ipaddress.ip_address(f)), int(ipaddress.ip_address(l)) + 1)})
+        blocked = {int(ipaddress.ip_address(u)) for u in used if u.count(".") == 3}
+        if gw:
+            blocked.add(int(ipaddress.ip_address(gw)))
+        free = [a for a in cand if a not in blocked]
+        for r in range(1, n + 1):
+            out[(nid, r)] = str(ipaddress.ip_address(free[r - 1])) if r <= len(free) else None
+    return out
+
+
+def test_free_addresses_brute_force(spark):
+    from fleetlens.operators.addressing import assign_addresses, free_addresses
+    nets = [(1, [("10.0.0.1", "10.0.0.6"), ("10.0.0.5", "10.0.0.9"), ("10.0.0.20", "10.0.0.19")], "10.0.0.2"),
+            (2, [("10.0.1.1", "10.0.1.3")], None), (3, [("10.0.2.1", "10.0.2.2")], "10.0.2.1")]
+    used = ["10.0.0.3", "10.0.0.4", "10.0.0.8", "10.0.1.1", "10.0.1.2", "10.0.1.3", "bad"]
+    net_df = spark.createDataFrame(
+        [(i, "public", 7, 1, None, None, g, "{}", [{"first": f, "last": l} for f, l in rs]) for i, rs, g in nets],
+        SCHEMAS["networks"])
+    addr_df = spark.createDataFrame([(k, 1, None, u, None) for k, u in enumerate(used)], SCHEMAS["ip_addrs"])
+    got = {(r.network_id, r.rank): r.ip_addr for r in free_addresses(net_df, addr_df, 4).collect()}
+    assert got == _brute_free(nets, used, 4)
+    # node 5 keeps its in-range address; nodes 6 and 7 take the first free ones in node order
+    ns = nodes_df(spark, [dict(node(i), group_id=7) for i in (5, 6, 7)])
+    mine = spark.createDataFrame([(100, 1, 5, "10.0.0.9", None)], SCHEMAS["ip_addrs"])
+    res = {(r.node_id, r.network_id): (r.ip_addr, r.kept) for r in
+           assign_addresses(ns, net_df.where("id = 1"), addr_df.unionByName(mine)).collect()}
+    assert res == {(5, 1): ("10.0.0.9", True), (6, 1): ("10.0.0.1", False), (7, 1): ("10.0.0.5", False)}
