@@ -252,3 +252,25 @@ def test_free_addresses_brute_force(spark):
     res = {(r.node_id, r.network_id): (r.ip_addr, r.kept) for r in
            assign_addresses(ns, net_df.where("id = 1"), addr_df.unionByName(mine)).collect()}
     assert res == {(5, 1): ("10.0.0.9", True), (6, 1): ("10.0.0.1", False), (7, 1): ("10.0.0.5", False)}
+
+
+def test_evaluate_rules_semantics(spark):
+    from fleetlens.operators.rules import evaluate_rules
+    c = spark.createDataFrame([(1, "ha_compact", '{"common": {"debug": {"value": null}, "n": {"value": 123}}}'),
+                               (2, "multinode", "not json")], "id bigint, mode string, editable string")
+    rules = [("nulls", "null == null"), ("null_false", "null == false"), ("types", "123 != '123'"),
+             ("num", "settings:common.n.value == 123"), ("dbg", "settings:common.debug.value == null"),
+             ("missing", "settings:common.x.value == 1"), ("short_and", "false and settings:common.x.value"),
+             ("short_or", "true or settings:common.x.value"), ("late_err", "true and settings:common.x.value"),
+             ("in_list", "cluster:mode in ['ha_compact', 'ha_full']"), ("prec", "not cluster:mode == 'multinode'"),
+             ("nocol", "cluster:nope == 1")]
+    strict = {(r.cluster_id, r.rule_id): r.result for r in evaluate_rules(c, rules, strict=True).collect()}
+    assert strict[(1, "nulls")] == "true" and strict[(1, "null_false")] == "false"
+    assert strict[(1, "types")] == "true" and strict[(1, "num")] == "true" and strict[(1, "dbg")] == "true"
+    assert strict[(1, "missing")] == "error" and strict[(1, "short_and")] == "false"
+    assert strict[(1, "short_or")] == "true" and strict[(1, "late_err")] == "error"
+    assert strict[(1, "in_list")] == "true" and strict[(2, "in_list")] == "false"
+    assert strict[(1, "prec")] == "true" and strict[(2, "prec")] == "false"
+    assert strict[(2, "num")] == "error" and strict[(1, "nocol")] == "error"
+    loose = {(r.cluster_id, r.rule_id): r.result for r in evaluate_rules(c, rules, strict=False).collect()}
+    assert loose[(1, "missing")] == "false" and loose[(2, "dbg")] == "true"
