@@ -374,3 +374,90 @@ SELECT cluster_id,
   coalesce(list_sort(list(id) FILTER (WHERE (status = 'error' AND error_type IN ('deploy', 'provision')) OR online = false)), [])
 FROM nodes WHERE cluster_id IS NOT NULL GROUP BY cluster_id
 """
+
+# Roles metadata of each release as rows, in DuckDB.
+_DUCK_META = """
+meta AS (
+  SELECT r.id AS release_id, k.key AS role,
+         try_cast(json_extract(r.roles_metadata, '$."' || k.key || '".has_primary') AS BOOLEAN) AS has_primary,
+         coalesce(CAST(json_extract(r.roles_metadata, '$."' || k.key || '".update_required') AS VARCHAR[]), [])
+           AS update_required,
+         coalesce(CAST(json_extract(r.roles_metadata, '$."' || k.key || '".update_once') AS VARCHAR[]), [])
+           AS update_once
+  FROM releases r, (SELECT DISTINCT unnest(json_keys(roles_metadata)) AS key, id FROM releases) k
+  WHERE k.id = r.id)
+"""
+
+ELECT_PRIMARY_SQL = """
+WITH """ + _DUCK_META + """,
+cand AS (
+  SELECT n.cluster_id, n.id, n.status, n.primary_roles, u.role
+  FROM nodes n JOIN clusters c ON c.id = n.cluster_id AND c.mode IN ('ha_full', 'ha_compact'),
+       unnest(list_distinct(list_concat(n.roles, n.pending_roles))) AS u(role)
+  WHERE NOT coalesce(n.pending_deletion, false)
+    AND EXISTS (SELECT 1 FROM meta m WHERE m.release_id = c.release_id AND m.role = u.role AND m.has_primary))
+SELECT cluster_id, 'primary-' || role AS role,
+       arg_min(id, (CASE WHEN list_contains(primary_roles, role) THEN 0 WHEN status = 'ready' THEN 1 ELSE 2 END, id))
+         AS node_id
+FROM cand GROUP BY cluster_id, role
+"""
+
+ROLE_TARGETS_SQL = """
+WITH t AS (SELECT c.id AS cluster_id, u.t.id AS task_id, u.t.role AS role_list
+           FROM clusters c, unnest(c.deployment_tasks) AS u(t)),
+n AS (SELECT cluster_id, id, list_concat(roles, pending_roles) AS rp, primary_roles FROM nodes WHERE cluster_id IS NOT NULL)
+SELECT DISTINCT t.cluster_id, t.task_id, n.id AS node_id FROM t JOIN n ON n.cluster_id = t.cluster_id
+WHERE list_contains(t.role_list, '*') OR len(list_intersect(t.role_list, n.rp)) > 0
+   OR len(list_intersect(t.role_list, [ 'primary-' || x FOR x IN n.primary_roles ])) > 0
+UNION
+SELECT DISTINCT cluster_id, task_id, NULL FROM t WHERE list_contains(role_list, 'master')
+"""
+
+PROPAGATE_STATUS_SQL = """
+WITH l AS (
+  SELECT cluster_id, arg_max(id, (timestamp IS NOT NULL, timestamp, id)) AS task_id,
+         arg_max(status, (timestamp IS NOT NULL, timestamp, id)) AS st
+  FROM tasks WHERE name = 'deploy' AND parent_id IS NULL AND cluster_id IS NOT NULL
+    AND cluster_id IN (SELECT id FROM clusters) GROUP BY cluster_id)
+SELECT 'cluster' AS entity, cluster_id AS id,
+       CASE st WHEN 'ready' THEN 'operational' WHEN 'error' THEN 'error' WHEN 'running' THEN 'deployment' END AS status,
+       NULL AS error_type
+FROM l WHERE st IN ('ready', 'error', 'running')
+UNION ALL
+SELECT 'node', n.id, 'error',
+       CASE WHEN EXISTS (SELECT 1 FROM tasks s WHERE s.parent_id = l.task_id AND s.name = 'provision' AND s.status = 'error')
+            THEN 'provision' ELSE 'deploy' END
+FROM nodes n JOIN l ON l.cluster_id = n.cluster_id AND l.st = 'error'
+WHERE n.status IN ('provisioning', 'deploying')
+"""
+
+CHANGE_IMPACT_SQL = """
+WITH """ + _DUCK_META + """,
+n AS (
+  SELECT x.*, c.release_id, c.mode,
+    coalesce(x.pending_addition, false)
+    OR coalesce(x.status = 'error' AND x.error_type = 'provision' AND NOT coalesce(x.pending_deletion, false), false)
+    OR coalesce((x.status IN ('error', 'provisioned') OR len(x.pending_roles) > 0)
+                AND NOT coalesce(x.pending_deletion, false), false) AS changed
+  FROM nodes x JOIN clusters c ON c.id = x.cluster_id),
+pend AS (SELECT DISTINCT cluster_id, release_id, unnest(pending_roles) AS role FROM n WHERE changed),
+held AS (SELECT DISTINCT cluster_id, unnest(roles) AS role FROM n),
+req AS (
+  SELECT DISTINCT p.cluster_id, unnest(m.update_required) AS r FROM pend p JOIN meta m USING (release_id, role)
+  UNION
+  SELECT DISTINCT p.cluster_id, unnest(m.update_once) FROM pend p JOIN meta m USING (release_id, role)
+  WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.cluster_id = p.cluster_id AND h.role = p.role)),
+listed AS (
+  SELECT cluster_id, id AS node_id, 1 AS prio FROM n WHERE changed
+  UNION ALL
+  SELECT DISTINCT n.cluster_id, n.id, 2 FROM n WHERE NOT changed
+    AND EXISTS (SELECT 1 FROM req WHERE req.cluster_id = n.cluster_id AND list_contains(n.roles, req.r))),
+ha AS (
+  SELECT n.cluster_id, n.id AS node_id, 3 AS prio FROM n
+  WHERE n.mode IN ('ha_full', 'ha_compact') AND NOT coalesce(n.pending_deletion, false)
+    AND len(list_intersect(list_concat(n.roles, n.pending_roles), ['controller', 'primary-controller'])) > 0
+    AND EXISTS (SELECT 1 FROM listed l JOIN n y ON y.id = l.node_id WHERE l.cluster_id = n.cluster_id
+                AND len(list_intersect(list_concat(y.roles, y.pending_roles), ['controller', 'primary-controller'])) > 0))
+SELECT cluster_id, node_id, CASE min(prio) WHEN 1 THEN 'changed' WHEN 2 THEN 'update_required' ELSE 'ha_controller' END
+FROM (SELECT * FROM listed UNION ALL SELECT * FROM ha) GROUP BY cluster_id, node_id
+"""
