@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.net import ipv4_valid
+from fleetlens.functions.net import IPV4_RE, ipv4_valid
 from fleetlens.sources.tables import Fleet
 
 CELLS = ["name", "ip", "mp_ip", "mp_username", "mp_passwd", "cabinet", "gene_room", "power_status", "mac", "use_type"]
@@ -142,3 +142,69 @@ def run_enrich_assets(spark: SparkSession, base: str) -> DataFrame:
 def run_asset_node_status(spark: SparkSession, base: str) -> DataFrame:
     t = Fleet(spark, base)
     return asset_node_status(import_inventory(t.asset_rows), t.nodes)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_DUCK_ROWS = r"""
+rows AS (SELECT DISTINCT ON (batch_id, row_no) * FROM asset_rows WHERE row_no > 4),
+v AS (
+  SELECT * FROM (
+    SELECT 'missing' AS rule, batch_id, row_no,
+      CASE WHEN name IS NULL OR name = '' THEN 'name' WHEN ip IS NULL OR ip = '' THEN 'ip'
+           WHEN mp_ip IS NULL OR mp_ip = '' THEN 'mp_ip' WHEN mp_username IS NULL OR mp_username = '' THEN 'mp_username'
+           WHEN mp_passwd IS NULL OR mp_passwd = '' THEN 'mp_passwd' WHEN cabinet IS NULL OR cabinet = '' THEN 'cabinet'
+           WHEN gene_room IS NULL OR gene_room = '' THEN 'gene_room'
+           WHEN power_status IS NULL OR power_status = '' THEN 'power_status'
+           WHEN mac IS NULL OR mac = '' THEN 'mac' WHEN use_type IS NULL OR use_type = '' THEN 'use_type' END AS detail
+    FROM rows) WHERE detail IS NOT NULL
+  UNION ALL SELECT 'bad_ip', batch_id, row_no, ip FROM rows WHERE NOT coalesce(regexp_matches(ip, '{ip}'), false)
+  UNION ALL SELECT 'bad_mp_ip', batch_id, row_no, mp_ip FROM rows WHERE NOT coalesce(regexp_matches(mp_ip, '{ip}'), false)
+  UNION ALL SELECT 'bad_mac', batch_id, row_no, mac FROM rows
+            WHERE NOT coalesce(regexp_matches(mac, '^[0-9A-Fa-f]{{2}}(:[0-9A-Fa-f]{{2}}){{5}}$'), false)
+  UNION ALL SELECT 'bad_number', batch_id, row_no,
+            CASE WHEN NOT coalesce(regexp_matches(power_status, '^[0-9]+$'), false) THEN power_status ELSE use_type END
+            FROM rows WHERE NOT coalesce(regexp_matches(power_status, '^[0-9]+$'), false)
+                         OR NOT coalesce(regexp_matches(use_type, '^[0-9]+$'), false)
+  UNION ALL SELECT 'duplicate_name', batch_id, row_no, name FROM rows WHERE name <> ''
+            AND name IN (SELECT name FROM rows WHERE name <> '' GROUP BY name HAVING count(*) > 1)
+  UNION ALL SELECT 'duplicate_ip', batch_id, row_no, ip FROM rows WHERE ip <> ''
+            AND ip IN (SELECT ip FROM rows WHERE ip <> '' GROUP BY ip HAVING count(*) > 1)
+  UNION ALL SELECT 'duplicate_mp_ip', batch_id, row_no, mp_ip FROM rows WHERE mp_ip <> ''
+            AND mp_ip IN (SELECT mp_ip FROM rows WHERE mp_ip <> '' GROUP BY mp_ip HAVING count(*) > 1)
+  UNION ALL SELECT 'duplicate_mac', batch_id, row_no, lower(mac) FROM rows WHERE mac <> ''
+            AND lower(mac) IN (SELECT lower(mac) FROM rows WHERE mac <> '' GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'ip_on_two_macs', batch_id, row_no, ip FROM rows
+            WHERE ip IN (SELECT ip FROM rows WHERE ip IS NOT NULL GROUP BY ip HAVING count(DISTINCT lower(mac)) >= 2))
+"""
+
+VALIDATE_INVENTORY_SQL = "WITH " + _DUCK_ROWS.format(ip=IPV4_RE) + \
+    "SELECT rule, batch_id, row_no, detail FROM v"
+
+IMPORT_INVENTORY_SQL = "WITH " + _DUCK_ROWS.format(ip=IPV4_RE) + """,
+reg AS (SELECT batch_id, row_no, name, ip, mp_ip, mp_username, mp_passwd, cabinet, gene_room,
+               try_cast(power_status AS INTEGER) AS power_status, lower(mac) AS mac,
+               try_cast(use_type AS INTEGER) AS use_type, 1 AS operation_status
+        FROM rows WHERE (batch_id, row_no) NOT IN (SELECT (batch_id, row_no) FROM v))
+SELECT * FROM reg
+"""
+
+ASSET_NODE_STATUS_SQL = IMPORT_INVENTORY_SQL.replace("SELECT * FROM reg", """
+SELECT r.batch_id, r.row_no, n.id AS node_id, coalesce(n.status, '') AS node_status FROM reg r
+LEFT JOIN (SELECT ip, min(id) AS id, arg_min(status, id) AS status FROM nodes WHERE ip IS NOT NULL GROUP BY ip) n
+  ON n.ip = r.ip""")
+
+ENRICH_ASSETS_SQL = IMPORT_INVENTORY_SQL.replace("SELECT * FROM reg", """,
+m AS (SELECT mac, arg_min(name, (batch_id, row_no)) AS name, arg_min(ip, (batch_id, row_no)) AS ip,
+             arg_min(use_type, (batch_id, row_no)) AS use_type FROM reg GROUP BY mac),
+e AS (SELECT x.id AS node_id, lower(u.i.mac) AS mac, u.pos
+      FROM nodes x, unnest(x.meta.interfaces) WITH ORDINALITY AS u(i, pos)),
+hit AS (SELECT e.node_id, arg_min(m.name, e.pos) AS name, arg_min(m.ip, e.pos) AS ip,
+               arg_min(m.use_type, e.pos) AS use_type, arg_min(true, e.pos) AS found
+        FROM e JOIN m ON m.mac = e.mac GROUP BY e.node_id)
+SELECT x.id AS node_id,
+  CASE WHEN h.found AND h.name IS NOT NULL AND h.name <> '' THEN h.name
+       WHEN x.ip IS NOT NULL THEN 'node' || split_part(x.ip, '.', -1) END AS asset_name,
+  CASE WHEN h.found AND h.name IS NOT NULL AND h.name <> '' THEN h.ip END AS asset_ip,
+  CAST(CASE WHEN h.found AND h.name IS NOT NULL AND h.name <> '' THEN h.use_type ELSE -1 END AS INTEGER) AS use_type
+FROM nodes x LEFT JOIN hit h ON h.node_id = x.id""")
