@@ -108,12 +108,12 @@ def audit_roles(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> D
              .distinct())
     counts = (held.where(~F.coalesce(F.col("pending_deletion"), F.lit(False)))
               .groupBy("cluster_id", "role").agg(F.count(F.lit(1)).alias("_n")))
-    limits = cl.join(meta.select("release_id", "role", "limits"), "release_id").join(counts, ["cluster_id", "role"], "left")
+    limits = (cl.join(meta.select("release_id", "role", "limit_min", "limit_max", "limit_recommended"), "release_id")
+              .join(counts, ["cluster_id", "role"], "left"))
     cnt = F.coalesce(F.col("_n"), F.lit(0))
 
     def limit_rule(key: str, rule: str, bad) -> DataFrame:
-        lim = F.col("limits")[key]
-        num = F.when(lim.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), lim.try_cast("double"))
+        num = F.col(f"limit_{key}")
         return (limits.where(num.isNotNull() & bad(cnt, num))
                 .select(F.lit(rule).alias("rule"), "cluster_id", F.lit(None).cast("bigint").alias("node_id"),
                         F.col("role").alias("detail")))
@@ -364,3 +364,68 @@ UNION ALL
 SELECT 'vlan_in_tenant_range', n.id, n.cluster_id, n.vlan_start FROM networks n JOIN t ON t.cluster_id = n.cluster_id
 WHERE n.name <> 'private' AND n.vlan_start BETWEEN t.lo AND t.hi)
 """
+
+_DUCK_ROLE_META = """
+meta AS (
+  SELECT r.id AS release_id, k.key AS role,
+         coalesce(CAST(json_extract(r.roles_metadata, '$."' || k.key || '".conflicts') AS VARCHAR[]), []) AS conflicts,
+         json_extract(r.roles_metadata, '$."' || k.key || '".limits') AS limits
+  FROM releases r, (SELECT id, unnest(json_keys(roles_metadata)) AS key FROM releases) k WHERE k.id = r.id)
+"""
+
+
+def _duck_limit(key: str) -> str:
+    x = f"json_extract(limits, '$.{key}')"
+    return f"CASE WHEN json_type({x}) IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'INTEGER') THEN CAST({x} AS DOUBLE) END"
+
+
+AUDIT_ROLES_SQL = """
+WITH """ + _DUCK_ROLE_META + """,
+n AS (SELECT x.cluster_id, c.release_id, x.id AS node_id, coalesce(x.pending_deletion, false) AS pd,
+             list_distinct(list_concat(x.roles, x.pending_roles)) AS rs
+      FROM nodes x JOIN clusters c ON c.id = x.cluster_id),
+held AS (SELECT cluster_id, release_id, node_id, pd, unnest(rs) AS role FROM n),
+cnt AS (SELECT cluster_id, role, count(*) AS k FROM held WHERE NOT pd GROUP BY ALL),
+lim AS (SELECT c.id AS cluster_id, m.role, coalesce(cnt.k, 0) AS k, """ + _duck_limit("min") + """ AS lmin,
+               """ + _duck_limit("max") + """ AS lmax, """ + _duck_limit("recommended") + """ AS lrec
+        FROM clusters c JOIN meta m ON m.release_id = c.release_id
+        LEFT JOIN cnt ON cnt.cluster_id = c.id AND cnt.role = m.role)
+SELECT DISTINCT * FROM (
+  SELECT 'unknown_role' AS rule, cluster_id, node_id, role AS detail FROM held h
+  WHERE NOT EXISTS (SELECT 1 FROM meta m WHERE m.release_id = h.release_id AND m.role = h.role)
+  UNION ALL
+  SELECT 'role_conflict', a.cluster_id, a.node_id, least(a.role, b.role) || '+' || greatest(a.role, b.role)
+  FROM held a JOIN held b ON a.node_id = b.node_id AND a.role <> b.role
+  JOIN meta m ON m.release_id = a.release_id AND m.role = a.role AND list_contains(m.conflicts, b.role)
+  UNION ALL SELECT 'below_min', cluster_id, NULL, role FROM lim WHERE lmin IS NOT NULL AND k < lmin
+  UNION ALL SELECT 'above_max', cluster_id, NULL, role FROM lim WHERE lmax IS NOT NULL AND k > lmax
+  UNION ALL SELECT 'below_recommended', cluster_id, NULL, role FROM lim WHERE lrec IS NOT NULL AND k < lrec)
+"""
+
+AUDIT_DISKS_SQL = """
+WITH vols AS (
+  SELECT r.id AS release_id, u.v->>'id' AS volume_id,
+         CASE WHEN json_type(u.v->'min_size') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'INTEGER')
+              THEN CAST(floor(CAST(u.v->'min_size' AS DOUBLE)) AS BIGINT) END AS min_mb
+  FROM releases r, unnest(CAST(json_extract(r.volumes_metadata, '$.volumes') AS JSON[])) AS u(v)),
+vols1 AS (SELECT DISTINCT ON (release_id, volume_id) * FROM vols),
+mapping AS (
+  SELECT r.id AS release_id, k.key AS role,
+         unnest(CAST(json_extract(r.volumes_metadata, '$.volumes_roles_mapping."' || k.key || '"') AS JSON[]))->>'id'
+           AS volume_id
+  FROM releases r, (SELECT id, unnest(json_keys(json_extract(volumes_metadata, '$.volumes_roles_mapping'))) AS key
+                    FROM releases) k WHERE k.id = r.id),
+n AS (SELECT x.id AS node_id, c.release_id, list_distinct(list_concat(x.roles, x.pending_roles)) AS rs,
+             coalesce(len(x.meta.disks), 0) AS nd,
+             coalesce((SELECT sum(coalesce(d.size, 0)) FROM unnest(x.meta.disks) AS t(d)), 0) AS bytes
+      FROM nodes x LEFT JOIN clusters c ON c.id = x.cluster_id WHERE x.cluster_id IS NOT NULL),
+need AS (SELECT n.node_id, sum(coalesce(v.min_mb, 0)) AS vol_mb FROM (
+           SELECT DISTINCT n.node_id, m.volume_id, n.release_id FROM n, unnest(n.rs) AS u(role)
+           JOIN mapping m ON m.release_id = n.release_id AND m.role = u.role) n
+         LEFT JOIN vols1 v ON v.release_id = n.release_id AND v.volume_id = n.volume_id GROUP BY n.node_id)
+SELECT 'no_disks' AS rule, node_id, NULL AS required_mb, NULL AS available_mb FROM n WHERE nd = 0
+UNION ALL
+SELECT 'disk_space', n.node_id, CAST(800 * n.nd + coalesce(need.vol_mb, 0) AS BIGINT),
+       CAST(floor(n.bytes / 1048576.0) AS BIGINT)
+FROM n LEFT JOIN need USING (node_id) WHERE n.nd > 0 AND n.bytes / 1048576.0 < 800 * n.nd + coalesce(need.vol_mb, 0)
+"""
