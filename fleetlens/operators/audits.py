@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.docs import network_meta, role_metadata, volume_metadata
 from fleetlens.functions.intervals import overlap_join
-from fleetlens.functions.net import cidr_bounds, cidr_valid, ipv4_to_long
+from fleetlens.functions.net import CIDR_RE, cidr_bounds, cidr_valid, ipv4_to_long
+from fleetlens.operators.network import DUCK_IPV4_SQL
 from fleetlens.sources.tables import Fleet
 
 NODE_STATUSES = ["ready", "discover", "provisioning", "provisioned", "deploying", "error", "removing"]
@@ -158,16 +159,17 @@ def _range_bounds(networks: DataFrame) -> DataFrame:
                     ipv4_to_long(F.col("r.first")).alias("lo"), ipv4_to_long(F.col("r.last")).alias("hi")))
 
 
-def pool_sizes(networks: DataFrame) -> DataFrame:
-    """Number of distinct addresses in the union of each network's ranges."""
+def pool_sizes(networks: DataFrame, key: str = "network_id") -> DataFrame:
+    """Number of distinct addresses in the union of the ranges of each key
+    (a network, or every network of a cluster)."""
     r = _range_bounds(networks).where(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")))
-    merged = r.groupBy("network_id").agg(F.array_sort(F.collect_list(F.struct("lo", "hi"))).alias("rs"))
-    # sweep the sorted ranges of one network (a handful per network) keeping (covered, reach)
+    merged = r.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("lo", "hi"))).alias("rs"))
+    # sweep the sorted ranges of one key (a handful of range entries) keeping (covered, reach)
     init = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(-1).cast("bigint").alias("reach"))
     swept = F.aggregate("rs", init, lambda acc, x: F.struct(
         (acc["n"] + F.greatest(F.lit(0).cast("bigint"), x["hi"] - F.greatest(x["lo"], acc["reach"] + 1) + 1))
         .alias("n"), F.greatest(acc["reach"], x["hi"]).alias("reach")))
-    return merged.select("network_id", swept["n"].alias("pool"))
+    return merged.select(key, swept["n"].alias("pool"))
 
 
 def audit_addresses(networks: DataFrame) -> DataFrame:
@@ -233,9 +235,8 @@ def audit_readiness(nodes: DataFrame, clusters: DataFrame, networks: DataFrame)
         F.lit("too_few_storage").alias("rule"), "cluster_id",
         F.concat(F.coalesce("osd", F.lit(0)).cast("string"), F.lit("/"), pool_need.cast("string")).alias("detail"))
     public = networks.where((F.col("name") == "public") & F.col("cluster_id").isNotNull())
-    pools = (pool_sizes(public).join(public.select(F.col("id").alias("network_id"), "cluster_id"), "network_id")
-             .groupBy("cluster_id").agg(F.sum("pool").alias("pool")))
-    # ranges of several public networks of one cluster are unioned per network, then summed
+    # the union of the ranges of all public networks of a cluster
+    pools = pool_sizes(public, key="cluster_id")
     pub = (j.where(prod).join(pools, "cluster_id", "left")
            .where(F.coalesce("pool", F.lit(0)) < F.coalesce("active", F.lit(0)) + 1)
            .select(F.lit("public_pool_small").alias("rule"), "cluster_id",
@@ -429,3 +430,87 @@ SELECT 'disk_space', n.node_id, CAST(800 * n.nd + coalesce(need.vol_mb, 0) AS BI
        CAST(floor(n.bytes / 1048576.0) AS BIGINT)
 FROM n LEFT JOIN need USING (node_id) WHERE n.nd > 0 AND n.bytes / 1048576.0 < 800 * n.nd + coalesce(need.vol_mb, 0)
 """
+
+AUDIT_READINESS_SQL = """
+WITH act AS (SELECT * FROM nodes WHERE cluster_id IS NOT NULL AND NOT coalesce(pending_deletion, false)),
+per AS (SELECT cluster_id, count(*) AS active,
+               count(*) FILTER (WHERE list_contains(list_concat(roles, pending_roles), 'controller')) AS ctrl,
+               count(*) FILTER (WHERE list_contains(list_concat(roles, pending_roles), 'ceph-osd')) AS osd
+        FROM act GROUP BY cluster_id),
+r AS (SELECT n.cluster_id, """ + DUCK_IPV4_SQL.format(x="u.r.first") + """ AS lo, """ + DUCK_IPV4_SQL.format(x="u.r.last") + """ AS hi
+      FROM networks n, unnest(n.ip_ranges) AS u(r) WHERE n.name = 'public' AND n.cluster_id IS NOT NULL),
+o AS (SELECT *, max(hi) OVER (PARTITION BY cluster_id ORDER BY lo, hi
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+      FROM r WHERE lo IS NOT NULL AND hi IS NOT NULL AND lo <= hi),
+pool AS (SELECT cluster_id, sum(greatest(0, hi - greatest(lo, coalesce(reach, -1) + 1) + 1)) AS pool
+         FROM o GROUP BY cluster_id),
+c AS (SELECT c.id AS cluster_id, c.cluster_type,
+             try_cast(json_extract(try_cast(c.editable AS JSON), '$.storage.volumes_ceph.value') AS BOOLEAN) AS ceph,
+             try_cast(json_extract_string(try_cast(c.editable AS JSON), '$.storage.osd_pool_size.value') AS INTEGER)
+               AS need,
+             coalesce(p.active, 0) AS active, coalesce(p.ctrl, 0) AS ctrl, coalesce(p.osd, 0) AS osd,
+             coalesce(pool.pool, 0) AS pool
+      FROM clusters c LEFT JOIN per p ON p.cluster_id = c.id LEFT JOIN pool ON pool.cluster_id = c.id)
+SELECT 'offline_node' AS rule, cluster_id, CAST(id AS VARCHAR) AS detail FROM act WHERE online = false AND status <> 'ready'
+UNION ALL SELECT 'no_controller', cluster_id, NULL FROM c WHERE cluster_type = 1 AND ctrl = 0
+UNION ALL SELECT 'too_few_storage', cluster_id, osd || '/' || need FROM c WHERE ceph AND need IS NOT NULL AND osd < need
+UNION ALL SELECT 'public_pool_small', cluster_id, pool || '/' || (active + 1) FROM c
+          WHERE cluster_type = 1 AND pool < active + 1
+"""
+
+AUDIT_INTERFACES_SQL = """
+WITH n AS (SELECT id AS node_id, group_id, interfaces FROM nodes WHERE group_id IS NOT NULL),
+e AS (SELECT n.node_id, n.group_id, u.i AS i FROM n, unnest(n.interfaces) AS u(i)),
+assigned AS (SELECT node_id, group_id, unnest(i.assigned_networks) AS network_id FROM e),
+adm AS (SELECT min(id) AS id FROM networks WHERE name = 'admin' AND cluster_id IS NULL)
+SELECT DISTINCT * FROM (
+  SELECT 'two_untagged' AS rule, e.node_id, e.i.name AS detail FROM e
+  WHERE (SELECT count(*) FROM unnest(list_distinct(e.i.assigned_networks)) AS t(x)
+         JOIN networks w ON w.id = t.x AND w.vlan_start IS NULL) >= 2
+  UNION ALL
+  SELECT 'bond_too_few', b.node_id, b.i.name FROM e b WHERE b.i.type = 'bond'
+    AND (SELECT count(*) FROM e m WHERE m.node_id = b.node_id AND m.i.parent_id = b.i.id) < 2
+  UNION ALL
+  SELECT 'bond_mixed_speed', b.node_id, b.i.name FROM e b WHERE b.i.type = 'bond'
+    AND ((SELECT count(DISTINCT m.i.max_speed) FROM e m WHERE m.node_id = b.node_id AND m.i.parent_id = b.i.id) > 1
+      OR EXISTS (SELECT 1 FROM e m WHERE m.node_id = b.node_id AND m.i.parent_id = b.i.id AND m.i.max_speed IS NULL))
+  UNION ALL
+  SELECT 'bonded_with_networks', node_id, i.name FROM e WHERE i.parent_id IS NOT NULL AND len(i.assigned_networks) > 0
+  UNION ALL
+  SELECT 'network_unknown', a.node_id, CAST(a.network_id AS VARCHAR) FROM assigned a
+  WHERE NOT EXISTS (SELECT 1 FROM networks w WHERE w.id = a.network_id AND w.group_id = a.group_id)
+    AND a.network_id IS DISTINCT FROM (SELECT id FROM adm)
+  UNION ALL
+  SELECT 'network_twice', node_id, CAST(network_id AS VARCHAR) FROM assigned GROUP BY ALL HAVING count(*) > 1
+  UNION ALL
+  SELECT 'network_unassigned', n.node_id, CAST(w.id AS VARCHAR) FROM n JOIN networks w ON w.group_id = n.group_id
+  WHERE w.name <> 'private'
+    AND NOT EXISTS (SELECT 1 FROM assigned a WHERE a.node_id = n.node_id AND a.network_id = w.id))
+"""
+
+AUDIT_ADDRESSES_SQL = """
+WITH s AS (
+  SELECT id, cluster_id, cidr, gateway, ip_ranges,
+         CASE WHEN regexp_matches(cidr, '""" + CIDR_RE + """') THEN CAST(split_part(cidr, '/', 2) AS INTEGER) END AS prefix,
+         """ + DUCK_IPV4_SQL.format(x="split_part(cidr, '/', 1)") + """ AS addr, """ + DUCK_IPV4_SQL.format(x="gateway") + """ AS gw
+  FROM networks),
+b AS (SELECT *, CASE WHEN prefix IS NOT NULL THEN addr - addr % (CAST(1 AS BIGINT) << (32 - prefix)) END AS net,
+             CASE WHEN prefix IS NOT NULL THEN addr - addr % (CAST(1 AS BIGINT) << (32 - prefix))
+                  + (CAST(1 AS BIGINT) << (32 - prefix)) - 1 END AS bc FROM s),
+r AS (SELECT b.id AS network_id, b.cluster_id, b.net, b.bc, b.gw, b.prefix, u.pos,
+             u.r.first || '-' || u.r.last AS detail,
+             """ + DUCK_IPV4_SQL.format(x="u.r.first") + """ AS lo, """ + DUCK_IPV4_SQL.format(x="u.r.last") + """ AS hi
+      FROM b, unnest(b.ip_ranges) WITH ORDINALITY AS u(r, pos))
+SELECT DISTINCT * FROM (
+  SELECT 'range_outside_cidr' AS rule, network_id, detail FROM r
+  WHERE prefix IS NOT NULL AND NOT coalesce(lo >= net AND hi <= bc, false)
+  UNION ALL SELECT 'range_touches_edge', network_id, detail FROM r
+  WHERE prefix IS NOT NULL AND (net BETWEEN lo AND hi OR bc BETWEEN lo AND hi)
+  UNION ALL SELECT 'range_holds_gateway', network_id, detail FROM r WHERE gw BETWEEN lo AND hi
+  UNION ALL SELECT 'range_overlap', a.network_id, b2.detail FROM r a JOIN r b2 ON a.cluster_id = b2.cluster_id
+    AND (a.network_id < b2.network_id OR (a.network_id = b2.network_id AND a.pos < b2.pos))
+    AND a.lo <= a.hi AND b2.lo <= b2.hi AND a.lo <= b2.hi AND b2.lo <= a.hi
+  UNION ALL SELECT 'cidr_reserved', id, cidr FROM b WHERE prefix IS NOT NULL AND (
+    (prefix >= 3 AND net >= 3758096384) OR (prefix >= 8 AND net >= 2130706432 AND net < 2147483648))
+  UNION ALL SELECT 'cidr_invalid', id, cidr FROM s WHERE cidr IS NOT NULL AND prefix IS NULL)
+"""

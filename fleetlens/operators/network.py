@@ -272,7 +272,7 @@ SELECT 'mac_on_two_nodes', mac, [mac], list_sort(list(DISTINCT node_id)) FROM e
 GROUP BY mac HAVING count(DISTINCT node_id) >= 2
 """
 
-_DOTTED = "concat_ws('.', ({x} >> 24) & 255, ({x} >> 16) & 255, ({x} >> 8) & 255, {x} & 255)"
+DUCK_DOTTED_SQL = "concat_ws('.', ({x} >> 24) & 255, ({x} >> 16) & 255, ({x} >> 8) & 255, {x} & 255)"
 
 EXPAND_CIDRS_SQL = """
 WITH c AS (
@@ -289,19 +289,19 @@ p AS (
 q AS (SELECT *, (CAST(1 AS BIGINT) << (32 - prefix)) AS block FROM p),
 r AS (SELECT *, addr - addr % block AS net FROM q)
 SELECT id AS network_id, valid,
-       CASE WHEN valid THEN """ + _DOTTED.format(x="net") + """ END AS network,
+       CASE WHEN valid THEN """ + DUCK_DOTTED_SQL.format(x="net") + """ END AS network,
        prefix,
-       CASE WHEN valid THEN """ + _DOTTED.format(x="(4294967296 - block)") + """ END AS netmask,
-       CASE WHEN valid THEN """ + _DOTTED.format(x="(net + block - 1)") + """ END AS broadcast,
+       CASE WHEN valid THEN """ + DUCK_DOTTED_SQL.format(x="(4294967296 - block)") + """ END AS netmask,
+       CASE WHEN valid THEN """ + DUCK_DOTTED_SQL.format(x="(net + block - 1)") + """ END AS broadcast,
        CASE WHEN valid THEN block END AS size,
-       CASE WHEN valid THEN """ + _DOTTED.format(x="(net + CASE WHEN gateway IS NOT NULL THEN 2 ELSE 1 END)") + """ END
+       CASE WHEN valid THEN """ + DUCK_DOTTED_SQL.format(x="(net + CASE WHEN gateway IS NOT NULL THEN 2 ELSE 1 END)") + """ END
          AS first_usable,
-       CASE WHEN valid THEN """ + _DOTTED.format(x="(net + block - 2)") + """ END AS last_usable
+       CASE WHEN valid THEN """ + DUCK_DOTTED_SQL.format(x="(net + block - 2)") + """ END AS last_usable
 FROM r
 """
 
 # IPv4 text to integer in DuckDB, null unless the text is a valid dotted address.
-_DUCK_IP = ("CASE WHEN regexp_matches({x}, '" + IPV4_RE
+DUCK_IPV4_SQL = ("CASE WHEN regexp_matches({x}, '" + IPV4_RE
             + "') THEN CAST(split_part({x}, '.', 1) AS BIGINT) * 16777216 + CAST(split_part({x}, '.', 2) AS BIGINT) * 65536"
             " + CAST(split_part({x}, '.', 3) AS BIGINT) * 256 + CAST(split_part({x}, '.', 4) AS BIGINT) END")
 
@@ -309,7 +309,7 @@ _DUCK_SPACES = """
 spaces AS (
   SELECT id, name, cluster_id, group_id, gateway, ip_ranges,
          CASE WHEN regexp_matches(cidr, '""" + CIDR_RE + """') THEN CAST(split_part(cidr, '/', 2) AS INTEGER) END AS prefix,
-         """ + _DUCK_IP.format(x="split_part(cidr, '/', 1)") + """ AS addr
+         """ + DUCK_IPV4_SQL.format(x="split_part(cidr, '/', 1)") + """ AS addr
   FROM networks),
 bounds AS (
   SELECT *, addr - addr % (CAST(1 AS BIGINT) << (32 - prefix)) AS lo,
@@ -319,12 +319,12 @@ bounds AS (
 
 ADDRESS_IN_RANGE_SQL = """
 WITH """ + _DUCK_SPACES + """,
-a AS (SELECT id, network, """ + _DUCK_IP.format(x="ip_addr") + """ AS ip FROM ip_addrs)
+a AS (SELECT id, network, """ + DUCK_IPV4_SQL.format(x="ip_addr") + """ AS ip FROM ip_addrs)
 SELECT a.id AS ip_addr_id, a.network AS network_id,
   CASE WHEN n.id IS NULL OR a.ip IS NULL OR b.lo IS NULL THEN NULL ELSE a.ip BETWEEN b.lo AND b.hi END AS in_cidr,
   CASE WHEN n.id IS NULL OR a.ip IS NULL THEN NULL
-       ELSE coalesce((SELECT bool_or(coalesce(a.ip BETWEEN """ + _DUCK_IP.format(x="r.first") + """ AND """ + \
-    _DUCK_IP.format(x="r.last") + """, false)) FROM unnest(n.ip_ranges) AS u(r)), false) END AS in_range
+       ELSE coalesce((SELECT bool_or(coalesce(a.ip BETWEEN """ + DUCK_IPV4_SQL.format(x="r.first") + """ AND """ + \
+    DUCK_IPV4_SQL.format(x="r.last") + """, false)) FROM unnest(n.ip_ranges) AS u(r)), false) END AS in_range
 FROM a LEFT JOIN networks n ON n.id = a.network LEFT JOIN bounds b ON b.id = a.network
 """
 
@@ -333,18 +333,18 @@ WITH """ + _DUCK_SPACES + """,
 cl AS (SELECT * FROM bounds WHERE cluster_id IS NOT NULL),
 adm AS (SELECT * FROM bounds WHERE cluster_id IS NULL AND name = 'admin')
 SELECT a.cluster_id, least(a.id, b.id) AS network_a, greatest(a.id, b.id) AS network_b,
-       """ + _DOTTED.format(x="greatest(a.lo, b.lo)") + """ AS overlap_first,
-       """ + _DOTTED.format(x="least(a.hi, b.hi)") + """ AS overlap_last
+       """ + DUCK_DOTTED_SQL.format(x="greatest(a.lo, b.lo)") + """ AS overlap_first,
+       """ + DUCK_DOTTED_SQL.format(x="least(a.hi, b.hi)") + """ AS overlap_last
 FROM cl a JOIN cl b ON a.cluster_id = b.cluster_id AND a.id < b.id AND a.lo <= b.hi AND b.lo <= a.hi
 UNION ALL
 SELECT a.cluster_id, least(a.id, b.id), greatest(a.id, b.id),
-       """ + _DOTTED.format(x="greatest(a.lo, b.lo)") + """, """ + _DOTTED.format(x="least(a.hi, b.hi)") + """
+       """ + DUCK_DOTTED_SQL.format(x="greatest(a.lo, b.lo)") + """, """ + DUCK_DOTTED_SQL.format(x="least(a.hi, b.hi)") + """
 FROM cl a JOIN adm b ON a.id <> b.id AND a.lo <= b.hi AND b.lo <= a.hi
 """
 
 NORMALIZE_ADDRESSES_SQL = """
 SELECT id AS node_id, CASE WHEN ip IS NULL THEN NULL ELSE regexp_matches(ip, '""" + IPV4_RE + """') END AS ip_valid,
-  """ + _DUCK_IP.format(x="ip") + """ AS ip_int,
+  """ + DUCK_IPV4_SQL.format(x="ip") + """ AS ip_int,
   CASE WHEN mac IS NULL THEN NULL ELSE regexp_matches(mac, '^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}$')
        OR regexp_matches(mac, '^[0-9A-Fa-f]{2}(-[0-9A-Fa-f]{2}){5}$') END AS mac_valid,
   CASE WHEN regexp_matches(mac, '^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}$')
@@ -360,7 +360,7 @@ n AS (SELECT x.id, x.interfaces, coalesce(g.gid, (SELECT min(id) FROM networks W
         AS admin_network_id FROM nodes x LEFT JOIN g ON g.group_id = x.group_id),
 e AS (SELECT n.id, n.admin_network_id, u.i.id AS iid, u.i.name AS iname,
              coalesce(list_contains(u.i.assigned_networks, n.admin_network_id), false) AS carries,
-             coalesce(""" + _DUCK_IP.format(x="u.i.ip_addr") + """ BETWEEN b.lo AND b.hi, false) AS in_cidr
+             coalesce(""" + DUCK_IPV4_SQL.format(x="u.i.ip_addr") + """ BETWEEN b.lo AND b.hi, false) AS in_cidr
       FROM n LEFT JOIN bounds b ON b.id = n.admin_network_id, unnest(n.interfaces) AS u(i)),
 pick AS (SELECT id, arg_min(iid, (CASE WHEN carries THEN 0 WHEN in_cidr THEN 1 ELSE 2 END, iid)) AS iid,
                 arg_min(iname, (CASE WHEN carries THEN 0 WHEN in_cidr THEN 1 ELSE 2 END, iid)) AS iname
@@ -380,8 +380,8 @@ a AS (SELECT node, network, arg_min(ip_addr, id) AS ip FROM ip_addrs WHERE node
 SELECT d.node_id, d.network_id, n.name AS network_name, d.device, n.vlan_start AS vlan, n.cidr,
        CASE WHEN coalesce(a.ip, CASE WHEN n.name = 'admin' THEN d.node_ip END) IS NOT NULL AND b.prefix IS NOT NULL
             THEN coalesce(a.ip, CASE WHEN n.name = 'admin' THEN d.node_ip END) || '/' || b.prefix END AS ip,
-       CASE WHEN b.prefix IS NOT NULL THEN """ + _DOTTED.format(x="(4294967296 - (CAST(1 AS BIGINT) << (32 - b.prefix)))") + """ END AS netmask,
-       CASE WHEN b.prefix IS NOT NULL THEN """ + _DOTTED.format(x="b.hi") + """ END AS broadcast
+       CASE WHEN b.prefix IS NOT NULL THEN """ + DUCK_DOTTED_SQL.format(x="(4294967296 - (CAST(1 AS BIGINT) << (32 - b.prefix)))") + """ END AS netmask,
+       CASE WHEN b.prefix IS NOT NULL THEN """ + DUCK_DOTTED_SQL.format(x="b.hi") + """ END AS broadcast
 FROM d LEFT JOIN networks n ON n.id = d.network_id LEFT JOIN bounds b ON b.id = d.network_id
 LEFT JOIN a ON a.node = d.node_id AND a.network = d.network_id
 """
