@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from fleetlens.functions.net import cidr_bounds, ipv4_to_long
 from fleetlens.functions.ordering import previous_in_key
-from fleetlens.sources.reports import ingest_reports
+from fleetlens.sources.reports import INGEST_REPORTS_SQL, ingest_reports
 from fleetlens.sources.tables import Fleet
 
 def _hour():
@@ -221,3 +221,18 @@ def run_sync_interfaces(spark: SparkSession, base: str) -> DataFrame:
 
 def run_reporting_nodes_approx(spark: SparkSession, base: str) -> DataFrame:
     return reporting_nodes_approx(ingest_reports(Fleet(spark, base).api_requests))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+RESOLVE_IDENTITY_SQL = "WITH reports AS (" + INGEST_REPORTS_SQL + """),
+m AS (
+  SELECT r.req_id, 1 AS p, n.id FROM reports r JOIN nodes n ON n.ip = r.ip
+  UNION ALL SELECT r.req_id, 2, n.id FROM reports r JOIN nodes n ON n.power_ip = r.ip
+  UNION ALL SELECT r.req_id, 3, n.id FROM reports r JOIN nodes n
+    ON lower(n.mac) = r.mac OR list_contains([x.mac FOR x IN r.interfaces], lower(n.mac))),
+b AS (SELECT req_id, min(p) AS p FROM m GROUP BY req_id),
+w AS (SELECT m.req_id, m.p, min(m.id) AS id FROM m JOIN b USING (req_id, p) GROUP BY ALL)
+SELECT r.req_id, w.id AS node_id, CASE w.p WHEN 1 THEN 'ip' WHEN 2 THEN 'power_ip' WHEN 3 THEN 'mac' ELSE 'new' END
+FROM reports r LEFT JOIN w USING (req_id)
+"""

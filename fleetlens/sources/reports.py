@@ -99,3 +99,43 @@ def write_reports(api_requests: DataFrame, reports_path: str, quarantine_path: s
 
 def run_ingest_reports(spark: SparkSession, base: str) -> DataFrame:
     return ingest_reports(Fleet(spark, base).api_requests)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+def _duck_str(x: str) -> str:
+    return f"CASE WHEN json_type({x}) = 'VARCHAR' THEN {x}->>'$' END"
+
+
+def _duck_int(x: str, kind: str = "BIGINT") -> str:
+    return f"CASE WHEN json_type({x}) IN ('UBIGINT', 'BIGINT') THEN try_cast({x} AS {kind}) END"
+
+
+def _duck_speed(x: str) -> str:
+    return (f"CASE WHEN json_type({x}) IN ('UBIGINT', 'BIGINT') AND try_cast({x} AS BIGINT) >= 0 "
+            f"THEN try_cast({x} AS INTEGER) WHEN json_type({x}) = 'VARCHAR' AND regexp_matches({x}->>'$', '^[0-9]+$') "
+            f"THEN try_cast({x}->>'$' AS INTEGER) END")
+
+
+INGEST_REPORTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (req_id) req_id, ts, try_cast(body AS JSON) AS j FROM api_requests
+           WHERE method = 'PUT' AND regexp_matches(path, '^/api(/v1)?/nodes/agent/?$')),
+u AS (SELECT * FROM r WHERE json_type(j) = 'OBJECT' AND """ + _duck_str("j->'mac'") + """ <> ''),
+i AS (SELECT req_id, list(struct_pack(name := nm, mac := mc, ip := ip, max_speed := ms, current_speed := cs)
+                         ORDER BY pos) FILTER (WHERE nm IS NOT NULL AND nm <> '' AND mc IS NOT NULL AND mc <> '') AS ifs
+      FROM (SELECT req_id, t.pos, """ + _duck_str("t.e->'name'") + """ AS nm, lower(""" + _duck_str("t.e->'mac'") + """) AS mc,
+                   """ + _duck_str("t.e->'ip'") + """ AS ip, """ + _duck_speed("t.e->'max_speed'") + """ AS ms,
+                   """ + _duck_speed("t.e->'current_speed'") + """ AS cs
+            FROM u, unnest(CAST(j->'meta'->'interfaces' AS JSON[])) WITH ORDINALITY AS t(e, pos)
+            WHERE json_type(j->'meta'->'interfaces') = 'ARRAY') GROUP BY req_id),
+d AS (SELECT req_id, count(*) AS nd, sum(""" + _duck_int("t.e->'size'") + """) AS b
+      FROM u, unnest(CAST(j->'meta'->'disks' AS JSON[])) AS t(e) WHERE json_type(j->'meta'->'disks') = 'ARRAY'
+      GROUP BY req_id)
+SELECT u.req_id, u.ts, lower(""" + _duck_str("u.j->'mac'") + """) AS mac, """ + _duck_str("u.j->'ip'") + """ AS ip,
+       """ + _duck_str("u.j->'status'") + """ AS status, """ + _duck_str("u.j->'agent_checksum'") + """ AS agent_checksum,
+       """ + _duck_int("u.j->'meta'->'memory'->'total'") + """ AS memory_total,
+       """ + _duck_int("u.j->'meta'->'cpu'->'total'", "INTEGER") + """ AS cpu_total,
+       CASE WHEN coalesce(d.nd, 0) > 0 THEN coalesce(d.b, 0) END AS disks_bytes,
+       coalesce(i.ifs, []) AS interfaces
+FROM u LEFT JOIN i USING (req_id) LEFT JOIN d USING (req_id)
+"""
