@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from fleetlens.functions.net import cidr_bounds, ipv4_to_long
+from fleetlens.functions.net import CIDR_RE, cidr_bounds, ipv4_to_long
+from fleetlens.operators.network import DUCK_IPV4_SQL
 from fleetlens.functions.ordering import previous_in_key
 from fleetlens.sources.reports import INGEST_REPORTS_SQL, ingest_reports
 from fleetlens.sources.tables import Fleet
@@ -60,8 +61,9 @@ def changed_reports(reports: DataFrame, nodes: DataFrame, networks: DataFrame) -
     needs only the previous row.  The final status follows from the last
     accepted non-discover report and whether a discover report came after it.
     """
-    start = nodes.select(F.lower("mac").alias("mac"), F.col("status").alias("s0"), F.col("agent_checksum").alias("c0"))
-    start = start.dropDuplicates(["mac"])
+    start = (nodes.groupBy(F.lower("mac").alias("mac"))
+             .agg(F.min_by(F.struct(F.col("status").alias("s0"), F.col("agent_checksum").alias("c0")), "id").alias("s"))
+             .select("mac", "s.s0", "s.c0"))
     r = admin_reports(reports, networks)
     r = previous_in_key(r, ["mac"], ["ts", "req_id"], _hour(), ["agent_checksum"])
     r = r.join(start, "mac", "left")
@@ -69,14 +71,15 @@ def changed_reports(reports: DataFrame, nodes: DataFrame, networks: DataFrame) -
     acc = F.col("agent_checksum").isNull() | ~F.col("agent_checksum").eqNullSafe(prev_c)
     r = r.withColumn("_acc", acc)
     order = F.struct("ts", "req_id")
+    is_discover = F.coalesce(F.col("status") == "discover", F.lit(False))
     a = r.where("_acc")
     agg_acc = a.groupBy("mac").agg(
         F.count(F.lit(1)).alias("accepted"),
         F.max_by("req_id", order).alias("last_req_id"),
         F.max_by("agent_checksum", order).alias("_c"),
-        F.max_by(F.struct("status"), F.when(F.col("status") != "discover", order)).alias("_n"),
-        F.max(F.when(F.col("status") == "discover", order)).alias("_d_last"),
-        F.max(F.when(F.col("status") != "discover", order)).alias("_n_last"),
+        F.max_by(F.struct("status"), F.when(~is_discover, order)).alias("_n"),
+        F.max(F.when(is_discover, order)).alias("_d_last"),
+        F.max(F.when(~is_discover, order)).alias("_n_last"),
         F.max_by("interfaces", F.when(F.size("interfaces") > 0, order)).alias("_if"))
     macs = r.groupBy("mac").agg(F.first("s0").alias("s0"), F.first("c0").alias("c0"))
     j = macs.join(agg_acc, "mac", "left")
@@ -236,3 +239,34 @@ w AS (SELECT m.req_id, m.p, min(m.id) AS id FROM m JOIN b USING (req_id, p) GROU
 SELECT r.req_id, w.id AS node_id, CASE w.p WHEN 1 THEN 'ip' WHEN 2 THEN 'power_ip' WHEN 3 THEN 'mac' ELSE 'new' END
 FROM reports r LEFT JOIN w USING (req_id)
 """
+
+CHANGED_REPORTS_SQL = "WITH RECURSIVE reports AS (" + INGEST_REPORTS_SQL + """),
+adm AS (SELECT arg_min(lo, id) AS lo, arg_min(hi, id) AS hi FROM (
+          SELECT id, """ + DUCK_IPV4_SQL.format(x="split_part(cidr, '/', 1)") + """
+                 - """ + DUCK_IPV4_SQL.format(x="split_part(cidr, '/', 1)") + """ % (CAST(1 AS BIGINT) << (32 - CAST(split_part(cidr, '/', 2) AS INTEGER))) AS lo,
+                 """ + DUCK_IPV4_SQL.format(x="split_part(cidr, '/', 1)") + """
+                 - """ + DUCK_IPV4_SQL.format(x="split_part(cidr, '/', 1)") + """ % (CAST(1 AS BIGINT) << (32 - CAST(split_part(cidr, '/', 2) AS INTEGER)))
+                 + (CAST(1 AS BIGINT) << (32 - CAST(split_part(cidr, '/', 2) AS INTEGER))) - 1 AS hi
+          FROM networks WHERE name = 'admin' AND cluster_id IS NULL AND regexp_matches(cidr, '""" + CIDR_RE + """'))),
+rep AS (SELECT r.*, row_number() OVER (PARTITION BY r.mac ORDER BY r.ts, r.req_id) AS rn FROM reports r, adm
+        WHERE """ + DUCK_IPV4_SQL.format(x="r.ip") + """ BETWEEN adm.lo AND adm.hi),
+start AS (SELECT lower(mac) AS mac, arg_min(status, id) AS status, arg_min(agent_checksum, id) AS cs
+          FROM nodes GROUP BY lower(mac)),
+fold(mac, rn, status, cs, ifs, accepted, last_req) AS (
+  SELECT m.mac, 0, s.status, s.cs, NULL::STRUCT(name VARCHAR, mac VARCHAR, ip VARCHAR, max_speed INTEGER,
+         current_speed INTEGER)[], 0, NULL::BIGINT
+  FROM (SELECT DISTINCT mac FROM rep) m LEFT JOIN start s USING (mac)
+  UNION ALL
+  SELECT f.mac, f.rn + 1,
+    CASE WHEN r.agent_checksum IS NULL OR r.agent_checksum IS DISTINCT FROM f.cs THEN
+      CASE WHEN r.status = 'discover' AND f.status IN ('provisioning', 'error') THEN f.status ELSE r.status END
+      ELSE f.status END,
+    CASE WHEN r.agent_checksum IS NULL OR r.agent_checksum IS DISTINCT FROM f.cs THEN r.agent_checksum ELSE f.cs END,
+    CASE WHEN (r.agent_checksum IS NULL OR r.agent_checksum IS DISTINCT FROM f.cs) AND len(r.interfaces) > 0
+         THEN r.interfaces ELSE f.ifs END,
+    f.accepted + CASE WHEN r.agent_checksum IS NULL OR r.agent_checksum IS DISTINCT FROM f.cs THEN 1 ELSE 0 END,
+    CASE WHEN r.agent_checksum IS NULL OR r.agent_checksum IS DISTINCT FROM f.cs THEN r.req_id ELSE f.last_req END
+  FROM fold f JOIN rep r ON r.mac = f.mac AND r.rn = f.rn + 1)
+SELECT mac, CAST(accepted AS BIGINT), last_req, status, cs, ifs FROM fold
+WHERE (mac, rn) IN (SELECT (mac, max(rn)) FROM fold GROUP BY mac)
+"""
