@@ -270,3 +270,35 @@ fold(mac, rn, status, cs, ifs, accepted, last_req) AS (
 SELECT mac, CAST(accepted AS BIGINT), last_req, status, cs, ifs FROM fold
 WHERE (mac, rn) IN (SELECT (mac, max(rn)) FROM fold GROUP BY mac)
 """
+
+LIVENESS_SQL = "WITH reports AS (" + INGEST_REPORTS_SQL + """),
+n AS (SELECT id AS node_id, lower(mac) AS mac, online, status FROM nodes),
+hb AS (SELECT n.node_id, n.online, n.status, r.ts, r.req_id,
+              lag(r.ts) OVER (PARTITION BY n.node_id ORDER BY r.ts, r.req_id) AS prev_ts
+       FROM reports r JOIN n ON n.mac = r.mac),
+endts AS (SELECT max(r.ts) AS e FROM reports r WHERE r.mac IN (SELECT mac FROM n)),
+last AS (SELECT node_id, max(ts) AS ts, any_value(status) AS status FROM hb GROUP BY node_id)
+SELECT DISTINCT * FROM (
+  SELECT node_id, ts, true AS online FROM hb WHERE prev_ts IS NULL AND online = false
+  UNION ALL
+  SELECT node_id, prev_ts + INTERVAL 86400 SECOND, false FROM hb
+  WHERE prev_ts IS NOT NULL AND epoch_us(ts) - epoch_us(prev_ts) > 86400000000 AND status IS DISTINCT FROM 'provisioning'
+  UNION ALL
+  SELECT node_id, ts, true FROM hb
+  WHERE prev_ts IS NOT NULL AND epoch_us(ts) - epoch_us(prev_ts) > 86400000000 AND status IS DISTINCT FROM 'provisioning'
+  UNION ALL
+  SELECT node_id, ts + INTERVAL 86400 SECOND, false FROM last, endts
+  WHERE epoch_us(endts.e) - epoch_us(ts) > 86400000000 AND status IS DISTINCT FROM 'provisioning')
+"""
+
+MAC_DRIFT_SQL = CHANGED_REPORTS_SQL.replace(
+    "SELECT mac, CAST(accepted AS BIGINT), last_req, status, cs, ifs FROM fold\n"
+    "WHERE (mac, rn) IN (SELECT (mac, max(rn)) FROM fold GROUP BY mac)",
+    """, fin AS (SELECT mac, ifs FROM fold WHERE (mac, rn) IN (SELECT (mac, max(rn)) FROM fold GROUP BY mac)
+                          AND ifs IS NOT NULL),
+x AS (SELECT n.id AS node_id, list_distinct([lower(i.mac) FOR i IN n.interfaces IF i.mac IS NOT NULL]) AS sto,
+             list_distinct([lower(i.mac) FOR i IN f.ifs]) AS rep
+      FROM nodes n JOIN fin f ON f.mac = lower(n.mac))
+SELECT node_id, m AS mac, CASE WHEN list_contains(sto, m) AND list_contains(rep, m) THEN 'both'
+                               WHEN list_contains(sto, m) THEN 'stored_only' ELSE 'reported_only' END AS side
+FROM (SELECT node_id, sto, rep, unnest(list_distinct(list_concat(sto, rep))) AS m FROM x) WHERE m IS NOT NULL""")
