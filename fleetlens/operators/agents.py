@@ -250,8 +250,9 @@ adm AS (SELECT arg_min(lo, id) AS lo, arg_min(hi, id) AS hi FROM (
           FROM networks WHERE name = 'admin' AND cluster_id IS NULL AND regexp_matches(cidr, '""" + CIDR_RE + """'))),
 rep AS (SELECT r.*, row_number() OVER (PARTITION BY r.mac ORDER BY r.ts, r.req_id) AS rn FROM reports r, adm
         WHERE """ + DUCK_IPV4_SQL.format(x="r.ip") + """ BETWEEN adm.lo AND adm.hi),
-start AS (SELECT lower(mac) AS mac, arg_min(status, id) AS status, arg_min(agent_checksum, id) AS cs
-          FROM nodes GROUP BY lower(mac)),
+start AS (SELECT mac, f.s AS status, f.c AS cs FROM (
+            SELECT lower(mac) AS mac, arg_min(struct_pack(s := status, c := agent_checksum), id) AS f
+            FROM nodes GROUP BY lower(mac))),
 fold(mac, rn, status, cs, ifs, accepted, last_req) AS (
   SELECT m.mac, 0, s.status, s.cs, NULL::STRUCT(name VARCHAR, mac VARCHAR, ip VARCHAR, max_speed INTEGER,
          current_speed INTEGER)[], 0, NULL::BIGINT

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.ordering import global_rank
+from fleetlens.operators.documents import member_texts
 from fleetlens.sources.tables import Fleet
 
 CHANGING_METHODS = ["POST", "PUT", "DELETE", "PATCH"]
@@ -65,9 +66,8 @@ def action_spans(action_logs: DataFrame) -> DataFrame:
         F.min_by(F.struct("action_name", "actor_id", "cluster_id"), "id").alias("h"),
         F.min("start_timestamp").alias("start_timestamp"), F.max("end_timestamp").alias("end_timestamp"),
         F.count(F.lit(1)).cast("bigint").alias("records"))
-    members = F.try_variant_get(F.try_parse_json("additional_info"), "$", "map<string,variant>")
-    keys = (rows.select("task_uuid", "id", F.explode(members).alias("k", "v"))
-            .groupBy("task_uuid", "k").agg(F.max_by(F.to_json("v"), "id").alias("v")))
+    keys = (rows.select("task_uuid", "id", F.explode(member_texts(F.col("additional_info"))).alias("k", "v"))
+            .groupBy("task_uuid", "k").agg(F.max_by("v", "id").alias("v")))
     details = keys.groupBy("task_uuid").agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("details"))
     return (head.join(details, "task_uuid", "left")
             .select("task_uuid", F.col("h.action_name").alias("action_name"), F.col("h.actor_id").alias("actor_id"),
@@ -204,3 +204,40 @@ SELECT id, CAST(row_number() OVER (ORDER BY start_timestamp, id) AS INTEGER) AS
      OR (start_timestamp = TIMESTAMP '2026-11-01 00:00:00' AND id > 0)
   ORDER BY start_timestamp, id LIMIT 100)
 """
+
+
+def _duck_classify() -> str:
+    cases_g, cases_n, cases_c = [], [], []
+    for pattern, grp, nm in URL_ACTIONS:
+        cond = f"regexp_matches(path, '{pattern}')"
+        cases_g.append(f"WHEN {cond} THEN '{grp}'")
+        cases_n.append(f"WHEN {cond} THEN " + (f"'{nm}'" if nm else f"regexp_extract(path, '{pattern}', 2)"))
+        cases_c.append(f"WHEN {cond} THEN " + (f"try_cast(regexp_extract(path, '{pattern}', 1) AS BIGINT)"
+                                                if pattern.startswith(_C) else "NULL"))
+    return ("CASE " + " ".join(cases_g) + " END AS action_group, CASE " + " ".join(cases_n) + " END AS action_name, "
+            "CASE " + " ".join(cases_c) + " END AS cluster_id")
+
+
+CLASSIFY_REQUESTS_SQL = """
+SELECT req_id, start_timestamp, action_group, action_name, 'http_request' AS action_type, cluster_id, actor_id FROM (
+  SELECT req_id, ts AS start_timestamp, """ + _duck_classify() + """,
+         CASE WHEN auth_token IS NOT NULL AND auth_token <> '' THEN lower(sha256(auth_token)) END AS actor_id
+  FROM (SELECT DISTINCT ON (req_id) * FROM api_requests WHERE method IN ('POST', 'PUT', 'DELETE', 'PATCH')))
+WHERE action_group IS NOT NULL
+"""
+
+ACTION_SPANS_SQL = """
+WITH r AS (SELECT * FROM action_logs WHERE action_type = 'service_task' AND task_uuid IS NOT NULL),
+h AS (SELECT task_uuid, arg_min(struct_pack(a := action_name, b := actor_id, c := cluster_id), id) AS f,
+             min(start_timestamp) AS s, max(end_timestamp) AS e,
+             CAST(count(*) AS BIGINT) AS records FROM r GROUP BY task_uuid),
+k AS (SELECT task_uuid, key, arg_max(val, id) AS val FROM (
+        SELECT r.task_uuid, r.id, t.key, CAST(json_extract(try_cast(r.additional_info AS JSON), '$."' || t.key || '"')
+               AS VARCHAR) AS val
+        FROM r, unnest(json_keys(try_cast(r.additional_info AS JSON))) AS t(key)
+        WHERE json_type(try_cast(r.additional_info AS JSON)) = 'OBJECT') GROUP BY ALL)
+SELECT h.task_uuid, h.f.a, h.f.b, h.f.c, h.s, h.e, h.records,
+       coalesce((SELECT map_from_entries(list(struct_pack(k := k.key, v := k.val))) FROM k WHERE k.task_uuid = h.task_uuid),
+                MAP {}) AS details
+FROM h
+"""

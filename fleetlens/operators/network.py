@@ -362,9 +362,9 @@ e AS (SELECT n.id, n.admin_network_id, u.i.id AS iid, u.i.name AS iname,
              coalesce(list_contains(u.i.assigned_networks, n.admin_network_id), false) AS carries,
              coalesce(""" + DUCK_IPV4_SQL.format(x="u.i.ip_addr") + """ BETWEEN b.lo AND b.hi, false) AS in_cidr
       FROM n LEFT JOIN bounds b ON b.id = n.admin_network_id, unnest(n.interfaces) AS u(i)),
-pick AS (SELECT id, arg_min(iid, (CASE WHEN carries THEN 0 WHEN in_cidr THEN 1 ELSE 2 END, iid)) AS iid,
-                arg_min(iname, (CASE WHEN carries THEN 0 WHEN in_cidr THEN 1 ELSE 2 END, iid)) AS iname
-         FROM e GROUP BY id)
+pick AS (SELECT id, f.i AS iid, f.n AS iname FROM (
+           SELECT id, arg_min(struct_pack(i := iid, n := iname), (CASE WHEN carries THEN 0 WHEN in_cidr THEN 1 ELSE 2 END, iid))
+                  AS f FROM e GROUP BY id))
 SELECT n.id AS node_id, n.admin_network_id, pick.iid AS admin_interface_id, pick.iname AS admin_interface
 FROM n LEFT JOIN pick ON pick.id = n.id
 """
@@ -374,7 +374,7 @@ WITH """ + _DUCK_SPACES + """,
 c AS (SELECT x.id AS node_id, x.ip AS node_ip, u.i.id AS iid, u.i.name AS iname,
              unnest(list_distinct(u.i.assigned_networks)) AS network_id
       FROM nodes x, unnest(x.interfaces) AS u(i)),
-d AS (SELECT node_id, network_id, any_value(node_ip) AS node_ip, arg_min(iname, iid) AS device
+d AS (SELECT node_id, network_id, any_value(node_ip) AS node_ip, arg_min(struct_pack(n := iname), iid).n AS device
       FROM c GROUP BY node_id, network_id),
 a AS (SELECT node, network, arg_min(ip_addr, id) AS ip FROM ip_addrs WHERE node IS NOT NULL GROUP BY ALL)
 SELECT d.node_id, d.network_id, n.name AS network_name, d.device, n.vlan_start AS vlan, n.cidr,

@@ -344,15 +344,14 @@ FROM k GROUP BY cluster_id
 """
 
 LATEST_RECORD_SQL = """
-SELECT 'cluster' AS scope, cluster_id, arg_max(id, (timestamp IS NOT NULL, timestamp, id)) AS task_id,
-       arg_max(name, (timestamp IS NOT NULL, timestamp, id)), arg_max(status, (timestamp IS NOT NULL, timestamp, id)),
-       arg_max(timestamp, (timestamp IS NOT NULL, timestamp, id))
-FROM tasks WHERE cluster_id IS NOT NULL GROUP BY cluster_id
-UNION ALL
-SELECT 'capacity_log', NULL, arg_max(id, (timestamp IS NOT NULL, timestamp, id)),
-       arg_max(name, (timestamp IS NOT NULL, timestamp, id)), arg_max(status, (timestamp IS NOT NULL, timestamp, id)),
-       arg_max(timestamp, (timestamp IS NOT NULL, timestamp, id))
-FROM tasks WHERE name = 'capacity_log' HAVING count(*) > 0
+SELECT scope, cluster_id, t.i, t.n, t.s, t.ts FROM (
+  SELECT 'cluster' AS scope, cluster_id,
+         arg_max(struct_pack(i := id, n := name, s := status, ts := timestamp), (timestamp IS NOT NULL, timestamp, id)) AS t
+  FROM tasks WHERE cluster_id IS NOT NULL GROUP BY cluster_id
+  UNION ALL
+  SELECT 'capacity_log', NULL,
+         arg_max(struct_pack(i := id, n := name, s := status, ts := timestamp), (timestamp IS NOT NULL, timestamp, id))
+  FROM tasks WHERE name = 'capacity_log' HAVING count(*) > 0)
 """
 
 NODE_WORKLISTS_SQL = """
