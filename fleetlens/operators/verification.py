@@ -166,3 +166,57 @@ SELECT DISTINCT d.task_uuid, x.id AS node_id, lower(d.d.mac) AS mac, d.d.server_
 FROM d JOIN nodes x ON CAST(x.id AS VARCHAR) = d.uid AND x.status = 'ready'
 WHERE coalesce(lower(d.d.mac) <> '02:00:00:00:00:01', true)
 """
+
+_DUCK_LAST_REPLY = """
+last_{m} AS (SELECT task_uuid, arg_max(nodes, (ts, seq)) AS nodes FROM rpc_messages WHERE method = '{m}'
+             GROUP BY task_uuid)
+"""
+
+RECONCILE_VLANS_SQL = "WITH " + _DUCK_LAST_REPLY.format(m="verify_networks_resp") + """,
+tc AS (SELECT uuid AS task_uuid, any_value(cluster_id) AS cluster_id FROM tasks GROUP BY uuid),
+ent AS (SELECT n.cluster_id, n.id AS node_id, e.i.name AS iface,
+               list_distinct(list_concat(coalesce(e.i.assigned_networks, []),
+                 flatten([coalesce(b.assigned_networks, []) FOR b IN n.interfaces IF b.id = e.i.parent_id]))) AS nets
+        FROM nodes n, unnest(n.interfaces) AS e(i)
+        WHERE n.group_id IS NOT NULL AND n.cluster_id IS NOT NULL AND e.i.type = 'ether'),
+tags AS (SELECT ent.cluster_id, ent.node_id, ent.iface,
+                list_sort(list_distinct(flatten(list(coalesce(
+                  CASE WHEN w.name = 'private' AND json_array_length(w.meta, '$.vlan_range') >= 2
+                       THEN range(CAST(json_extract(w.meta, '$.vlan_range[0]') AS INTEGER),
+                                  CAST(json_extract(w.meta, '$.vlan_range[1]') AS INTEGER) + 1)
+                       WHEN w.id IS NOT NULL THEN [coalesce(w.vlan_start, 0)] END, []))))) AS tags
+         FROM ent LEFT JOIN (SELECT node_id, iface, unnest(nets) AS nid FROM ent) x
+              ON x.node_id = ent.node_id AND x.iface = ent.iface
+         LEFT JOIN networks w ON w.id = x.nid
+         GROUP BY ent.cluster_id, ent.node_id, ent.iface),
+exp AS (SELECT l.task_uuid, t.node_id, t.iface, t.tags FROM last_verify_networks_resp l
+        JOIN tc USING (task_uuid) JOIN tags t ON t.cluster_id = tc.cluster_id),
+seen AS (SELECT l.task_uuid, x.n.uid AS uid, x.n.networks AS nets FROM last_verify_networks_resp l, unnest(l.nodes) AS x(n)),
+obs AS (SELECT task_uuid, uid, y.k.iface AS iface, list_distinct(flatten(list(coalesce(y.k.vlans, [])))) AS vl
+        FROM seen, unnest(seen.nets) AS y(k) GROUP BY ALL),
+absent AS (SELECT DISTINCT e.task_uuid, e.node_id FROM exp e
+           WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.task_uuid = e.task_uuid AND s.uid = CAST(e.node_id AS VARCHAR)))
+SELECT e.task_uuid, e.node_id, e.iface, e.tags AS absent FROM exp e JOIN absent a USING (task_uuid, node_id)
+WHERE len(e.tags) > 0
+UNION ALL
+SELECT e.task_uuid, e.node_id, e.iface, list_sort(list_filter(e.tags, lambda x: NOT list_contains(coalesce(o.vl, []), x)))
+FROM exp e LEFT JOIN obs o ON o.task_uuid = e.task_uuid AND o.uid = CAST(e.node_id AS VARCHAR) AND o.iface = e.iface
+WHERE e.task_uuid NOT IN (SELECT task_uuid FROM absent)
+  AND len(list_filter(e.tags, lambda x: NOT list_contains(coalesce(o.vl, []), x))) > 0
+"""
+
+RECONCILE_PEERS_SQL = "WITH " + _DUCK_LAST_REPLY.format(m="multicast_verification_resp") + """,
+tc AS (SELECT uuid AS task_uuid, any_value(cluster_id) AS cluster_id FROM tasks GROUP BY uuid),
+exp AS (SELECT l.task_uuid, n.id AS node_id FROM last_multicast_verification_resp l JOIN tc USING (task_uuid)
+        JOIN nodes n ON n.cluster_id = tc.cluster_id),
+ent AS (SELECT l.task_uuid, x.n.uid AS uid, coalesce(x.n.peers, []) AS peers
+        FROM last_multicast_verification_resp l, unnest(l.nodes) AS x(n)),
+resp AS (SELECT e.task_uuid, e.node_id, list_distinct(flatten(list(t.peers))) AS peers
+         FROM exp e JOIN ent t ON t.task_uuid = e.task_uuid AND t.uid = CAST(e.node_id AS VARCHAR) GROUP BY ALL)
+SELECT e.task_uuid, e.node_id, 'silent' AS kind, NULL AS peer_id FROM exp e
+WHERE NOT EXISTS (SELECT 1 FROM resp r WHERE r.task_uuid = e.task_uuid AND r.node_id = e.node_id)
+UNION ALL
+SELECT a.task_uuid, a.node_id, 'missing_peer', b.node_id FROM resp a JOIN resp b
+  ON a.task_uuid = b.task_uuid AND a.node_id <> b.node_id
+WHERE NOT list_contains(a.peers, CAST(b.node_id AS VARCHAR))
+"""
