@@ -182,3 +182,32 @@ def run_fold_node_state(spark: SparkSession, base: str) -> DataFrame:
 
 def messages_dir(base: str) -> str:
     return table_path(base, "rpc_messages")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+# Applies the replies one entry at a time in (ts, seq) order with a recursive
+# query: the literal definition the grouped "latest value per field" form must equal.
+FOLD_NODE_STATE_SQL = """
+WITH RECURSIVE msgs AS (
+  SELECT arg_min(struct_pack(ts := ts, seq := seq, method := method, nodes := nodes), seq) AS m
+  FROM rpc_messages WHERE method IN ('deploy_resp', 'provision_resp')
+  GROUP BY ts, method, task_uuid, status, progress, error, nodes),
+e AS (SELECT x.id AS node_id, m.ts, m.seq, m.method, u.n
+      FROM (SELECT m.ts, m.seq, m.method, m.nodes FROM msgs) m, unnest(m.nodes) AS u(n)
+      JOIN nodes x ON CAST(x.id AS VARCHAR) = u.n.uid),
+o AS (SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY ts, seq) AS k FROM e),
+f(node_id, k, status, progress, online, error_type, error_msg, last_seq) AS (
+  SELECT id, 0, status, progress, online, error_type, error_msg, NULL::BIGINT FROM nodes
+  WHERE id IN (SELECT node_id FROM o)
+  UNION ALL
+  SELECT f.node_id, f.k + 1, coalesce(o.n.status, f.status),
+         CASE WHEN o.n.online = false OR (o.n.status = 'error' AND o.n.progress IS NOT NULL)
+                   OR (o.n.status = 'error' AND o.method = 'provision_resp') THEN 100
+              ELSE coalesce(o.n.progress, f.progress) END,
+         coalesce(o.n.online, f.online), coalesce(o.n.error_type, f.error_type), coalesce(o.n.error_msg, f.error_msg),
+         o.seq
+  FROM f JOIN o ON o.node_id = f.node_id AND o.k = f.k + 1)
+SELECT node_id, status, progress, online, error_type, error_msg, last_seq FROM f
+WHERE (node_id, k) IN (SELECT (node_id, max(k)) FROM f GROUP BY node_id)
+"""
