@@ -39,3 +39,44 @@ def test_dedup_stream_equals_batch(spark, sf001):
     got = sorted(map(tuple, state.read_dedup_notifications(spark, out).collect()))
     want = sorted(map(tuple, dedup_notifications(notes).collect()))
     assert got == want
+
+
+def _waves(df, order_col, folder):
+    """Write a table as two arrival waves split at the median of a column."""
+    mid = df.selectExpr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {order_col})").first()[0]
+    df.where(f"{order_col} <= {mid}").write.parquet(os.path.join(folder, "wave1"))
+    return lambda: df.where(f"{order_col} > {mid}").write.parquet(os.path.join(folder, "wave2"))
+
+
+def test_follow_logs_equals_stitch_across_restart(spark, sf001):
+    from fleetlens.sources.logs import stitch_multiline
+    from fleetlens.streaming import jobs
+    work = tempfile.mkdtemp(prefix="follow-")
+    lines = read_table(spark, sf001, "log_lines")
+    src = os.path.join(work, "in")
+    # later offsets of every file arrive in the second wave, so continuation lines can trail their header
+    second = _waves(lines, "offset", src)
+    st, ckpt = os.path.join(work, "state"), os.path.join(work, "ckpt")
+    jobs.follow_logs(spark, os.path.join(src, "*"), st, ckpt).awaitTermination()
+    second()
+    jobs.follow_logs(spark, os.path.join(src, "*"), st, ckpt).awaitTermination()
+    got = sorted(map(tuple, jobs.read_follow(spark, st).collect()))
+    assert got == sorted(map(tuple, stitch_multiline(lines).collect()))
+
+
+def test_follow_changed_reports_with_late_rows(spark, sf001):
+    from fleetlens.operators.agents import changed_reports
+    from fleetlens.sources.reports import ingest_reports
+    from fleetlens.streaming import jobs
+    work = tempfile.mkdtemp(prefix="reports-")
+    reqs = read_table(spark, sf001, "api_requests")
+    nodes, nets = read_table(spark, sf001, "nodes"), read_table(spark, sf001, "networks")
+    src = os.path.join(work, "in")
+    second = _waves(reqs, "req_id", src)
+    st, ckpt = os.path.join(work, "state"), os.path.join(work, "ckpt")
+    jobs.follow_changed_reports(spark, os.path.join(src, "*"), nodes, nets, st, ckpt).awaitTermination()
+    second()
+    jobs.follow_changed_reports(spark, os.path.join(src, "*"), nodes, nets, st, ckpt).awaitTermination()
+    got = sorted(map(repr, jobs.read_follow(spark, st).collect()))
+    want = sorted(map(repr, changed_reports(ingest_reports(reqs), nodes, nets).collect()))
+    assert got == want
