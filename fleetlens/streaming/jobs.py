@@ -17,7 +17,7 @@ from fleetlens.sources.logs import stitch_multiline
 from fleetlens.sources.reports import ingest_reports
 from fleetlens.sources.tables import SCHEMAS
 from fleetlens.streaming.state import _read_current, _write_current
-from fleetlens.streaming.upsert import history, read_result, start_recompute_stream
+from fleetlens.streaming.upsert import file_stream, history, read_result, start_recompute_stream
 
 
 def follow_logs(spark: SparkSession, source: str, state_dir: str, checkpoint: str, available_now: bool = True):
@@ -54,7 +54,7 @@ def follow_changed_reports(spark: SparkSession, source: str, nodes: DataFrame, n
 def _start_keyed(spark, source, schema, state_dir, checkpoint, compute, available_now):
     """Like ``start_recompute_stream`` with the report MAC, read from the
     request body, as the recomputation key."""
-    stream = _report_mac(spark.readStream.schema(schema).parquet(source))
+    stream = _report_mac(file_stream(spark, source, schema))
     hist_schema = schema + ",_mac STRING"
 
     def merge(batch: DataFrame, epoch: int) -> None:
@@ -82,3 +82,18 @@ def liveness_from_history(spark: SparkSession, state_dir: str, nodes: DataFrame,
     stream, with ``as_of`` at the end of the input read so far."""
     rows = history(spark, state_dir, SCHEMAS["api_requests"] + ",_mac STRING").drop("_mac")
     return liveness(ingest_reports(rows), nodes, timeout=timeout, as_of=as_of)
+
+
+def _scratch(spark: SparkSession, name: str) -> tuple[str, str]:
+    import uuid
+    from fleetlens.session import ensure_checkpoint_dir
+    root = os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    return os.path.join(root, "state"), os.path.join(root, "checkpoint")
+
+
+def run_follow_logs(spark: SparkSession, base: str) -> DataFrame:
+    """Follow the log table as a stream to its end and return the entries table."""
+    from fleetlens.sources.tables import table_path
+    state, ckpt = _scratch(spark, "follow-logs")
+    follow_logs(spark, table_path(base, "log_lines"), state, ckpt).awaitTermination()
+    return read_follow(spark, state)

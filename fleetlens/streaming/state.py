@@ -23,6 +23,11 @@ REPLY_METHODS = ["deploy_resp", "provision_resp"]
 
 # --------------------------------------------------------------------------- node state from replies
 
+def file_stream(spark: SparkSession, source: str, schema: str) -> DataFrame:
+    from fleetlens.streaming.upsert import file_stream as _fs
+    return _fs(spark, source, schema)
+
+
 def unique_replies(rpc_messages: DataFrame) -> DataFrame:
     """Deploy and provision replies with a content hash, each redelivered
     message (same content, a later seq) once, at its first seq."""
@@ -78,7 +83,7 @@ def stream_node_state(spark: SparkSession, messages_dir: str, state_dir: str, ch
                       available_now: bool = True):
     """Fold replies arriving as Parquet files in ``messages_dir`` into the
     partial-state table under ``state_dir``; returns the started query."""
-    stream = spark.readStream.schema(SCHEMAS["rpc_messages"]).parquet(messages_dir)
+    stream = file_stream(spark, messages_dir, SCHEMAS["rpc_messages"])
 
     seen_dir = os.path.join(state_dir, "seen")
     fold_dir = os.path.join(state_dir, "fold")
@@ -117,7 +122,7 @@ def stream_dedup_notifications(spark: SparkSession, notifications_dir: str, out_
                                available_now: bool = True):
     """Keep the deduplicated notification table current as files arrive.
     Rows without node or task are appended; keyed rows merge into the winner table."""
-    stream = spark.readStream.schema(SCHEMAS["notifications"]).parquet(notifications_dir)
+    stream = file_stream(spark, notifications_dir, SCHEMAS["notifications"])
 
     def merge(batch: DataFrame, epoch: int) -> None:
         free = batch.where(F.col("node_id").isNull() | F.col("task_id").isNull())

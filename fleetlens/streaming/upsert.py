@@ -25,6 +25,22 @@ from fleetlens.operators.maintenance import _exists
 from fleetlens.streaming.state import _read_current, _write_current
 
 
+def file_stream(spark: SparkSession, source: str, schema: str) -> DataFrame:
+    """A Parquet file stream over a folder, a glob, or a single table file."""
+    reader = spark.readStream.schema(schema)
+    if _is_file(spark, source):
+        # a one-file glob: the file source then lists the parent folder for that name only
+        source = source[:-1] + f"[{source[-1]}]"
+    return reader.parquet(source)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def history(spark: SparkSession, state_dir: str, schema: str):
     path = os.path.join(state_dir, "history")
     if not _exists(spark, path):
@@ -40,7 +56,7 @@ def start_recompute_stream(spark: SparkSession, source: str, schema: str, state_
     ``key`` are the input columns that scope recomputation; ``compute`` maps
     input rows to result rows carrying ``result_key`` (default: ``key``)."""
     key, result_key = list(key), list(result_key or key)
-    stream = spark.readStream.schema(schema).parquet(source)
+    stream = file_stream(spark, source, schema)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(state_dir, "history", f"epoch={epoch}"))
