@@ -274,3 +274,16 @@ def test_evaluate_rules_semantics(spark):
     assert strict[(2, "num")] == "error" and strict[(1, "nocol")] == "error"
     loose = {(r.cluster_id, r.rule_id): r.result for r in evaluate_rules(c, rules, strict=False).collect()}
     assert loose[(1, "missing")] == "false" and loose[(2, "dbg")] == "true"
+
+
+def test_dump_load_round_trip(spark, sf001):
+    from fleetlens.operators.maintenance import dump_records
+    from fleetlens.operators.records import load_records, loaded_rows
+    from fleetlens.sources.tables import read_table
+    nodes = read_table(spark, sf001, "nodes").drop("meta", "interfaces")
+    recs = dump_records(nodes, model="node", json_text=())
+    back = loaded_rows(recs, "node", nodes.limit(0))
+    assert sorted(map(tuple, back.select(*nodes.columns).collect())) == sorted(map(tuple, nodes.collect()))
+    clusters = read_table(spark, sf001, "clusters")
+    report = {r.action for r in load_records(recs, {"node": nodes, "cluster": clusters}).collect()}
+    assert report == {"skipped_existing"}
