@@ -287,3 +287,52 @@ def test_dump_load_round_trip(spark, sf001):
     clusters = read_table(spark, sf001, "clusters")
     report = {r.action for r in load_records(recs, {"node": nodes, "cluster": clusters}).collect()}
     assert report == {"skipped_existing"}
+
+
+def _release_row(roles_meta, volumes_meta):
+    import json as _json
+    return (1, "r", "2016.1-8.0", "Ubuntu", "available", [], None, True, _json.dumps(roles_meta),
+            _json.dumps(volumes_meta))
+
+
+def test_disk_layout_adds_up(spark):
+    from fleetlens.operators.placement import disk_layout
+    mb = 1 << 20
+    vols = {"volumes": [{"id": "os", "min_size": 20000, "type": "vg"}, {"id": "vm", "min_size": 5120, "type": "vg"},
+                        {"id": "ceph", "min_size": 0, "type": "partition"}],
+            "volumes_roles_mapping": {"compute": [{"allocate_size": "min", "id": "os"}, {"allocate_size": "all", "id": "vm"}],
+                                      "ceph-osd": [{"allocate_size": "min", "id": "os"},
+                                                   {"allocate_size": "full-disk", "id": "ceph"}]}}
+    rel = spark.createDataFrame([_release_row({}, vols)], SCHEMAS["releases"])
+    cl = spark.createDataFrame([(1, 1)], "id bigint, release_id bigint")
+    ns = nodes_df(spark, [node(1, roles=["compute"], disks=[("sdb", 50000 * mb), ("sda", 10000 * mb)]),
+                          node(2, roles=["ceph-osd"], disks=[("sda", 30000 * mb), ("sdb", 40000 * mb)])])
+    got = disk_layout(ns, cl, rel).collect()
+    by = {}
+    for r in got:
+        by.setdefault((r.node_id, r.disk), 0)
+        by[(r.node_id, r.disk)] += r.size_mb
+    # node 1: sda is first by name and loses 800 MB, sdb 300 MB, 128 MB of metadata each; all space is used
+    assert by[(1, "sda")] == 10000 - 800 - 128 and by[(1, "sdb")] == 50000 - 300 - 128
+    os_total = sum(r.size_mb for r in got if r.node_id == 1 and r.volume_id == "os")
+    assert os_total == 20000
+    # node 2: os fits on sda, so sdb stays untouched and ceph takes all of it
+    two = {(r.disk, r.volume_id): r.size_mb for r in got if r.node_id == 2}
+    assert two == {("sda", "os"): 20000, ("sdb", "ceph"): 40000 - 300 - 64}
+
+
+def test_nic_assignment_places_every_network_once(spark):
+    from fleetlens.operators.placement import nic_assignment
+    ifaces = [{"id": i, "name": n, "mac": None, "type": "ether", "bond_mode": None, "parent_id": None,
+               "max_speed": None, "current_speed": None, "ip_addr": ip, "netmask": None, "state": None,
+               "assigned_networks": []} for i, n, ip in [(11, "eth0", "10.0.0.5"), (12, "eth1", None)]]
+    n = nodes_df(spark, [dict(node(1), group_id=7, interfaces=ifaces)])
+    nets = spark.createDataFrame([
+        (1, "admin", None, None, None, "10.0.0.0/24", None, '{"map_priority": 0}', []),
+        (2, "public", 7, 1, None, "172.16.0.0/24", None, '{"map_priority": 1}', []),
+        (3, "management", 7, 1, 101, "192.168.0.0/24", None, '{"map_priority": 2}', []),
+        (4, "storage", 7, 1, None, "192.168.1.0/24", None, '{"map_priority": 3}', [])], SCHEMAS["networks"])
+    got = {r.network_id: r.interface for r in nic_assignment(n, nets).collect()}
+    # admin (untagged) and the tagged network on the admin NIC, one untagged network on eth1,
+    # and the untagged network left over goes to the first NIC
+    assert got == {1: "eth0", 2: "eth1", 3: "eth0", 4: "eth0"}
