@@ -336,3 +336,13 @@ def test_nic_assignment_places_every_network_once(spark):
     # admin (untagged) and the tagged network on the admin NIC, one untagged network on eth1,
     # and the untagged network left over goes to the first NIC
     assert got == {1: "eth0", 2: "eth1", 3: "eth0", 4: "eth0"}
+
+
+def test_insert_missing_keys(spark):
+    from fleetlens.operators.changes import CHANGE_SCHEMA, insert_missing
+    existing = spark.createDataFrame([(1, "disks", 5), (2, "networks", 9)], CHANGE_SCHEMA)
+    cand = spark.createDataFrame([(1, "disks", 5), (1, "disks", 6), (1, "networks", None), (2, "networks", None),
+                                  (3, "attributes", None), (3, "attributes", None), (1, "disks", None)], CHANGE_SCHEMA)
+    got = sorted(map(tuple, insert_missing(existing, cand).collect()), key=repr)
+    # (2, networks, -) is present through a node row; (1, disks, -) through the existing node row
+    assert got == sorted([(1, "disks", 6), (1, "networks", None), (3, "attributes", None)], key=repr)
