@@ -143,3 +143,17 @@ r(cluster_id, src, dst) AS (
   SELECT r.cluster_id, r.src, e.dst FROM r JOIN e ON e.cluster_id = r.cluster_id AND e.src = r.dst)
 SELECT DISTINCT cluster_id, src AS vertex FROM r WHERE src = dst
 """
+
+REACHABILITY_SQL = """
+WITH RECURSIVE e AS (""" + DEPENDENCY_EDGES_SQL + """),
+r(cluster_id, src, dst) AS (
+  SELECT cluster_id, src, dst FROM e
+  UNION
+  SELECT r.cluster_id, r.src, e.dst FROM r JOIN e ON e.cluster_id = r.cluster_id AND e.src = r.dst),
+v AS (SELECT DISTINCT cluster_id, src AS vertex FROM e UNION SELECT DISTINCT cluster_id, dst FROM e),
+fwd AS (SELECT cluster_id, dst AS vertex FROM r WHERE src = 'config-data'
+        UNION SELECT cluster_id, vertex FROM v WHERE vertex = 'config-data'),
+bwd AS (SELECT cluster_id, src AS vertex FROM r WHERE dst = 'deploy_end'
+        UNION SELECT cluster_id, vertex FROM v WHERE vertex = 'deploy_end')
+SELECT DISTINCT f.cluster_id, f.vertex FROM fwd f JOIN bwd b USING (cluster_id, vertex)
+"""

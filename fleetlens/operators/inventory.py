@@ -628,3 +628,27 @@ SELECT node_id, disk, CAST(floor(size / 1048576.0) AS BIGINT) AS size_mb,
        END AS usable_mb
 FROM d
 """
+
+LOOKUP_KEYS_SQL = """
+SELECT k.id, n.id IS NOT NULL AS found, n.status, n.cluster_id
+FROM (SELECT DISTINCT node AS id FROM ip_addrs WHERE node IS NOT NULL) k LEFT JOIN nodes n ON n.id = k.id
+"""
+
+NODE_LISTING_SQL = """
+WITH f AS (
+  SELECT id, cluster_id, timestamp FROM nodes
+  WHERE online = true AND NOT (status = 'error') AND cluster_id IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15,
+                                                                     16, 17, 18, 19, 20)),
+r AS (SELECT id, row_number() OVER (ORDER BY cluster_id ASC NULLS LAST, timestamp DESC NULLS FIRST, id) AS rank FROM f)
+SELECT id, rank FROM r WHERE rank BETWEEN 1 AND 50
+"""
+
+NEST_CHILDREN_SQL = """
+SELECT c.id AS cluster_id,
+  coalesce((SELECT list(struct_pack(id := n.id, name := n.name, status := n.status, roles := n.roles) ORDER BY n.id)
+            FROM nodes n WHERE n.cluster_id = c.id), []) AS nodes,
+  coalesce((SELECT list(w.id ORDER BY w.id) FROM networks w WHERE w.cluster_id = c.id), []) AS networks,
+  coalesce((SELECT list(t.id ORDER BY t.id) FROM tasks t WHERE t.cluster_id = c.id AND t.parent_id IS NULL), [])
+    AS tasks
+FROM clusters c
+"""

@@ -208,3 +208,7 @@ SELECT x.id AS node_id,
   CASE WHEN h.found AND h.name IS NOT NULL AND h.name <> '' THEN h.ip END AS asset_ip,
   CAST(CASE WHEN h.found AND h.name IS NOT NULL AND h.name <> '' THEN h.use_type ELSE -1 END AS INTEGER) AS use_type
 FROM nodes x LEFT JOIN hit h ON h.node_id = x.id""")
+
+EXPORT_INVENTORY_SQL = IMPORT_INVENTORY_SQL.replace(
+    "SELECT * FROM reg",
+    "SELECT batch_id, row_no, name, ip, mp_ip, mp_username, cabinet, gene_room, power_status, mac, use_type FROM reg")
