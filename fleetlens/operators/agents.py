@@ -192,7 +192,7 @@ def sync_interfaces(nodes: DataFrame, changed: DataFrame) -> DataFrame:
 def reporting_nodes_approx(reports: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct reporting MACs per hour (HyperLogLog++, mergeable
     partial sketches) with the exact report count."""
-    return (reports.groupBy(_hour().alias("hour"))
+    return (reports.groupBy(_hour().cast("timestamp_ntz").alias("hour"))
             .agg(F.approx_count_distinct("mac", rsd).cast("bigint").alias("nodes"),
                  F.count(F.lit(1)).cast("bigint").alias("reports")))
 

@@ -220,3 +220,22 @@ SELECT a.task_uuid, a.node_id, 'missing_peer', b.node_id FROM resp a JOIN resp b
   ON a.task_uuid = b.task_uuid AND a.node_id <> b.node_id
 WHERE NOT list_contains(a.peers, CAST(b.node_id AS VARCHAR))
 """
+
+NETWORK_VERIFICATION_SQL = """
+WITH subs AS (SELECT parent_id AS task_id, uuid AS task_uuid, name FROM tasks
+              WHERE name IN ('verify_networks', 'multicast_verification', 'check_dhcp')),
+v AS (SELECT s.task_id, count(*) AS k FROM subs s JOIN (""" + RECONCILE_VLANS_SQL + """) x USING (task_uuid)
+      WHERE s.name = 'verify_networks' GROUP BY s.task_id),
+p AS (SELECT s.task_id, count(*) AS k FROM subs s JOIN (""" + RECONCILE_PEERS_SQL + """) x USING (task_uuid)
+      WHERE s.name = 'multicast_verification' GROUP BY s.task_id),
+g AS (SELECT s.task_id, count(*) AS k FROM subs s JOIN (""" + ROGUE_SERVERS_SQL + """) x USING (task_uuid)
+      WHERE s.name = 'check_dhcp' GROUP BY s.task_id),
+u AS (SELECT task_id, count(*) AS k FROM subs WHERE task_uuid NOT IN (SELECT task_uuid FROM rpc_messages)
+      GROUP BY task_id)
+SELECT c.id AS task_id, CAST(coalesce(v.k, 0) AS BIGINT), CAST(coalesce(p.k, 0) AS BIGINT),
+       CAST(coalesce(g.k, 0) AS BIGINT), CAST(coalesce(u.k, 0) AS BIGINT),
+       CASE WHEN greatest(coalesce(v.k, 0), coalesce(p.k, 0), coalesce(g.k, 0), coalesce(u.k, 0)) > 0
+            THEN 'error' ELSE 'ready' END
+FROM tasks c LEFT JOIN v ON v.task_id = c.id LEFT JOIN p ON p.task_id = c.id LEFT JOIN g ON g.task_id = c.id
+LEFT JOIN u ON u.task_id = c.id WHERE c.name = 'check_networks'
+"""

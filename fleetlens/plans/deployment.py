@@ -38,7 +38,8 @@ def all_violations(t: Fleet) -> DataFrame:
 def check_before_deployment(t: Fleet) -> DataFrame:
     """Violations of every cluster with pending changes."""
     checked = inventory.pending_summary(t.nodes).select("cluster_id")
-    return all_violations(t).join(checked, "cluster_id", "left_semi")
+    return (all_violations(t).join(checked, "cluster_id", "left_semi")
+            .select("audit", "rule", "cluster_id", "entity_id", "detail"))
 
 
 def check_tasks(violations: DataFrame, checked: DataFrame) -> DataFrame:
@@ -74,3 +75,44 @@ def run_check_before_deployment(spark: SparkSession, base: str) -> DataFrame:
 
 def run_deployment_plan(spark: SparkSession, base: str) -> DataFrame:
     return deployment_plan(Fleet(spark, base))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+def _checked_violations_sql() -> str:
+    from fleetlens.operators.audits import (AUDIT_ADDRESSES_SQL, AUDIT_DISKS_SQL, AUDIT_INTERFACES_SQL,
+                                            AUDIT_READINESS_SQL, AUDIT_ROLES_SQL, AUDIT_VLANS_SQL)
+    return f"""
+SELECT 'audit_readiness' AS audit, rule, cluster_id,
+       CASE WHEN rule = 'offline_node' THEN CAST(detail AS BIGINT) END AS entity_id, detail
+FROM ({AUDIT_READINESS_SQL})
+UNION ALL SELECT 'audit_addresses', a.rule, w.cluster_id, a.network_id, a.detail
+FROM ({AUDIT_ADDRESSES_SQL}) a JOIN networks w ON w.id = a.network_id
+UNION ALL SELECT 'audit_vlans', rule, cluster_id, network_id, NULL FROM ({AUDIT_VLANS_SQL})
+UNION ALL SELECT 'audit_interfaces', a.rule, n.cluster_id, a.node_id, a.detail
+FROM ({AUDIT_INTERFACES_SQL}) a JOIN nodes n ON n.id = a.node_id
+UNION ALL SELECT 'audit_roles', rule, cluster_id, node_id, detail FROM ({AUDIT_ROLES_SQL})
+UNION ALL SELECT 'audit_disks', a.rule, n.cluster_id, a.node_id, NULL
+FROM ({AUDIT_DISKS_SQL}) a JOIN nodes n ON n.id = a.node_id
+"""
+
+
+def check_before_deployment_sql() -> str:
+    from fleetlens.operators.inventory import PENDING_SUMMARY_SQL
+    return (f"SELECT * FROM ({_checked_violations_sql()}) WHERE cluster_id IN "
+            f"(SELECT cluster_id FROM ({PENDING_SUMMARY_SQL}))")
+
+
+def deployment_plan_sql() -> str:
+    from fleetlens.operators.audits import AUDIT_READINESS_SQL
+    from fleetlens.operators.tasks import CHANGE_IMPACT_SQL, NODE_WORKLISTS_SQL
+    return f"""
+WITH w AS (SELECT * FROM ({NODE_WORKLISTS_SQL}) AS t(node_id, cluster_id, to_delete, to_provision, to_redeploy,
+                                                     can_upgrade, cluster_locked)),
+i AS (SELECT * FROM ({CHANGE_IMPACT_SQL}) AS t(cluster_id, node_id, reason)),
+b AS (SELECT DISTINCT cluster_id FROM ({AUDIT_READINESS_SQL})),
+a AS (SELECT cluster_id, node_id, 'delete' AS action FROM w WHERE to_delete
+      UNION ALL SELECT cluster_id, node_id, 'provision' FROM w WHERE to_provision
+      UNION ALL SELECT cluster_id, node_id, 'deploy' FROM i)
+SELECT a.cluster_id, a.node_id, a.action, a.cluster_id IN (SELECT cluster_id FROM b) AS blocked FROM a
+"""

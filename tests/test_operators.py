@@ -346,3 +346,18 @@ def test_insert_missing_keys(spark):
     got = sorted(map(tuple, insert_missing(existing, cand).collect()), key=repr)
     # (2, networks, -) is present through a node row; (1, disks, -) through the existing node row
     assert got == sorted([(1, "disks", 6), (1, "networks", None), (3, "attributes", None)], key=repr)
+
+
+def test_reporting_nodes_within_five_percent(spark, sf001):
+    from fleetlens.operators.agents import reporting_nodes_approx
+    from fleetlens.sources.reports import ingest_reports
+    from fleetlens.sources.tables import read_table
+    reports = ingest_reports(read_table(spark, sf001, "api_requests"))
+    approx = {r.hour: (r.nodes, r.reports) for r in reporting_nodes_approx(reports).collect()}
+    exact = (reports.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"))
+             .agg(F.count_distinct("mac").alias("n"), F.count(F.lit(1)).alias("k")).collect())
+    assert len(exact) == len(approx)
+    for r in exact:
+        nodes, count = approx[r.hour]
+        assert count == r.k
+        assert abs(nodes - r.n) <= 0.05 * r.n
