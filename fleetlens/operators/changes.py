@@ -80,3 +80,36 @@ def run_insert_missing(spark: SparkSession, base: str) -> DataFrame:
 def run_evolve_table(spark: SparkSession, base: str) -> DataFrame:
     t = Fleet(spark, base)
     return evolve_nodes(t.nodes, t.networks)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+INSERT_MISSING_SQL = """
+WITH cand AS (
+  SELECT DISTINCT cluster_id, unnest(['disks', 'interfaces']) AS name, id AS node_id FROM nodes
+  WHERE cluster_id IS NOT NULL AND (coalesce(pending_addition, false) OR coalesce(len(pending_roles), 0) > 0)
+  UNION SELECT DISTINCT cluster_id, 'networks', NULL FROM nodes
+  WHERE cluster_id IS NOT NULL AND coalesce(pending_addition, false)
+  UNION SELECT id, unnest(['attributes', 'networks']), NULL FROM clusters WHERE status = 'new')
+SELECT * FROM cand WHERE node_id IS NOT NULL
+UNION ALL
+SELECT * FROM cand c WHERE node_id IS NULL
+  AND NOT EXISTS (SELECT 1 FROM cand d WHERE d.node_id IS NOT NULL AND d.cluster_id = c.cluster_id AND d.name = c.name)
+"""
+
+EVOLVE_TABLE_SQL = """
+WITH g AS (SELECT cluster_id, min(group_id) AS g FROM networks
+           WHERE cluster_id IS NOT NULL AND group_id IS NOT NULL GROUP BY cluster_id)
+SELECT n.id, n.cluster_id, coalesce(n.group_id, CASE WHEN n.cluster_id IS NOT NULL THEN g.g END) AS group_id,
+  CASE WHEN coalesce(n.status IN ('ready', 'discover', 'provisioning', 'provisioned', 'deploying', 'error', 'removing'),
+                     false) THEN n.status ELSE 'discover' END AS status,
+  CASE WHEN n.progress BETWEEN 0 AND 100 THEN n.progress END AS progress,
+  coalesce(n.fqdn, 'node-' || n.id || '.fleet.test') AS hostname,
+  list_filter([CASE WHEN n.group_id IS NULL AND coalesce(n.group_id, CASE WHEN n.cluster_id IS NOT NULL THEN g.g END)
+                         IS NOT NULL THEN 'group_id' END,
+               CASE WHEN n.progress IS NOT NULL AND NOT (n.progress BETWEEN 0 AND 100) THEN 'progress' END,
+               CASE WHEN NOT coalesce(n.status IN ('ready', 'discover', 'provisioning', 'provisioned', 'deploying',
+                                                    'error', 'removing'), false) THEN 'status' END,
+               'hostname'], lambda x: x IS NOT NULL) AS changed
+FROM nodes n LEFT JOIN g ON g.cluster_id = n.cluster_id
+"""

@@ -69,3 +69,35 @@ def write_capacity_csv(lines: DataFrame, path: str) -> None:
 def run_capacity_csv(spark: SparkSession, base: str) -> DataFrame:
     t = Fleet(spark, base)
     return capacity_csv(t.clusters, t.nodes, version="8.0", installation_id="fleet-0001")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+def _duck_field(x: str) -> str:
+    return (f"CASE WHEN regexp_matches({x}, '[,|\\r\\n]') THEN '|' || replace({x}, '|', '||') || '|' "
+            f"ELSE {x} END")
+
+
+CAPACITY_CSV_SQL = """
+WITH env AS (SELECT c.id, c.name, count(n.id) AS k, row_number() OVER (ORDER BY c.id) AS r
+             FROM clusters c LEFT JOIN nodes n ON n.cluster_id = c.id GROUP BY c.id, c.name),
+ne AS (SELECT count(*) AS n FROM clusters),
+roles AS (SELECT array_to_string(list_sort(list_distinct(roles)), '+') AS combo, count(*) AS k FROM nodes
+          WHERE len(roles) > 0 GROUP BY 1),
+rr AS (SELECT combo, k, row_number() OVER (ORDER BY combo) AS r FROM roles),
+nr AS (SELECT count(*) AS n FROM roles),
+body AS (
+  SELECT 1 AS line_no, 'Platform version,8.0' AS line
+  UNION ALL SELECT 2, 'Installation ID,fleet-0001'
+  UNION ALL SELECT 3, 'Environment Name,Node Count'
+  UNION ALL SELECT 3 + r, """ + _duck_field("name") + """ || ',' || k FROM env
+  UNION ALL SELECT 4 + n, 'Total number allocated of nodes,' || (SELECT count(cluster_id) FROM nodes) FROM ne
+  UNION ALL SELECT 5 + n, 'Total number of unallocated nodes,' || (SELECT count(*) - count(cluster_id) FROM nodes) FROM ne
+  UNION ALL SELECT 6 + n, '' FROM ne
+  UNION ALL SELECT 7 + n, 'Node role(s),Number of nodes with this configuration' FROM ne
+  UNION ALL SELECT 7 + ne.n + rr.r, """ + _duck_field("rr.combo") + """ || ',' || rr.k FROM rr, ne)
+SELECT CAST(line_no AS INTEGER), line FROM body
+UNION ALL SELECT CAST(8 + ne.n + nr.n AS INTEGER), '' FROM ne, nr
+UNION ALL SELECT CAST(9 + ne.n + nr.n AS INTEGER), 'Checksum,' || (SELECT md5(string_agg(line || chr(13) || chr(10), ''
+                                                                  ORDER BY line_no)) FROM body) FROM ne, nr
+"""
