@@ -385,3 +385,13 @@ SELECT d.node_id, d.network_id, n.name AS network_name, d.device, n.vlan_start A
 FROM d LEFT JOIN networks n ON n.id = d.network_id LEFT JOIN bounds b ON b.id = d.network_id
 LEFT JOIN a ON a.node = d.node_id AND a.network = d.network_id
 """
+
+FOREIGN_NETWORKS_SQL = """
+WITH g AS (SELECT DISTINCT n.id AS node_id, w.name, w.cidr FROM nodes n JOIN networks w ON w.group_id = n.group_id
+           WHERE n.group_id IS NOT NULL),
+a AS (SELECT DISTINCT n.id AS node_id, unnest(u.i.assigned_networks) AS nid FROM nodes n, unnest(n.interfaces) AS u(i)),
+s AS (SELECT DISTINCT a.node_id, w.name, w.cidr FROM a JOIN networks w ON w.id = a.nid
+      WHERE a.nid NOT IN (SELECT id FROM networks WHERE name = 'admin')),
+d AS ((SELECT * FROM g EXCEPT SELECT * FROM s) UNION ALL (SELECT * FROM s EXCEPT SELECT * FROM g))
+SELECT node_id, name, list_sort(list(DISTINCT cidr), 'ASC', 'NULLS LAST') AS cidrs FROM d GROUP BY node_id, name
+"""
