@@ -64,9 +64,12 @@ def previous_in_key(df: DataFrame, key: Sequence[str], order: Sequence[str], buc
     row of a bucket takes the last row of the nearest earlier non-empty
     bucket, found over a one-row-per-bucket summary.
     """
+    from fleetlens.session import ensure_checkpoint_dir
     key = list(key)
     order_cols = [F.col(c) for c in order]
-    df = df.withColumn("_bk", bucket)
+    ensure_checkpoint_dir(df.sparkSession)
+    # the rows are read by the window and by the per-bucket summary: compute them once
+    df = df.withColumn("_bk", bucket).checkpoint(eager=True)
     w = Window.partitionBy(*key, "_bk").orderBy(*order_cols)
     out = df.withColumn("_rn", F.row_number().over(w))
     for v in values:

@@ -66,7 +66,7 @@ def changed_reports(reports: DataFrame, nodes: DataFrame, networks: DataFrame) -
              .select("mac", "s.s0", "s.c0"))
     r = admin_reports(reports, networks)
     r = previous_in_key(r, ["mac"], ["ts", "req_id"], _hour(), ["agent_checksum"])
-    r = r.join(start, "mac", "left")
+    r = r.join(start, "mac", "left").checkpoint(eager=True)
     prev_c = F.when(F.col("_has_prev"), F.col("prev_agent_checksum")).otherwise(F.col("c0"))
     acc = F.col("agent_checksum").isNull() | ~F.col("agent_checksum").eqNullSafe(prev_c)
     r = r.withColumn("_acc", acc)
@@ -97,7 +97,7 @@ def liveness(reports: DataFrame, nodes: DataFrame, timeout: int = 180, as_of=Non
     """Online/offline transitions of every node from its heartbeats."""
     n = nodes.select(F.col("id").alias("node_id"), F.lower("mac").alias("mac"), "online", "status")
     hb = reports.select("req_id", "ts", "mac").join(n, "mac")
-    hb = previous_in_key(hb, ["node_id"], ["ts", "req_id"], _hour(), ["ts"])
+    hb = previous_in_key(hb, ["node_id"], ["ts", "req_id"], _hour(), ["ts"]).checkpoint(eager=True)
     tmo = F.expr(f"INTERVAL {int(timeout)} SECONDS")
     gap_us = F.timestamp_diff("MICROSECOND", F.col("prev_ts"), F.col("ts"))
     prov = F.coalesce(F.col("status") == "provisioning", F.lit(False))
@@ -108,7 +108,7 @@ def liveness(reports: DataFrame, nodes: DataFrame, timeout: int = 180, as_of=Non
     came_back = gaps.select("node_id", "ts", F.lit(True).alias("online"))
     last = hb.groupBy("node_id").agg(F.max("ts").alias("ts"), F.first("status").alias("status"))
     end = (F.lit(as_of).cast("timestamp_ntz") if as_of is not None
-           else reports.join(n.select("mac"), "mac", "left_semi").select(F.max("ts")).scalar())
+           else hb.select(F.max("ts")).scalar())
     final_off = (last.where((F.timestamp_diff("MICROSECOND", F.col("ts"), end) > F.lit(timeout * 1_000_000))
                             & ~F.coalesce(F.col("status") == "provisioning", F.lit(False)))
                  .select("node_id", (F.col("ts") + tmo).alias("ts"), F.lit(False).alias("online")))
