@@ -80,3 +80,42 @@ def test_follow_changed_reports_with_late_rows(spark, sf001):
     got = sorted(map(repr, jobs.read_follow(spark, st).collect()))
     want = sorted(map(repr, changed_reports(ingest_reports(reqs), nodes, nets).collect()))
     assert got == want
+
+
+def test_follow_action_spans_keeps_open_spans(spark, sf001):
+    from fleetlens.operators.audit_log import action_spans
+    from fleetlens.streaming import jobs
+    work = tempfile.mkdtemp(prefix="spans-")
+    logs = read_table(spark, sf001, "action_logs")
+    src = os.path.join(work, "in")
+    # closing records (higher ids) arrive in the second wave, after the first run has stored open spans
+    second = _waves(logs, "id", src)
+    st, ckpt = os.path.join(work, "state"), os.path.join(work, "ckpt")
+    jobs.follow_action_spans(spark, os.path.join(src, "*"), st, ckpt).awaitTermination()
+    second()
+    jobs.follow_action_spans(spark, os.path.join(src, "*"), st, ckpt).awaitTermination()
+
+    def norm(r):  # map entries compared as sorted pairs
+        d = r.asDict()
+        d["details"] = sorted(d["details"].items())
+        return repr(sorted(d.items()))
+
+    got = sorted(map(norm, jobs.read_follow(spark, st).collect()))
+    assert got == sorted(map(norm, action_spans(logs).collect()))
+
+
+def test_liveness_from_streamed_history(spark, sf001):
+    from fleetlens.operators.agents import liveness
+    from fleetlens.sources.reports import ingest_reports
+    from fleetlens.streaming import jobs
+    work = tempfile.mkdtemp(prefix="live-")
+    reqs = read_table(spark, sf001, "api_requests")
+    nodes, nets = read_table(spark, sf001, "nodes"), read_table(spark, sf001, "networks")
+    src = os.path.join(work, "in")
+    second = _waves(reqs, "req_id", src)
+    st, ckpt = os.path.join(work, "state"), os.path.join(work, "ckpt")
+    jobs.follow_changed_reports(spark, os.path.join(src, "*"), nodes, nets, st, ckpt).awaitTermination()
+    second()
+    jobs.follow_changed_reports(spark, os.path.join(src, "*"), nodes, nets, st, ckpt).awaitTermination()
+    got = sorted(map(tuple, jobs.liveness_from_history(spark, st, nodes, timeout=86_400).collect()))
+    assert got == sorted(map(tuple, liveness(ingest_reports(reqs), nodes, timeout=86_400).collect()))
