@@ -361,3 +361,48 @@ def test_reporting_nodes_within_five_percent(spark, sf001):
         nodes, count = approx[r.hour]
         assert count == r.k
         assert abs(nodes - r.n) <= 0.05 * r.n
+
+
+def test_redact_documents_allow_trees(spark):
+    import json
+    from fleetlens.operators.documents import redact_documents
+    # made-up audit details for the test, including a password that must not survive
+    doc = {"a": 1, "secret": "pw", "nodes": [{"uid": 1, "password": "x", "status": "ok"}, {"uid": 2}],
+           "any": {"k1": {"keep": 1, "drop": 2}, "k2": {"keep": 3}}, "whole": {"x": [1, 2]}}
+    rows = [(1, "deploy", json.dumps(doc)), (2, "other", json.dumps(doc)), (3, "deploy", "[1, 2]"),
+            (4, "deploy", "not json"), (5, None, "{}")]
+    logs = spark.createDataFrame(rows, "id bigint, action_name string, additional_info string")
+    allow = {"deploy": {"a": True, "nodes": {"uid": True, "status": True}, "any": {"*": {"keep": True}},
+                        "whole": True, "missing": True}}
+    got = {r.id: r.sanitized for r in redact_documents(logs, allow).collect()}
+    assert json.loads(got[1]) == {"a": 1, "nodes": [{"uid": 1, "status": "ok"}, {"uid": 2}],
+                                  "any": {"k1": {"keep": 1}, "k2": {"keep": 3}}, "whole": {"x": [1, 2]}}
+    assert got[2] is None and got[3] is None and got[4] is None and got[5] is None
+
+
+def test_sync_interfaces_matching_and_skips(spark):
+    from fleetlens.operators.agents import sync_interfaces
+
+    def stored(i, name, mac, nets=()):
+        return {"id": i, "name": name, "mac": mac, "type": "ether", "bond_mode": None, "parent_id": None,
+                "max_speed": None, "current_speed": None, "ip_addr": None, "netmask": None, "state": None,
+                "assigned_networks": list(nets)}
+
+    n1 = dict(node(1, mac="02:00:00:00:00:01", ip="10.0.0.5"),
+              interfaces=[stored(11, "eth0", "02:00:00:00:00:01"), stored(12, "eth1", "aa:aa:aa:aa:aa:aa"),
+                          stored(13, "eth9", "bb:bb:bb:bb:bb:bb")])
+    n2 = dict(node(2, mac="02:00:00:00:00:02", ip="10.0.0.6"),
+              interfaces=[stored(21, "eth0", "02:00:00:00:00:02"), stored(22, "eth1", "cc:cc:cc:cc:cc:cc", [5])])
+    nodes = nodes_df(spark, [n1, n2])
+    schema = ("mac string, interfaces array<struct<name:string,mac:string,ip:string,max_speed:int,"
+              "current_speed:int>>")
+    changed = spark.createDataFrame([
+        ("02:00:00:00:00:01", [("eth0", "02:00:00:00:00:01", "10.0.0.5", None, None),
+                               ("eth1", "dd:dd:dd:dd:dd:dd", None, None, None),
+                               ("eth2", "ee:ee:ee:ee:ee:ee", None, None, None)]),
+        ("02:00:00:00:00:02", [("eth0", "02:00:00:00:00:02", "10.0.0.6", None, None)])], schema)
+    got = sorted(((r.node_id, r.name, r.action, r.interface_id) for r in sync_interfaces(nodes, changed).collect()),
+                 key=repr)
+    # node 1: eth0 by MAC, eth1 by name, eth2 new, eth9 unreported; node 2 would drop a NIC carrying networks
+    assert got == sorted([(1, "eth0", "update", 11), (1, "eth1", "update", 12), (1, "eth2", "insert", None),
+                          (1, "eth9", "delete", 13), (2, None, "skip", None)], key=repr)
