@@ -652,3 +652,48 @@ SELECT c.id AS cluster_id,
     AS tasks
 FROM clusters c
 """
+
+GROUP_NODES_SQL = """
+WITH n AS (
+  SELECT id,
+    array_to_string(list_sort(list_distinct(list_concat(coalesce(roles, []), coalesce(pending_roles, []))))
+                    , ', ') AS rl,
+    'HDD: ' || printf('%.1f', round(coalesce((SELECT sum(coalesce(d.size, 0)) FROM unnest(meta.disks) AS t(d)), 0)
+                                    / 1e9, 1))
+    || ' GB RAM: ' || printf('%.1f', round(coalesce(meta.memory.total, 0) / 1073741824.0, 1)) || ' GB' AS hw
+  FROM nodes)
+SELECT rl || '; ' || hw AS label, CAST(count(*) AS BIGINT) AS nodes, list_sort(list(id)) AS node_ids
+FROM n GROUP BY 1
+"""
+
+
+def _duck_size_label(x: str, threshold: int) -> str:
+    units = ["B", "KB", "MB", "GB", "TB"]
+    branches = " ".join(f"WHEN {x} / {float(1024 ** i)} < {threshold} THEN printf('%.1f', {x} / {float(1024 ** i)}) || ' {u}'"
+                        for i, u in enumerate(units))
+    return (f"CASE WHEN {x} IS NULL THEN NULL WHEN {x} = 0 THEN '0 B' {branches} "
+            f"ELSE printf('%.1f', {x} / {float(1024 ** 4)}) || ' TB' END")
+
+
+DISPLAY_LABELS_SQL = """
+WITH n AS (SELECT *, (SELECT sum(coalesce(d.size, 0)) FROM unnest(meta.disks) AS t(d)) AS disk FROM nodes)
+SELECT id AS node_id, """ + _duck_size_label("meta.memory.total", 1024) + """ AS ram_label,
+       """ + _duck_size_label("CASE WHEN meta.disks IS NULL THEN NULL ELSE coalesce(disk, 0) END", 256) + """ AS disk_label,
+       coalesce(fqdn, 'node-' || id || '.fleet.test') AS fqdn,
+       CASE WHEN name IS NOT NULL AND length(trim(name)) > 0 THEN name ELSE mac END AS label,
+       strftime(timestamp, '%d-%m-%Y') AS seen_date, strftime(timestamp, '%H:%M:%S') AS seen_time
+FROM n
+"""
+
+NATURAL_SORT_SQL = """
+WITH e AS (SELECT n.id AS node_id, u.i.id AS interface_id, u.i.name AS name FROM nodes n, unnest(n.interfaces) AS u(i)),
+k AS (SELECT *, [CASE WHEN regexp_matches(r, '^[0-9]+$')
+                      THEN struct_pack(k := 0, n := length(regexp_replace(r, '^0+(.)', '\\1')),
+                                       t := regexp_replace(r, '^0+(.)', '\\1'))
+                      ELSE struct_pack(k := 1, n := 0, t := r) END
+                 FOR r IN regexp_extract_all(lower(trim(name)), '([0-9]+|[^0-9]+)')] AS key FROM e)
+SELECT node_id, interface_id, name,
+       CAST(row_number() OVER (PARTITION BY node_id ORDER BY key NULLS LAST, name NULLS LAST, interface_id NULLS LAST)
+            AS INTEGER) AS position
+FROM k
+"""
