@@ -157,3 +157,24 @@ bwd AS (SELECT cluster_id, src AS vertex FROM r WHERE dst = 'deploy_end'
         UNION SELECT cluster_id, vertex FROM v WHERE vertex = 'deploy_end')
 SELECT DISTINCT f.cluster_id, f.vertex FROM fwd f JOIN bwd b USING (cluster_id, vertex)
 """
+
+DEPENDENCY_LEVELS_SQL = """
+WITH RECURSIVE e AS (""" + DEPENDENCY_EDGES_SQL + """),
+r(cluster_id, src, dst) AS (
+  SELECT cluster_id, src, dst FROM e
+  UNION
+  SELECT r.cluster_id, r.src, e.dst FROM r JOIN e ON e.cluster_id = r.cluster_id AND e.src = r.dst),
+v AS (SELECT DISTINCT cluster_id, src AS vertex FROM e UNION SELECT DISTINCT cluster_id, dst FROM e),
+cyc AS (SELECT DISTINCT cluster_id, src AS vertex FROM r WHERE src = dst),
+taint AS (SELECT * FROM cyc UNION SELECT r.cluster_id, r.dst FROM r JOIN cyc ON cyc.cluster_id = r.cluster_id
+                                                                           AND cyc.vertex = r.src),
+clean AS (SELECT * FROM v EXCEPT SELECT * FROM taint),
+dag AS (SELECT e.* FROM e JOIN clean a ON a.cluster_id = e.cluster_id AND a.vertex = e.src
+        JOIN clean b ON b.cluster_id = e.cluster_id AND b.vertex = e.dst),
+lv(cluster_id, vertex, level) AS (
+  SELECT cluster_id, vertex, 0 FROM clean
+  UNION
+  SELECT d.cluster_id, d.dst, lv.level + 1 FROM lv JOIN dag d ON d.cluster_id = lv.cluster_id AND d.src = lv.vertex)
+SELECT cluster_id, vertex, CAST(max(level) AS INTEGER) AS level FROM lv GROUP BY cluster_id, vertex
+UNION ALL SELECT cluster_id, vertex, NULL FROM taint
+"""
