@@ -128,3 +128,15 @@ SELECT id AS release_id, CAST(row_number() OVER (ORDER BY
     CASE operating_system WHEN 'Ubuntu' THEN 0 WHEN 'CentOS' THEN 1 ELSE 2 END, operating_system, id) AS INTEGER) AS rank
 FROM releases
 """
+
+NEWEST_VERSION_SQL = r"""
+WITH p AS (SELECT DISTINCT u.p.name AS name, u.p.version AS version FROM clusters c, unnest(c.plugins) AS u(p)
+           WHERE u.p.version IS NOT NULL),
+k AS (SELECT *, [CASE WHEN regexp_matches(r, '^[0-9]+$')
+                      THEN struct_pack(k := 0, n := length(regexp_replace(r, '^0+(.)', '\1')),
+                                       t := regexp_replace(r, '^0+(.)', '\1'))
+                      ELSE struct_pack(k := 1, n := 0, t := r) END
+                 FOR r IN regexp_extract_all(version, '([0-9]+|\p{L}+|[^0-9\p{L}.])')] AS key FROM p)
+SELECT name, min(version) AS version FROM k
+WHERE (name, key) IN (SELECT (name, max(key)) FROM k GROUP BY name) GROUP BY name
+"""
