@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fleetlens.functions.intervals import overlap_join
 from fleetlens.functions.net import (CIDR_RE, IPV4_RE, cidr_bounds, cidr_valid, ipv4_to_long, ipv4_valid, long_to_ipv4,
@@ -186,9 +185,13 @@ def address_conflicts(nodes: DataFrame) -> DataFrame:
 
 
 def dedup_keep_latest(ip_addrs: DataFrame) -> DataFrame:
-    """Flag the highest id per (network, ip_addr) as kept, the others not."""
-    w = Window.partitionBy("network", "ip_addr")
-    return ip_addrs.select("id", (F.col("id") == F.max("id").over(w)).alias("kept"))
+    """Flag the highest id per (network, ip_addr) as kept, the others not.
+    The highest ids come from a grouped max (combined map-side), so a key
+    repeated on a large share of the rows is never one task's window."""
+    top = ip_addrs.groupBy("network", "ip_addr").agg(F.max("id").alias("_top"))
+    keyed = ip_addrs.select("id", "network", "ip_addr")
+    return (keyed.join(top, [keyed.network.eqNullSafe(top.network), keyed.ip_addr.eqNullSafe(top.ip_addr)], "left")
+            .select("id", (F.col("id") == F.col("_top")).alias("kept")))
 
 
 def dedup_table_version(ip_addrs: DataFrame, soft: bool = False) -> DataFrame:
