@@ -89,27 +89,28 @@ class _Compiler:
         return a
 
     def and_(self) -> _Value:
-        a = self.not_()
+        a = self.compare()
         while self.peek("and"):
             self.take()
-            b = self.not_()
+            b = self.compare()
             a = _Value(F.when(~_truthy(a.v), F.lit("false")).otherwise(F.when(_truthy(b.v), "true").otherwise("false")),
                        a.err | (_truthy(a.v) & b.err))
         return a
 
     def not_(self) -> _Value:
+        """'not' binds tighter than comparisons: ``not a == b`` is ``(not a) == b``."""
         if self.peek("not"):
             self.take()
             a = self.not_()
             return _bool(~_truthy(a.v), a.err)
-        return self.compare()
+        return self.atom()
 
     def compare(self) -> _Value:
-        a = self.atom()
+        a = self.not_()
         tok = self.peek()
         if tok and tok[1] in ("==", "!="):
             self.take()
-            b = self.atom()
+            b = self.not_()
             eq = a.v == b.v
             return _bool(eq if tok[1] == "==" else ~eq, a.err | b.err)
         if tok and tok[1] == "in":
@@ -120,7 +121,7 @@ class _Compiler:
                 for it in items:
                     hit = hit | (a.v == it.v)
                 return _bool(hit, a.err)
-            b = self.atom()
+            b = self.not_()
             arr = F.try_variant_get(F.try_parse_json(b.v), "$", "array<variant>")
             hit = F.coalesce(F.exists(arr, lambda e: F.to_json(e) == a.v), F.lit(False))
             return _bool(hit, a.err | b.err)

@@ -262,7 +262,8 @@ def test_evaluate_rules_semantics(spark):
              ("num", "settings:common.n.value == 123"), ("dbg", "settings:common.debug.value == null"),
              ("missing", "settings:common.x.value == 1"), ("short_and", "false and settings:common.x.value"),
              ("short_or", "true or settings:common.x.value"), ("late_err", "true and settings:common.x.value"),
-             ("in_list", "cluster:mode in ['ha_compact', 'ha_full']"), ("prec", "not cluster:mode == 'multinode'"),
+             ("in_list", "cluster:mode in ['ha_compact', 'ha_full']"), ("prec", "not 'a' == true"),
+             ("paren", "not (cluster:mode == 'multinode')"),
              ("nocol", "cluster:nope == 1")]
     strict = {(r.cluster_id, r.rule_id): r.result for r in evaluate_rules(c, rules, strict=True).collect()}
     assert strict[(1, "nulls")] == "true" and strict[(1, "null_false")] == "false"
@@ -270,7 +271,8 @@ def test_evaluate_rules_semantics(spark):
     assert strict[(1, "missing")] == "error" and strict[(1, "short_and")] == "false"
     assert strict[(1, "short_or")] == "true" and strict[(1, "late_err")] == "error"
     assert strict[(1, "in_list")] == "true" and strict[(2, "in_list")] == "false"
-    assert strict[(1, "prec")] == "true" and strict[(2, "prec")] == "false"
+    assert strict[(1, "prec")] == "false"  # (not 'a') == true; not ('a' == true) would be true
+    assert strict[(1, "paren")] == "true" and strict[(2, "paren")] == "false"
     assert strict[(2, "num")] == "error" and strict[(1, "nocol")] == "error"
     loose = {(r.cluster_id, r.rule_id): r.result for r in evaluate_rules(c, rules, strict=False).collect()}
     assert loose[(1, "missing")] == "false" and loose[(2, "dbg")] == "true"
