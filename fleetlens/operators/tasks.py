@@ -460,3 +460,19 @@ ha AS (
 SELECT cluster_id, node_id, CASE min(prio) WHEN 1 THEN 'changed' WHEN 2 THEN 'update_required' ELSE 'ha_controller' END
 FROM (SELECT * FROM listed UNION ALL SELECT * FROM ha) GROUP BY cluster_id, node_id
 """
+
+
+def propagate_status_versions(tasks: DataFrame, clusters: DataFrame, nodes: DataFrame):
+    """New versions of the cluster and node tables with the statuses set by
+    ``propagate_status``; rows it does not touch are unchanged."""
+    changes = propagate_status(tasks, clusters, nodes)
+    cl = changes.where(F.col("entity") == "cluster").select("id", F.col("status").alias("_s"))
+    nd = changes.where(F.col("entity") == "node").select("id", F.col("status").alias("_s"),
+                                                         F.col("error_type").alias("_e"))
+    new_clusters = (clusters.join(cl, "id", "left")
+                    .withColumn("status", F.coalesce("_s", "status")).drop("_s").select(*clusters.columns))
+    new_nodes = (nodes.join(nd, "id", "left")
+                 .withColumn("status", F.coalesce("_s", "status"))
+                 .withColumn("error_type", F.when(F.col("_s").isNotNull(), F.col("_e")).otherwise(F.col("error_type")))
+                 .drop("_s", "_e").select(*nodes.columns))
+    return new_clusters, new_nodes

@@ -239,3 +239,19 @@ SELECT c.id AS task_id, CAST(coalesce(v.k, 0) AS BIGINT), CAST(coalesce(p.k, 0)
 FROM tasks c LEFT JOIN v ON v.task_id = c.id LEFT JOIN p ON p.task_id = c.id LEFT JOIN g ON g.task_id = c.id
 LEFT JOIN u ON u.task_id = c.id WHERE c.name = 'check_networks'
 """
+
+
+def check_task_updates(tasks: DataFrame, rpc_messages: DataFrame, nodes: DataFrame, networks: DataFrame) -> DataFrame:
+    """New version of the task table: every network check task gets the
+    status of ``network_verification`` and a message counting its findings."""
+    outcome = network_verification(tasks, rpc_messages, nodes, networks)
+    message = F.when(F.col("_st") == "ready", F.lit(None).cast("string")).otherwise(F.format_string(
+        "%d VLAN gaps, %d missing peers, %d rogue DHCP offers, %d unanswered checks",
+        "absent_rows", "peer_rows", "rogue_rows", "unanswered"))
+    upd = outcome.select(F.col("task_id").alias("id"), F.col("status").alias("_st"), "absent_rows", "peer_rows",
+                         "rogue_rows", "unanswered").withColumn("_msg", message)
+    return (tasks.join(upd, "id", "left")
+            .withColumn("status", F.coalesce("_st", "status"))
+            .withColumn("progress", F.when(F.col("_st").isNotNull(), F.lit(100)).otherwise(F.col("progress")))
+            .withColumn("message", F.when(F.col("_st").isNotNull(), F.col("_msg")).otherwise(F.col("message")))
+            .select(*tasks.columns))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import audits, inventory, tasks
@@ -116,3 +116,32 @@ a AS (SELECT cluster_id, node_id, 'delete' AS action FROM w WHERE to_delete
       UNION ALL SELECT cluster_id, node_id, 'deploy' FROM i)
 SELECT a.cluster_id, a.node_id, a.action, a.cluster_id IN (SELECT cluster_id FROM b) AS blocked FROM a
 """
+
+
+# Subtask name and node-list key of each plan action.
+PLAN_SUBTASKS = [("delete", "node_deletion"), ("provision", "provision"), ("deploy", "deployment")]
+
+
+def deployment_task_rows(plan: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Task rows recording the plan: one 'deploy' parent per unblocked cluster
+    and one subtask per action kind listing its node ids, all 'running'.
+    Task ids derive from one run token and the cluster, so recomputing a
+    partition gives the same ids and subtasks always find their parent."""
+    import uuid
+    run = run_id or uuid.uuid4().hex
+    runnable = plan.where(~F.col("blocked"))
+
+    def task_uuid(name: Column) -> Column:
+        return F.concat_ws("-", F.lit(run), F.col("cluster_id").cast("string"), name)
+
+    parents = (runnable.select("cluster_id").distinct()
+               .select(task_uuid(F.lit("deploy")).alias("uuid"), "cluster_id",
+                       F.lit(None).cast("string").alias("parent_uuid"), F.lit("deploy").alias("name"),
+                       F.lit("{}").alias("cache")))
+    kinds = F.create_map(*[x for a, n in PLAN_SUBTASKS for x in (F.lit(a), F.lit(n))])
+    subs = (runnable.groupBy("cluster_id", "action").agg(F.array_sort(F.collect_list("node_id")).alias("nodes"))
+            .select("cluster_id", kinds[F.col("action")].alias("name"), "nodes")
+            .select(task_uuid(F.col("name")).alias("uuid"), "cluster_id", task_uuid(F.lit("deploy")).alias("parent_uuid"),
+                    "name", F.to_json(F.struct(F.col("nodes").alias("nodes"))).alias("cache")))
+    return (parents.unionByName(subs)
+            .withColumn("status", F.lit("running")).withColumn("progress", F.lit(0)))

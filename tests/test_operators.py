@@ -408,3 +408,19 @@ def test_sync_interfaces_matching_and_skips(spark):
     # node 1: eth0 by MAC, eth1 by name, eth2 new, eth9 unreported; node 2 would drop a NIC carrying networks
     assert got == sorted([(1, "eth0", "update", 11), (1, "eth1", "update", 12), (1, "eth2", "insert", None),
                           (1, "eth9", "delete", 13), (2, None, "skip", None)], key=repr)
+
+
+def test_propagate_status_versions(spark):
+    from fleetlens.operators.tasks import propagate_status_versions
+    t0 = dt.datetime(2026, 10, 1)
+    tasks_df = spark.createDataFrame(
+        [(1, "u1", 1, None, "deploy", "error", 100, 1.0, None, t0, "{}", "{}"),
+         (2, "u2", 1, 1, "provision", "error", 100, 1.0, None, t0, "{}", "{}"),
+         (3, "u3", 2, None, "deploy", "ready", 100, 1.0, None, t0, "{}", "{}")], SCHEMAS["tasks"])
+    clusters = spark.createDataFrame([(1, "deployment"), (2, "deployment"), (3, "new")], "id bigint, status string")
+    ns = nodes_df(spark, [node(10, cluster_id=1, status="deploying"), node(11, cluster_id=1, status="ready"),
+                          node(12, cluster_id=2, status="deploying")])
+    new_c, new_n = propagate_status_versions(tasks_df, clusters, ns)
+    assert {r.id: r.status for r in new_c.collect()} == {1: "error", 2: "operational", 3: "new"}
+    got = {r.id: (r.status, r.error_type) for r in new_n.collect()}
+    assert got == {10: ("error", "provision"), 11: ("ready", None), 12: ("deploying", None)}
