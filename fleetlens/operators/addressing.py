@@ -119,3 +119,59 @@ def run_free_addresses(spark: SparkSession, base: str) -> DataFrame:
 def run_assign_addresses(spark: SparkSession, base: str) -> DataFrame:
     t = Fleet(spark, base)
     return assign_addresses(t.nodes, t.networks, t.ip_addrs)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# The literal definition: every address of every range is listed, which is
+# only affordable on small tables; the Spark job never expands a range.
+
+def _free_sql() -> tuple[str, str]:
+    from fleetlens.operators.network import DUCK_DOTTED_SQL, DUCK_IPV4_SQL
+    return """
+WITH r AS (SELECT w.id AS network_id, """ + DUCK_IPV4_SQL.format(x="u.r.first") + """ AS lo,
+                  """ + DUCK_IPV4_SQL.format(x="u.r.last") + """ AS hi, """ + DUCK_IPV4_SQL.format(x="w.gateway") + """ AS gw
+           FROM networks w, unnest(w.ip_ranges) AS u(r)),
+cand AS (SELECT DISTINCT network_id, gw, unnest(generate_series(lo, hi)) AS a FROM r
+         WHERE lo IS NOT NULL AND hi IS NOT NULL AND lo <= hi),
+used AS (SELECT DISTINCT """ + DUCK_IPV4_SQL.format(x="ip_addr") + """ AS a FROM ip_addrs),
+free AS (SELECT network_id, a, row_number() OVER (PARTITION BY network_id ORDER BY a) AS rank FROM cand
+         WHERE a IS DISTINCT FROM gw AND a NOT IN (SELECT a FROM used WHERE a IS NOT NULL))
+""", DUCK_DOTTED_SQL
+
+
+def _free_addresses_sql(n: int) -> str:
+    head, dotted = _free_sql()
+    return head + f""",
+slots AS (SELECT id AS network_id, unnest(range(1, {n} + 1)) AS rank FROM networks WHERE len(ip_ranges) > 0)
+SELECT s.network_id, CAST(s.rank AS INTEGER) AS rank,
+       CASE WHEN f.a IS NOT NULL THEN """ + dotted.format(x="f.a") + """ END AS ip_addr
+FROM slots s LEFT JOIN free f ON f.network_id = s.network_id AND f.rank = s.rank
+"""
+
+
+FREE_ADDRESSES_SQL = _free_addresses_sql(3)
+
+
+def _assign_sql() -> str:
+    from fleetlens.operators.network import DUCK_IPV4_SQL
+    head, dotted = _free_sql()
+    return head + """,
+nets AS (SELECT id AS network_id, group_id FROM networks
+         WHERE name IN ('public', 'management', 'storage') AND len(ip_ranges) > 0 AND group_id IS NOT NULL),
+pairs AS (SELECT n.id AS node_id, w.network_id FROM nodes n JOIN nets w ON w.group_id = n.group_id
+          WHERE n.group_id IS NOT NULL AND NOT coalesce(n.pending_deletion, false)),
+kept AS (SELECT p.node_id, p.network_id, arg_min(a.ip_addr, a.id) AS ip FROM pairs p
+         JOIN ip_addrs a ON a.node = p.node_id AND a.network = p.network_id
+         JOIN r ON r.network_id = p.network_id
+           AND """ + DUCK_IPV4_SQL.format(x="a.ip_addr") + """ BETWEEN r.lo AND r.hi
+         GROUP BY ALL),
+waiting AS (SELECT p.*, row_number() OVER (PARTITION BY p.network_id ORDER BY p.node_id) AS rank FROM pairs p
+            WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.node_id = p.node_id AND k.network_id = p.network_id))
+SELECT node_id, network_id, ip AS ip_addr, true AS kept FROM kept
+UNION ALL
+SELECT w.node_id, w.network_id, CASE WHEN f.a IS NOT NULL THEN """ + dotted.format(x="f.a") + """ END, false
+FROM waiting w LEFT JOIN free f ON f.network_id = w.network_id AND f.rank = w.rank
+"""
+
+
+ASSIGN_ADDRESSES_SQL = _assign_sql()
