@@ -476,3 +476,30 @@ def propagate_status_versions(tasks: DataFrame, clusters: DataFrame, nodes: Data
                  .withColumn("error_type", F.when(F.col("_s").isNotNull(), F.col("_e")).otherwise(F.col("error_type")))
                  .drop("_s", "_e").select(*nodes.columns))
     return new_clusters, new_nodes
+
+# Roll-up of trees with one level of parents, which is what the task tables
+# hold (subtask trees of depth 2); the Spark job handles any depth.
+STATUS_ROLLUP_SQL = """
+WITH k AS (SELECT * FROM tasks WHERE parent_id IS NOT NULL),
+a AS (SELECT parent_id AS id, bool_and(status = 'ready') AS all_ready, bool_or(status = 'error') AS any_err,
+             string_agg(message, chr(10) ORDER BY timestamp NULLS FIRST, id) FILTER (WHERE message IS NOT NULL)
+               AS ready_msg,
+             string_agg(DISTINCT coalesce(message, ''), chr(10) ORDER BY coalesce(message, ''))
+               FILTER (WHERE status = 'error' AND coalesce(message, '') <> 'Task aborted') AS err_msg,
+             count(progress) AS n, sum(weight) FILTER (WHERE progress IS NOT NULL) AS w,
+             sum(weight * progress) FILTER (WHERE progress IS NOT NULL) AS wp
+      FROM k GROUP BY parent_id),
+p AS (SELECT t.id, t.parent_id,
+        CASE WHEN a.all_ready THEN 'ready' WHEN a.any_err THEN 'error' ELSE t.status END AS status,
+        CAST(CASE WHEN a.all_ready OR a.any_err THEN 100
+                  WHEN a.id IS NOT NULL THEN CASE WHEN a.n = 0 THEN 0 WHEN a.w = 0 THEN NULL ELSE round(a.wp / a.w) END
+                  ELSE t.progress END AS INTEGER) AS progress,
+        CASE WHEN a.all_ready THEN a.ready_msg WHEN a.any_err THEN coalesce(a.err_msg, '') ELSE t.message END AS message,
+        coalesce(a.any_err AND NOT coalesce(a.all_ready, false), false) AS abort
+      FROM tasks t LEFT JOIN a ON a.id = t.id)
+SELECT c.id AS task_id,
+  CASE WHEN coalesce(par.abort, false) AND c.status NOT IN ('ready', 'error') THEN 'error' ELSE c.status END,
+  CASE WHEN coalesce(par.abort, false) AND c.status NOT IN ('ready', 'error') THEN 100 ELSE c.progress END,
+  CASE WHEN coalesce(par.abort, false) AND c.status NOT IN ('ready', 'error') THEN 'Task aborted' ELSE c.message END
+FROM p c LEFT JOIN p par ON par.id = c.parent_id
+"""
