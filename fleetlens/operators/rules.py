@@ -209,3 +209,43 @@ DEFAULT_RULES = [
 
 def run_evaluate_rules(spark: SparkSession, base: str) -> DataFrame:
     return evaluate_rules(Fleet(spark, base).clusters, DEFAULT_RULES, strict=True)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# The default rules written out by hand with the same semantics: values as
+# JSON text, a missing settings path is an error, and/or decide left first.
+
+def _setting(path: str) -> str:
+    return f"CAST(json_extract(try_cast(editable AS JSON), '$.{path}') AS VARCHAR)"
+
+
+_R = {name: _setting(p) for name, p in [
+    ("debug", "common.debug.value"), ("ceph", "storage.volumes_ceph.value"), ("pool", "storage.osd_pool_size.value"),
+    ("libvirt", "common.libvirt_type.value"), ("telemetry", "additional_components.telemetry.value"),
+    ("missing", "missing.section.value"), ("syslog", "syslog.syslog_server.value")]}
+
+EVALUATE_RULES_SQL = f"""
+SELECT id AS cluster_id, rule_id, result FROM (
+  SELECT id, 'ha_mode' AS rule_id, CASE WHEN mode IN ('ha_compact', 'ha_full') THEN 'true' ELSE 'false' END AS result
+  FROM clusters
+  UNION ALL SELECT id, 'debug_on', CASE WHEN {_R['debug']} IS NULL THEN 'error'
+                                        WHEN {_R['debug']} = 'true' THEN 'true' ELSE 'false' END FROM clusters
+  UNION ALL SELECT id, 'ceph_replicas', CASE WHEN {_R['ceph']} IS NULL THEN 'error'
+                                             WHEN {_R['ceph']} <> 'true' THEN 'false'
+                                             WHEN {_R['pool']} IS NULL THEN 'error'
+                                             WHEN {_R['pool']} IN ('"2"', '"3"') THEN 'true' ELSE 'false' END FROM clusters
+  UNION ALL SELECT id, 'kvm_on_neutron', CASE WHEN NOT (net_provider = 'neutron') THEN 'true'
+                                              WHEN {_R['libvirt']} IS NULL THEN 'error'
+                                              WHEN {_R['libvirt']} = '"kvm"' THEN 'true' ELSE 'false' END FROM clusters
+  UNION ALL SELECT id, 'telemetry_string', CASE WHEN {_R['telemetry']} IS NULL THEN 'error'
+                                                WHEN {_R['telemetry']} <> '"false"' THEN 'true' ELSE 'false' END
+            FROM clusters
+  UNION ALL SELECT id, 'unknown_setting', CASE WHEN {_R['missing']} IS NULL THEN 'error'
+                                               WHEN {_R['missing']} = 'null' THEN 'true' ELSE 'false' END FROM clusters
+  UNION ALL SELECT id, 'short_circuit', CASE WHEN status <> 'no-such-status' THEN 'false'
+                                             WHEN {_R['missing']} IS NULL THEN 'error'
+                                             WHEN {_R['missing']} = '1' THEN 'true' ELSE 'false' END FROM clusters
+  UNION ALL SELECT id, 'new_or_flag', CASE WHEN status IN ('new', 'stopped') THEN 'true'
+                                           WHEN {_R['syslog']} IS NULL THEN 'error'
+                                           WHEN {_R['syslog']} = '""' THEN 'true' ELSE 'false' END FROM clusters)
+"""
