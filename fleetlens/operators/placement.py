@@ -276,3 +276,46 @@ def run_column_generators(spark: SparkSession, base: str) -> DataFrame:
     release metadata expanded, beside the built-in generator values."""
     t = Fleet(spark, base)
     return volume_sizes(t.nodes, t.clusters, t.releases).join(column_generators(t.nodes), "node_id")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+def _column_generators_sql() -> str:
+    from fleetlens.operators.inventory import SIZE_VOLUMES_SQL
+    consts = ", ".join(f"CAST({v} AS BIGINT) AS {k}" for k, v in CONSTANT_GENERATORS.items())
+    return """
+WITH sv AS (""" + SIZE_VOLUMES_SQL + """),
+ctx AS (SELECT n.id AS node_id, sv.ram_mb, sv.swap_mb, sv.root_mb,
+               CAST(floor(coalesce((SELECT sum(coalesce(d.size, 0)) FROM unnest(n.meta.disks) AS t(d)), 0) / 1048576.0)
+                    AS BIGINT) AS disk_mb
+        FROM nodes n JOIN sv ON sv.node_id = n.id),
+vols AS (SELECT r.id AS release_id, u.v->>'id' AS volume_id, u.v->>'type' AS volume_type,
+                CASE WHEN json_type(u.v->'min_size') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'INTEGER')
+                     THEN CAST(floor(CAST(u.v->'min_size' AS DOUBLE)) AS BIGINT) END AS min_size_mb
+         FROM releases r, unnest(CAST(json_extract(r.volumes_metadata, '$.volumes') AS JSON[])) AS u(v)),
+vols1 AS (SELECT DISTINCT ON (release_id, volume_id) * FROM vols),
+mapping AS (SELECT r.id AS release_id, k.key AS role, m.pos - 1 AS pos, m.e->>'id' AS volume_id,
+                   m.e->>'allocate_size' AS allocate_size
+            FROM releases r, (SELECT id, unnest(json_keys(json_extract(volumes_metadata, '$.volumes_roles_mapping')))
+                                AS key FROM releases) k,
+                 unnest(CAST(json_extract(r.volumes_metadata, '$.volumes_roles_mapping."' || k.key || '"') AS JSON[]))
+                   WITH ORDINALITY AS m(e, pos)
+            WHERE k.id = r.id),
+need AS (SELECT n.id AS node_id, c.release_id, u.role FROM nodes n JOIN clusters c ON c.id = n.cluster_id,
+              unnest(list_distinct(list_concat(coalesce(n.roles, []), coalesce(n.pending_roles, [])))) AS u(role)),
+vs AS (SELECT need.node_id, m.volume_id, min(m.pos) AS pos,
+              arg_max(struct_pack(a := m.allocate_size, t := v.volume_type, s := coalesce(v.min_size_mb, 0)),
+                      CASE m.allocate_size WHEN 'full-disk' THEN 3 WHEN 'all' THEN 2 WHEN 'min' THEN 1 ELSE 0 END) AS x
+       FROM need JOIN mapping m ON m.release_id = need.release_id AND m.role = need.role
+       LEFT JOIN vols1 v ON v.release_id = m.release_id AND v.volume_id = m.volume_id
+       GROUP BY need.node_id, m.volume_id)
+SELECT vs.node_id, vs.volume_id, vs.pos, vs.x.a AS allocate_size, vs.x.t AS volume_type, vs.x.s AS min_size_mb,
+       """ + consts + """,
+       ctx.swap_mb AS calc_swap_size, ctx.root_mb AS calc_root_size, ctx.root_mb + ctx.swap_mb AS calc_os_size,
+       ctx.root_mb + ctx.swap_mb AS calc_os_vg_size, ctx.root_mb + ctx.swap_mb AS calc_min_os_size,
+       ctx.disk_mb AS calc_total_vg
+FROM vs JOIN ctx ON ctx.node_id = vs.node_id
+"""
+
+
+COLUMN_GENERATORS_SQL = _column_generators_sql()
