@@ -424,3 +424,15 @@ def test_propagate_status_versions(spark):
     assert {r.id: r.status for r in new_c.collect()} == {1: "error", 2: "operational", 3: "new"}
     got = {r.id: (r.status, r.error_type) for r in new_n.collect()}
     assert got == {10: ("error", "provision"), 11: ("ready", None), 12: ("deploying", None)}
+
+
+def test_error_digest_lists_failed_nodes(spark):
+    ns = nodes_df(spark, [dict(node(1, cluster_id=1, status="error", error_type="deploy"), name="alpha"),
+                          dict(node(2, cluster_id=1, status="error", error_type="deletion"), name="beta"),
+                          dict(node(3, cluster_id=1, online=False), fqdn="node-3.fleet.test"),
+                          node(4, cluster_id=2), dict(node(5, cluster_id=None, status="error", error_type="deploy"))])
+    got = {r.cluster_id: r for r in tasks.error_digest(ns, ["deploy", "provision"]).collect()}
+    assert sorted(got) == [1, 2]
+    assert (got[1].failed, got[1].failed_node_ids) == (2, [1, 3])
+    assert "alpha" in got[1].message and "node-3.fleet.test" in got[1].message and "beta" not in got[1].message
+    assert (got[2].failed, got[2].failed_node_ids, got[2].message) == (0, [], "Unknown error")
