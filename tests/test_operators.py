@@ -1,6 +1,7 @@
 """Small hand-built cases for the fleet operators, including odd rows."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -436,3 +437,35 @@ def test_error_digest_lists_failed_nodes(spark):
     assert (got[1].failed, got[1].failed_node_ids) == (2, [1, 3])
     assert "alpha" in got[1].message and "node-3.fleet.test" in got[1].message and "beta" not in got[1].message
     assert (got[2].failed, got[2].failed_node_ids, got[2].message) == (0, [], "Unknown error")
+
+
+def test_snapshot_refuses_existing_target_and_restore_refuses_missing_source(spark, sf001):
+    import tempfile
+
+    import pytest
+    from fleetlens.operators.maintenance import restore_tables, snapshot_tables
+    work = tempfile.mkdtemp(prefix="snap-")
+    target = os.path.join(work, "snap")
+    manifest = {r.table: r.rows for r in snapshot_tables(spark, sf001, target, tables=("clusters", "nodes")).collect()}
+    assert manifest == {"clusters": spark.read.parquet(os.path.join(sf001, "clusters.parquet")).count(),
+                        "nodes": spark.read.parquet(os.path.join(sf001, "nodes.parquet")).count()}
+    with pytest.raises(FileExistsError):
+        snapshot_tables(spark, sf001, target, tables=("clusters",))
+    with pytest.raises(FileNotFoundError):
+        restore_tables(spark, os.path.join(work, "absent"), {})
+    roots = {name: os.path.join(work, "tables", name) for name in manifest}
+    report = restore_tables(spark, target, roots).collect()
+    assert all(r.ok for r in report)
+    assert os.path.exists(os.path.join(roots["nodes"], "CURRENT"))
+
+
+def test_store_capacity_report_appends_one_record(spark, sf001):
+    import tempfile
+    from fleetlens.operators.inventory import run_capacity_report, store_capacity_report
+    log = os.path.join(tempfile.mkdtemp(prefix="caplog-"), "capacity_log")
+    report = run_capacity_report(spark, sf001)
+    first = store_capacity_report(report, log)
+    second = store_capacity_report(report, log)
+    stored = spark.read.parquet(log)
+    assert {r.report_id for r in stored.select("report_id").distinct().collect()} == {first, second}
+    assert stored.where(F.col("report_id") == first).count() == report.count()
