@@ -7,8 +7,8 @@ share.  Improved consistent weighted sampling draws samples on which two documen
 agree with a probability equal to their weighted Jaccard similarity.  Documents that
 agree in a band of samples are candidates, and the exact similarity decides.
 
-Equal texts are one document throughout.  In a bucket of candidates one member is
-compared with all others, then further members with those still in another class, until
+Equal texts are one document throughout.  In a bucket of candidates the member that meets
+most others is compared with all of them, then further members with those still in another class, until
 no pair of different classes is left uncompared.  So a bucket of thousands of copies
 costs about one comparison each, and no link between classes is lost.
 """
@@ -194,12 +194,16 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     idf = word_weights(words)
     bands = stored(band_keys(words, idf), "bands").join(copies.select("doc").distinct(), "doc", "left_semi")
     keyed = bands.select("doc", F.posexplode("bands").alias("band", "key"))
-    buckets = keyed.groupBy("band", "key").agg(F.min("doc").alias("main"), F.max("doc").alias("last")).where("main < last")
-    members = stored(keyed.join(buckets.drop("last"), ["band", "key"]).select("band", "key", "main", "doc").distinct(),
-                     "members")
+    sizes = keyed.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(keyed.join(sizes, ["band", "key"]), "shared")
+    # what lies amid a group of copies meets more of them than a copy at its edge does
+    shared = shared.join(shared.groupBy("doc").agg(F.sum("n").alias("met")), "doc")
+    mains = shared.groupBy("band", "key").agg((-F.max(F.struct("met", -F.col("doc")))["col2"]).alias("main"))
+    # buckets with the same main document are one: copies that meet in every band count once
+    members = stored(shared.join(mains, ["band", "key"]).select("main", "doc", "met").distinct(), "members")
     candidates = stored(texts.join(members.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]), "texts")
     pairs = members.where("doc <> main").select(F.col("main").alias("a"), F.col("doc").alias("b"))
-    links, tried = None, 1
+    links, tried = None, 4
     members = members.withColumn("used", F.col("doc") == F.col("main"))
     while True:
         found = stored(similar_pairs(pairs.distinct(), candidates, idf, least), "similar")
@@ -210,19 +214,22 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         rooted = (members.drop("doc_root", "main_root").join(root("doc"), "doc", "left").join(root("main"), "main", "left")
                   .withColumns({c: F.coalesce(c, c.removesuffix("_root")) for c in ("doc_root", "main_root")}))
         other = (F.col("doc_root") != F.col("main_root")) & ~F.col("used")
-        open_buckets = rooted.where(other).select("band", "key").distinct()
-        members = stored(rooted.join(open_buckets, ["band", "key"], "left_semi"), "members")
-        order = Window.partitionBy("band", "key").orderBy("doc")
-        next_ones = members.where(other).withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= tried)
-        asked = stored(next_ones.select("band", "key", F.col("doc").alias("a"), F.col("doc_root").alias("a_root")), "asked")
-        if asked.isEmpty():
+        others = rooted.where(other).groupBy("main").agg(F.count("*").alias("n_other"))
+        members = stored(rooted.drop("n_other").join(others, "main"), "members")
+        if members.isEmpty():
             break
-        pairs = asked.join(members, ["band", "key"]).where("a_root <> doc_root").select(
+        # many others meet a few more central members of the main class; few meet everyone
+        asks = ~F.col("used") & F.when(F.col("n_other") <= tried, F.col("doc_root") != F.col("main_root")).otherwise(
+            F.col("doc_root") == F.col("main_root"))
+        order = Window.partitionBy("main").orderBy(F.desc("met"), "doc")
+        asked = stored(members.where(asks).withColumn("nth", F.row_number().over(order)).where(
+            F.col("nth") <= tried).select("main", F.col("doc").alias("a"), F.col("doc_root").alias("a_root")), "asked")
+        pairs = asked.join(members, "main").where("a_root <> doc_root").select(
             F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b"))
-        members = members.join(asked.select("band", "key", F.col("a").alias("doc"), F.lit(True).alias("now")),
-                               ["band", "key", "doc"], "left").withColumn(
+        members = members.join(asked.select("main", F.col("a").alias("doc"), F.lit(True).alias("now")),
+                               ["main", "doc"], "left").withColumn(
             "used", F.col("used") | F.coalesce("now", F.lit(False))).drop("now")
-        tried *= 2
+        tried *= 4
     roots = copies.join(classes, "doc", "left").select("content", F.coalesce("root", "doc").alias("class_id"))
     classed = named.join(roots, "content").select("doc_id", "class_id")
     alone = rows.where(F.col("doc_id").isNull() | ~worded).select("doc_id", F.col("doc_id").alias("class_id"))
