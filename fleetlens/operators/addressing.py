@@ -113,7 +113,7 @@ def assign_addresses(nodes: DataFrame, networks: DataFrame, ip_addrs: DataFrame)
 
 def run_free_addresses(spark: SparkSession, base: str) -> DataFrame:
     t = Fleet(spark, base)
-    return free_addresses(t.networks, t.ip_addrs, n=3)
+    return free_addresses(t.networks, t.ip_addrs, n=1)
 
 
 def run_assign_addresses(spark: SparkSession, base: str) -> DataFrame:
@@ -149,7 +149,7 @@ FROM slots s LEFT JOIN free f ON f.network_id = s.network_id AND f.rank = s.rank
 """
 
 
-FREE_ADDRESSES_SQL = _free_addresses_sql(3)
+FREE_ADDRESSES_SQL = _free_addresses_sql(1)
 
 
 def _assign_sql() -> str:

@@ -209,7 +209,7 @@ def run_changed_reports(spark: SparkSession, base: str) -> DataFrame:
 
 def run_liveness(spark: SparkSession, base: str) -> DataFrame:
     t = Fleet(spark, base)
-    return liveness(ingest_reports(t.api_requests), t.nodes, timeout=86_400)
+    return liveness(ingest_reports(t.api_requests), t.nodes)
 
 
 def run_mac_drift(spark: SparkSession, base: str) -> DataFrame:
@@ -282,14 +282,14 @@ last AS (SELECT node_id, max(ts) AS ts, any_value(status) AS status FROM hb GROU
 SELECT DISTINCT * FROM (
   SELECT node_id, ts, true AS online FROM hb WHERE prev_ts IS NULL AND online = false
   UNION ALL
-  SELECT node_id, prev_ts + INTERVAL 86400 SECOND, false FROM hb
-  WHERE prev_ts IS NOT NULL AND epoch_us(ts) - epoch_us(prev_ts) > 86400000000 AND status IS DISTINCT FROM 'provisioning'
+  SELECT node_id, prev_ts + INTERVAL 180 SECOND, false FROM hb
+  WHERE prev_ts IS NOT NULL AND epoch_us(ts) - epoch_us(prev_ts) > 180000000 AND status IS DISTINCT FROM 'provisioning'
   UNION ALL
   SELECT node_id, ts, true FROM hb
-  WHERE prev_ts IS NOT NULL AND epoch_us(ts) - epoch_us(prev_ts) > 86400000000 AND status IS DISTINCT FROM 'provisioning'
+  WHERE prev_ts IS NOT NULL AND epoch_us(ts) - epoch_us(prev_ts) > 180000000 AND status IS DISTINCT FROM 'provisioning'
   UNION ALL
-  SELECT node_id, ts + INTERVAL 86400 SECOND, false FROM last, endts
-  WHERE epoch_us(endts.e) - epoch_us(ts) > 86400000000 AND status IS DISTINCT FROM 'provisioning')
+  SELECT node_id, ts + INTERVAL 180 SECOND, false FROM last, endts
+  WHERE epoch_us(endts.e) - epoch_us(ts) > 180000000 AND status IS DISTINCT FROM 'provisioning')
 """
 
 MAC_DRIFT_SQL = CHANGED_REPORTS_SQL.replace(

@@ -143,7 +143,7 @@ def audit_disks(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> D
             .groupBy("node_id", "volume_id").agg(F.max(F.coalesce("min_size_mb", zero)).alias("m"))
             .groupBy("node_id").agg(F.sum("m").alias("vol_mb")))
     avail = F.floor(F.col("bytes") / F.lit(float(1 << 20))).cast("bigint")
-    space = (n.where(F.col("ndisks") > 0).join(need, "node_id", "left")
+    space = (n.join(need, "node_id", "left")
              .select("node_id", (F.col("ndisks") * 800 + F.coalesce("vol_mb", zero)).cast("bigint").alias("required_mb"),
                      avail.alias("available_mb"), (F.col("bytes") / F.lit(float(1 << 20))).alias("_mb"))
              .where(F.col("_mb") < F.col("required_mb"))
@@ -428,7 +428,7 @@ SELECT 'no_disks' AS rule, node_id, NULL AS required_mb, NULL AS available_mb FR
 UNION ALL
 SELECT 'disk_space', n.node_id, CAST(800 * n.nd + coalesce(need.vol_mb, 0) AS BIGINT),
        CAST(floor(n.bytes / 1048576.0) AS BIGINT)
-FROM n LEFT JOIN need USING (node_id) WHERE n.nd > 0 AND n.bytes / 1048576.0 < 800 * n.nd + coalesce(need.vol_mb, 0)
+FROM n LEFT JOIN need USING (node_id) WHERE n.bytes / 1048576.0 < 800 * n.nd + coalesce(need.vol_mb, 0)
 """
 
 AUDIT_READINESS_SQL = """

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from fleetlens.session import ensure_checkpoint_dir
 from fleetlens.sources.tables import Fleet
 
-MAX_STEPS = 10_000  # guard against a non-terminating loop; the frontier empties after the longest path
-
 
 def dependency_edges(clusters: DataFrame) -> DataFrame:
     """Directed edges of every cluster's task graph: requires and tasks point
@@ -42,7 +40,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     nxt_edge = e.select("cluster_id", F.col("src").alias("mid"), "dst")
     reach = e
     delta = e
-    for _ in range(MAX_STEPS):
+    while True:
         step = (delta.withColumnRenamed("dst", "mid")
                 .join(nxt_edge, ["cluster_id", "mid"])
                 .select("cluster_id", "src", "dst").distinct())
@@ -53,58 +51,73 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     return reach
 
 
+def peeled(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Levels of the vertices that no cycle leads to, and the edges that are left.
+
+    Each pass takes away the vertices without incoming edges.  The number of the pass
+    is the length of the longest path to them.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    key = ["cluster_id", "vertex"]
+    edges, left, levels = edges.checkpoint(eager=True), vertices(edges).checkpoint(eager=True), []
+    while True:
+        targets = edges.select("cluster_id", F.col("dst").alias("vertex")).distinct()
+        free = left.join(targets, key, "left_anti").checkpoint(eager=True)
+        levels.append(free.withColumn("level", F.lit(len(levels))))
+        if free.isEmpty():
+            break
+        left = left.join(free, key, "left_anti").checkpoint(eager=True)
+        edges = edges.join(free.withColumnRenamed("vertex", "src"), ["cluster_id", "src"], "left_anti").checkpoint(
+            eager=True)
+    found = levels[0]
+    for level in levels[1:]:
+        found = found.unionByName(level)
+    return found, edges
+
+
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.select("cluster_id", F.col("dst").alias("src"), F.col("src").alias("dst"))
+
+
 def graph_cycles(clusters: DataFrame) -> DataFrame:
-    """Vertices that can reach themselves by one or more edges."""
-    closure = transitive_closure(dependency_edges(clusters))
+    """Vertices that can reach themselves by one or more edges.
+
+    Only what lies between cycles is left after peeling from both ends, and only
+    there are paths followed.
+    """
+    core = _reversed(peeled(_reversed(peeled(dependency_edges(clusters))[1]))[1])
+    closure = transitive_closure(core)
     return closure.where(F.col("src") == F.col("dst")).select("cluster_id", F.col("src").alias("vertex"))
 
 
+def reached(edges: DataFrame, start: str) -> DataFrame:
+    """The vertex ``start`` of every cluster that has it, and all vertices it leads to."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    key = ["cluster_id", "vertex"]
+    seen = frontier = vertices(edges).where(F.col("vertex") == start).checkpoint(eager=True)
+    while not frontier.isEmpty():
+        frontier = (frontier.withColumnRenamed("vertex", "src").join(edges, ["cluster_id", "src"])
+                    .select("cluster_id", F.col("dst").alias("vertex")).distinct()
+                    .join(seen, key, "left_anti").checkpoint(eager=True))
+        seen = seen.unionByName(frontier).checkpoint(eager=True)
+    return seen
+
+
 def reachability(clusters: DataFrame, start: str | None, end: str | None) -> DataFrame:
     """Descendants of start (inclusive) that are also ancestors of end (inclusive)."""
-    edges = dependency_edges(clusters)
-    verts = vertices(edges)
-    closure = transitive_closure(edges)
-    if start is None:
-        fwd = verts
-    else:
-        has_start = verts.where(F.col("vertex") == start).select("cluster_id")
-        fwd = (closure.where(F.col("src") == start).select("cluster_id", F.col("dst").alias("vertex"))
-               .unionByName(has_start.withColumn("vertex", F.lit(start)))).distinct()
-    if end is None:
-        bwd = verts
-    else:
-        has_end = verts.where(F.col("vertex") == end).select("cluster_id")
-        bwd = (closure.where(F.col("dst") == end).select("cluster_id", F.col("src").alias("vertex"))
-               .unionByName(has_end.withColumn("vertex", F.lit(end)))).distinct()
-    return fwd.join(bwd, ["cluster_id", "vertex"], "inner")
+    ensure_checkpoint_dir(clusters.sparkSession)
+    edges = dependency_edges(clusters).checkpoint(eager=True)
+    after = vertices(edges) if start is None else reached(edges, start)
+    before = vertices(edges) if end is None else reached(_reversed(edges), end)
+    return after.join(before, ["cluster_id", "vertex"])
 
 
 def dependency_levels(clusters: DataFrame) -> DataFrame:
     """Longest-path depth of every vertex; null on or downstream of a cycle."""
-    spark = clusters.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = dependency_edges(clusters).checkpoint(eager=True)
-    verts = vertices(edges)
-    closure = transitive_closure(edges)
-    on_cycle = closure.where(F.col("src") == F.col("dst")).select("cluster_id", F.col("src").alias("vertex"))
-    downstream = (closure.join(on_cycle.withColumnRenamed("vertex", "src"), ["cluster_id", "src"], "left_semi")
-                  .select("cluster_id", F.col("dst").alias("vertex")))
-    tainted = on_cycle.unionByName(downstream).distinct().checkpoint(eager=True)
-    clean = verts.join(tainted, ["cluster_id", "vertex"], "left_anti")
-    dag = (edges.join(tainted.withColumnRenamed("vertex", "dst"), ["cluster_id", "dst"], "left_anti")
-           .join(tainted.withColumnRenamed("vertex", "src"), ["cluster_id", "src"], "left_anti"))
-    level = clean.withColumn("level", F.lit(0)).checkpoint(eager=True)
-    for _ in range(MAX_STEPS):
-        pushed = (dag.join(level.withColumnRenamed("vertex", "src"), ["cluster_id", "src"])
-                  .groupBy("cluster_id", F.col("dst").alias("vertex")).agg((F.max("level") + 1).alias("cand")))
-        nxt = (level.join(pushed, ["cluster_id", "vertex"], "left")
-               .select("cluster_id", "vertex", F.greatest("level", F.coalesce("cand", F.lit(0))).alias("level"),
-                       (F.coalesce("cand", F.lit(0)) > F.col("level")).alias("_chg"))).checkpoint(eager=True)
-        level = nxt.drop("_chg")
-        if nxt.where("_chg").isEmpty():
-            break
-    return (level.unionByName(tainted.withColumn("level", F.lit(None).cast("int")))
-            .select("cluster_id", "vertex", F.col("level").cast("int")))
+    edges = dependency_edges(clusters)
+    levels = peeled(edges)[0]
+    return vertices(edges).join(levels, ["cluster_id", "vertex"], "left").select(
+        "cluster_id", "vertex", F.col("level").cast("int"))
 
 
 def run_dependency_edges(spark: SparkSession, base: str) -> DataFrame:

@@ -65,17 +65,19 @@ def status_rollup(tasks: DataFrame) -> DataFrame:
     # height: 0 for leaves, 1 + max height of children otherwise
     height = cur.select("id", F.lit(0).alias("h"))
     edges = cur.where(F.col("parent_id").isNotNull()).select(F.col("id").alias("child"), F.col("parent_id").alias("id"))
-    level = 0
-    frontier = height
+    frontier, size = height, height.count()
     while True:
         up = (frontier.withColumnRenamed("id", "child").join(edges, "child")
               .select("id", (F.col("h") + 1).alias("h")).distinct())
         up = up.checkpoint(eager=True)
-        if up.isEmpty() or level > 64:
+        # in a tree the tasks with longer chains below them grow fewer at every level
+        before, size = size, up.count()
+        if not size:
             break
+        if size == before:
+            raise ValueError("some tasks are their own ancestors")
         height = height.unionByName(up)
         frontier = up
-        level += 1
     heights = height.groupBy("id").agg(F.max("h").alias("h")).checkpoint(eager=True)
     max_h = heights.agg(F.max("h")).first()[0] or 0
     cur = cur.join(heights, "id").checkpoint(eager=True)

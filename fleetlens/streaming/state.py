@@ -33,7 +33,8 @@ def unique_replies(rpc_messages: DataFrame) -> DataFrame:
     """Deploy and provision replies with a content hash, each redelivered
     message (same content, a later seq) once, at its first seq."""
     msgs = rpc_messages.where(F.col("method").isin(REPLY_METHODS))
-    content = [c for c in msgs.columns if c != "seq"]
+    # as text a time keeps its microseconds, which JSON would cut off
+    content = [F.col(c).cast("string").alias(c) if c == "ts" else F.col(c) for c in msgs.columns if c != "seq"]
     msgs = msgs.withColumn("_h", F.sha2(F.to_json(F.struct(*content)), 256))
     return msgs.groupBy("_h").agg(F.min_by(F.struct(*msgs.columns), "seq").alias("m")).select("m.*")
 
