@@ -8,6 +8,7 @@ Reading the archives back joins every revisit to its response again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+import gzip
 import uuid
 
 import pyarrow as pa
@@ -58,11 +59,11 @@ def archive_records(pages: DataFrame, date: str, least_bytes: int = LEAST_BYTES)
 
 
 def write_archives(pages: DataFrame, path: str, date: str) -> None:
-    """Write the pages as WARC files into the new folder ``path``, one file per task.
+    """Write the pages as compressed WARC files into the new folder ``path``, one file per task.
 
     The two line ends after a record are the line separator of Spark's text files.
     """
-    archive_records(pages, date).write.option("lineSep", END).text(path)
+    archive_records(pages, date).write.option("lineSep", END).text(path, compression="gzip")
 
 
 def parse_archive(content: bytes) -> Iterator[tuple]:
@@ -89,7 +90,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         names = ["page_id", "record_type", "refers_to", "payload_digest", "url", "payload"]
         for batch in batches:
             for content in batch.column(0):
-                records = list(parse_archive(content.as_py()))
+                archive = content.as_py()
+                records = list(parse_archive(gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive))
                 for i in range(0, len(records), 1000):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, k) for c, k in zip(zip(*records[i:i + 1000]), kinds)], names)
