@@ -1,22 +1,16 @@
 """Default placement of volumes onto disks and networks onto NICs, and the
 size generators that volume metadata may refer to.
 
-Everything that scales with the fleet - joining nodes to their release
-metadata, their node group's networks and their admin network - is done with
-DataFrame joins.  What remains is a small packing problem per node (a few
-disks or NICs against a few volumes or networks), which runs as an
-Arrow-batched pandas helper over each node's arrays.
+Both placements are joins and windows over one node's few disks, volumes, NICs
+and networks, so nodes are spread over the cluster and nothing leaves the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from fleetlens.functions.docs import network_meta, volume_metadata
 from fleetlens.operators.inventory import size_volumes
@@ -27,45 +21,21 @@ MB = 1 << 20
 
 # --------------------------------------------------------------------------- size generators
 
-# Built-in size generators (MB) that volume metadata may name instead of a number:
-# boot 500, boot records 300, MBR 10, LVM metadata 64 per volume group, virtual
-# machines 5 GB, image cache 5 GB, block storage 1.5 GB, telemetry DB 10 GB,
-# object storage 3 GB, journal 0, database 10 GB, software 10 GB.
-CONSTANT_GENERATORS = {
-    "calc_boot_size": 500,
-    "calc_boot_records_size": 300,
-    "calc_mbr_size": 10,
-    "calc_lvm_meta_size": 64,
-    "calc_min_vm_size": 5 * 1024,
-    "calc_min_glance_size": 5 * 1024,
-    "calc_min_cinder_size": 1536,
-    "calc_min_mongo_size": 10 * 1024,
-    "calc_min_ceph_size": 3 * 1024,
-    "calc_min_ceph_journal_size": 0,
-    "calc_min_mysql_size": 10 * 1024,
-    "calc_min_soft_size": 10 * 1024,
+#: Sizes in MB that volume metadata may ask for by name, from a node's own figures.
+GENERATORS: dict[str, Callable[[dict], Column]] = {
+    "swap": lambda node: node["swap_mb"],
+    "root": lambda node: node["root_mb"],
+    "system": lambda node: node["root_mb"] + node["swap_mb"],
+    "all_disks": lambda node: node["disk_mb"],
 }
 
-GENERATORS: dict[str, Callable[[dict], Column]] = {}
-
 
 def register_generator(name: str, build: Callable[[dict], Column]) -> None:
-    """Add a named generator: ``build(ctx)`` returns a Column from the node
-    context columns (``ram_mb``, ``swap_mb``, ``root_mb``, ``disk_mb``).  A
-    user generator may wrap a pandas UDF; built-ins are Spark expressions."""
+    """Add a named generator: ``build(node)`` returns a Column from the node's
+    columns (``ram_mb``, ``swap_mb``, ``root_mb``, ``disk_mb``)."""
     GENERATORS[name] = build
 
 
-for _name, _value in CONSTANT_GENERATORS.items():
-    register_generator(_name, lambda ctx, v=_value: F.lit(v).cast("bigint"))
-register_generator("calc_swap_size", lambda ctx: ctx["swap_mb"])
-register_generator("calc_root_size", lambda ctx: ctx["root_mb"])
-register_generator("calc_os_size", lambda ctx: ctx["root_mb"] + ctx["swap_mb"])
-register_generator("calc_os_vg_size", lambda ctx: ctx["root_mb"] + ctx["swap_mb"])
-register_generator("calc_min_os_size", lambda ctx: ctx["root_mb"] + ctx["swap_mb"])
-register_generator("calc_total_vg", lambda ctx: ctx["disk_mb"])
-
-
 def generator_context(nodes: DataFrame) -> DataFrame:
     """Per-node inputs of the generators: RAM, swap, root and total disk (MB)."""
     sizes = size_volumes(nodes)
@@ -121,144 +91,97 @@ def volume_sizes(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) ->
 
 # --------------------------------------------------------------------------- disk layout
 
-_LAYOUT = ArrayType(StructType([StructField("disk", StringType()), StructField("volume_id", StringType()),
-                                StructField("size_mb", LongType())]))
-
-
-@pandas_udf(_LAYOUT)
-def _pack_disks(disks: pd.Series, volumes: pd.Series) -> pd.Series:
-    """Per node: 'min' volumes fill disks in name order, 'full-disk' volumes
-    take the disks left untouched, 'all' volumes share what remains equally,
-    the last one taking the rest of each disk."""
-    out = []
-    for ds, vs in zip(disks, volumes):
-        ds = [dict(d) for d in (ds if ds is not None else [])]
-        vs = sorted((dict(v) for v in (vs if vs is not None else [])), key=lambda v: (v["pos"], v["volume_id"]))
-        free = [max(int(d["usable_mb"] or 0), 0) for d in ds]
-        used = [0] * len(ds)
-        placed = []
-        for v in vs:
-            if v["allocate_size"] != "min":
-                continue
-            want = int(v["min_size_mb"] or 0)
-            for i, d in enumerate(ds):
-                if want <= 0:
-                    break
-                take = min(want, free[i])
-                if take > 0:
-                    placed.append({"disk": d["disk"], "volume_id": v["volume_id"], "size_mb": take})
-                    free[i] -= take
-                    used[i] += take
-                    want -= take
-        full = [v for v in vs if v["allocate_size"] == "full-disk"]
-        taken = set()
-        if full:
-            untouched = [i for i in range(len(ds)) if used[i] == 0]
-            for k, i in enumerate(untouched):
-                v = full[k % len(full)]
-                placed.append({"disk": ds[i]["disk"], "volume_id": v["volume_id"], "size_mb": free[i]})
-                free[i] = 0
-                taken.add(i)
-        shared = [v for v in vs if v["allocate_size"] == "all"]
-        if shared:
-            for i, d in enumerate(ds):
-                if i in taken or free[i] <= 0:
-                    continue
-                part = free[i] // len(shared)
-                for k, v in enumerate(shared):
-                    size = part if k < len(shared) - 1 else free[i] - part * (len(shared) - 1)
-                    placed.append({"disk": d["disk"], "volume_id": v["volume_id"], "size_mb": size})
-                free[i] = 0
-        out.append(placed)
-    return pd.Series(out)
-
-
 def disk_layout(nodes: DataFrame, clusters: DataFrame, releases: DataFrame, vgs_per_disk: int | None = None) -> DataFrame:
     """(node_id, disk, volume_id, size_mb) of the default layout of every
     allocated node.  Each disk first loses 300 MB (800 MB on the first disk)
-    and 64 MB of LVM metadata per volume group the node uses."""
-    vols = volume_sizes(nodes, clusters, releases)
-    per_node = (vols.groupBy("node_id")
-                .agg(F.collect_list(F.struct("volume_id", "pos", "allocate_size", "min_size_mb")).alias("vols"),
-                     F.count_if(F.col("volume_type") == "vg").alias("vgs")))
-    disks = F.array_sort(F.transform(F.coalesce("meta.disks", F.array()),
-                                     lambda d: F.struct(d["name"].alias("disk"), d["size"].alias("size"))))
-    n = nodes.select(F.col("id").alias("node_id"), disks.alias("d")).join(per_node, "node_id")
-    vg = F.lit(vgs_per_disk) if vgs_per_disk is not None else F.col("vgs")
-    usable = F.transform("d", lambda x, i: F.struct(
-        x["disk"].alias("disk"),
-        (F.floor(x["size"] / F.lit(float(MB))) - F.when(i == 0, 800).otherwise(300) - vg * 64).cast("bigint")
-        .alias("usable_mb")))
-    return (n.select("node_id", F.inline(_pack_disks(usable, F.col("vols"))))
-            .select("node_id", "disk", "volume_id", "size_mb"))
+    and 64 MB of LVM metadata per volume group the node uses.
+
+    Think of a node's disks, in order of name, as one line of space.  The minimum
+    volumes lie on it one behind the other.  Disks that they leave untouched go to
+    full-disk volumes in turn; the others share what is left, the last one taking
+    the remainder of the division.
+    """
+    node = Window.partitionBy("node_id")
+    in_order = node.orderBy("pos", "volume_id")
+    wanted = F.when(F.col("allocate_size") == "min", F.greatest("min_size_mb", F.lit(0))).otherwise(0)
+    volumes = (volume_sizes(nodes, clusters, releases)
+               .withColumn("end", F.sum(wanted).over(in_order)).withColumn("start", F.col("end") - wanted)
+               .withColumn("minimum", F.sum(wanted).over(node))
+               .withColumn("vgs", F.count_if(F.col("volume_type") == "vg").over(node))
+               .withColumn("nth", F.row_number().over(Window.partitionBy("node_id", "allocate_size")
+                                                      .orderBy("pos", "volume_id")) - 1)
+               .withColumn("n_full", F.count_if(F.col("allocate_size") == "full-disk").over(node))
+               .withColumn("n_all", F.count_if(F.col("allocate_size") == "all").over(node)))
+    per_node = volumes.select("node_id", "minimum", "vgs", "n_full", "n_all").distinct()
+
+    by_name = node.orderBy("disk", "size")
+    vgs = F.col("vgs") if vgs_per_disk is None else F.lit(vgs_per_disk)
+    reserved = F.when(F.row_number().over(by_name) == 1, 800).otherwise(300) + vgs * 64
+    disks = (nodes.select(F.col("id").alias("node_id"), F.explode("meta.disks").alias("d"))
+             .select("node_id", F.col("d.name").alias("disk"), F.col("d.size").alias("size")).join(per_node, "node_id")
+             .withColumn("usable", F.greatest(F.coalesce(F.floor(F.col("size") / MB) - reserved, F.lit(0)), F.lit(0)))
+             .withColumn("disk_end", F.sum("usable").over(by_name.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("disk_start", F.col("disk_end") - F.col("usable"))
+             .withColumn("whole", (F.col("n_full") > 0) & (F.col("usable") > 0) & (F.col("disk_start") >= F.col("minimum")))
+             .withColumn("turn", F.count_if("whole").over(by_name.rowsBetween(Window.unboundedPreceding, 0)) - 1))
+
+    overlap = F.least("end", "disk_end") - F.greatest("start", "disk_start")
+    left = F.col("disk_end") - F.greatest("disk_start", F.least("minimum", "disk_end"))
+    share = F.floor(left / F.col("n_all"))
+    size = (F.when(F.col("allocate_size") == "min", overlap)
+            .when(F.col("allocate_size") == "full-disk",
+                  F.when(F.col("whole") & (F.col("turn") % F.col("n_full") == F.col("nth")), F.col("usable")))
+            .when((F.col("allocate_size") == "all") & ~F.col("whole"),
+                  F.when(F.col("nth") < F.col("n_all") - 1, share).otherwise(left - share * (F.col("n_all") - 1))))
+    return (disks.join(volumes.select("node_id", "volume_id", "allocate_size", "start", "end", "nth"), "node_id")
+            .select("node_id", "disk", "volume_id", size.cast("bigint").alias("size_mb")).where("size_mb > 0"))
 
 
 # --------------------------------------------------------------------------- NIC placement
 
-_PLACED = ArrayType(StructType([StructField("interface_id", LongType()), StructField("interface", StringType()),
-                                StructField("network_id", LongType())]))
-
-
-@pandas_udf(_PLACED)
-def _place_networks(nics: pd.Series, nets: pd.Series, admin_nic: pd.Series, admin_net: pd.Series) -> pd.Series:
-    """Per node, walk NICs in id order and networks in priority order: a
-    dedicated network takes a NIC alone, one untagged network per NIC, the
-    admin network only on the admin NIC; anything left goes to the first NIC."""
-    out = []
-    for ifs, ns, a_nic, a_net in zip(nics, nets, admin_nic, admin_net):
-        ifs = [dict(x) for x in (ifs if ifs is not None else [])]
-        todo = [dict(x) for x in (ns if ns is not None else [])]
-        placed = []
-        for nic in ifs:
-            if not todo:
-                break
-            chosen, untagged = [], 0
-            for net in todo:
-                if net["id"] == a_net and nic["id"] != a_nic:
-                    continue
-                if net["dedicated"]:
-                    if not chosen:
-                        chosen.append(net)
-                        break
-                elif net["untagged"]:
-                    if untagged == 0:
-                        chosen.append(net)
-                        untagged += 1
-                else:
-                    chosen.append(net)
-            for net in chosen:
-                placed.append({"interface_id": nic["id"], "interface": nic["name"], "network_id": net["id"]})
-                todo.remove(net)
-        if todo and ifs:
-            for net in todo:
-                placed.append({"interface_id": ifs[0]["id"], "interface": ifs[0]["name"], "network_id": net["id"]})
-        out.append(placed)
-    return pd.Series(out)
-
-
 def nic_assignment(nodes: DataFrame, networks: DataFrame) -> DataFrame:
     """(node_id, interface_id, interface, network_id) of the default placement
-    of each node's group networks and admin network onto its ether NICs."""
+    of each node's group networks and admin network onto its ether NICs.
+
+    The admin network lies on the admin NIC.  A dedicated network needs a NIC of its
+    own and an untagged one the untagged side of a NIC, so these claim the other NICs
+    one each, by priority.  Tagged networks share the first NIC that no dedicated
+    network of higher priority holds, beside the first untagged one if that NIC is
+    free.  Networks that find no NIC share the first.
+    """
     meta = network_meta(F.col("meta"))
-    dedicated = F.coalesce(F.get_json_object("meta", "$.dedicated_nic").try_cast("boolean"), F.lit(False))
-    untagged = (F.col("vlan_start").isNull() & (F.coalesce(F.size(meta.vlan_range), F.lit(0)) == 0))
-    net_rows = networks.select(F.col("id"), "group_id", F.coalesce(meta.map_priority, F.lit(1 << 30)).alias("prio"),
-                               dedicated.alias("dedicated"), untagged.alias("untagged"))
-    admin = fallback_join(nodes, networks)
-    group_nets = (nodes.where(F.col("group_id").isNotNull()).select(F.col("id").alias("node_id"), "group_id")
-                  .join(net_rows, "group_id").select("node_id", "id", "prio", "dedicated", "untagged"))
-    admin_nets = (admin.select("node_id", F.col("admin_network_id").alias("id"))
-                  .join(net_rows.drop("group_id"), "id").select("node_id", "id", "prio", "dedicated", "untagged"))
-    nets = (group_nets.unionByName(admin_nets).distinct().groupBy("node_id")
-            .agg(F.transform(F.array_sort(F.collect_list(F.struct("prio", "id", "dedicated", "untagged"))),
-                             lambda s: F.struct(s["id"].alias("id"), s["dedicated"].alias("dedicated"),
-                                                s["untagged"].alias("untagged"))).alias("nets")))
-    ether = F.array_sort(F.transform(F.filter(F.coalesce("interfaces", F.array()), lambda i: i["type"] == "ether"),
+    described = networks.select(
+        F.col("id").alias("network_id"), "group_id",
+        F.struct(F.coalesce(meta.map_priority, F.lit(1 << 30)).alias("priority"), "id").alias("place"),
+        F.coalesce(F.get_json_object("meta", "$.dedicated_nic").try_cast("boolean"), F.lit(False)).alias("dedicated"),
+        (F.col("vlan_start").isNull() & (F.coalesce(F.size(meta.vlan_range), F.lit(0)) == 0)).alias("untagged"))
+
+    ether = F.array_sort(F.transform(F.filter("interfaces", lambda i: i["type"] == "ether"),
                                      lambda i: F.struct(i["id"].alias("id"), i["name"].alias("name"))))
-    n = (nodes.select(F.col("id").alias("node_id"), ether.alias("nics"))
-         .join(nets, "node_id").join(admin.select("node_id", "admin_network_id", "admin_interface_id"), "node_id"))
-    return n.select("node_id", F.inline(_place_networks(F.col("nics"), F.col("nets"), F.col("admin_interface_id"),
-                                                        F.col("admin_network_id"))))
+    hosts = (nodes.select(F.col("id").alias("node_id"), "group_id", ether.alias("nics")).where(F.size("nics") > 0)
+             .join(fallback_join(nodes, networks), "node_id")
+             .withColumn("admin_nic", F.array_position(F.col("nics.id"), F.col("admin_interface_id")) - 1)
+             .withColumn("admin_nic", F.when(F.col("admin_nic") >= 0, F.col("admin_nic"))))
+
+    node = Window.partitionBy("node_id")
+    first_shared = F.min(F.when(~F.col("dedicated"), F.col("place"))).over(node)
+    first_untagged = F.min(F.when(~F.col("dedicated") & F.col("untagged"), F.col("place"))).over(node)
+    others = (hosts.join(described, "group_id").where(~F.col("network_id").eqNullSafe(F.col("admin_network_id")))
+              .withColumn("first_shared", first_shared).withColumn("first_untagged", first_untagged)
+              .withColumn("ahead", F.count_if(F.col("dedicated") & (F.col("place") < F.col("first_shared"))).over(node))
+              .withColumn("beside_admin", F.coalesce(F.col("admin_nic") <= F.col("ahead"), F.lit(False))))
+    # the first untagged network joins the tagged ones, unless the admin network is there
+    joins = (F.col("place") == F.col("first_untagged")) & ~F.col("beside_admin")
+    claims = F.col("dedicated") | F.col("untagged")
+    turn = F.row_number().over(Window.partitionBy("node_id", claims).orderBy(
+        F.when(joins, F.col("first_shared")).otherwise(F.col("place")))) - 1
+    own = turn + F.when(turn >= F.col("admin_nic"), 1).otherwise(0)
+    placed = others.withColumn("nic", F.when(claims, own).otherwise(F.least("ahead", "admin_nic")))
+    admin = hosts.where("admin_network_id IS NOT NULL").select(
+        "node_id", "nics", F.col("admin_network_id").alias("network_id"), F.col("admin_nic").alias("nic"))
+    chosen = F.coalesce(F.get("nics", F.col("nic").cast("int")), F.get("nics", F.lit(0)))
+    return (placed.select("node_id", "nics", "network_id", "nic").unionByName(admin)
+            .select("node_id", chosen["id"].alias("interface_id"), chosen["name"].alias("interface"), "network_id"))
 
 
 def run_disk_layout(spark: SparkSession, base: str) -> DataFrame:
@@ -282,7 +205,6 @@ def run_column_generators(spark: SparkSession, base: str) -> DataFrame:
 
 def _column_generators_sql() -> str:
     from fleetlens.operators.inventory import SIZE_VOLUMES_SQL
-    consts = ", ".join(f"CAST({v} AS BIGINT) AS {k}" for k, v in CONSTANT_GENERATORS.items())
     return """
 WITH sv AS (""" + SIZE_VOLUMES_SQL + """),
 ctx AS (SELECT n.id AS node_id, sv.ram_mb, sv.swap_mb, sv.root_mb,
@@ -310,10 +232,7 @@ vs AS (SELECT need.node_id, m.volume_id, min(m.pos) AS pos,
        LEFT JOIN vols1 v ON v.release_id = m.release_id AND v.volume_id = m.volume_id
        GROUP BY need.node_id, m.volume_id)
 SELECT vs.node_id, vs.volume_id, vs.pos, vs.x.a AS allocate_size, vs.x.t AS volume_type, vs.x.s AS min_size_mb,
-       """ + consts + """,
-       ctx.swap_mb AS calc_swap_size, ctx.root_mb AS calc_root_size, ctx.root_mb + ctx.swap_mb AS calc_os_size,
-       ctx.root_mb + ctx.swap_mb AS calc_os_vg_size, ctx.root_mb + ctx.swap_mb AS calc_min_os_size,
-       ctx.disk_mb AS calc_total_vg
+       ctx.swap_mb AS swap, ctx.root_mb AS root, ctx.root_mb + ctx.swap_mb AS system, ctx.disk_mb AS all_disks
 FROM vs JOIN ctx ON ctx.node_id = vs.node_id
 """
 
