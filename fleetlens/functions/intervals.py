@@ -1,47 +1,47 @@
-"""Exact interval-overlap join on integer ranges without a nested loop.
-
-Spark plans a bare range condition as a nested-loop join.  Here every interval
-is cut into fixed-width buckets and the two sides meet on an equi key
-(scope, level, bucket).  To keep the number of buckets per interval bounded,
-an interval is bucketed at the finest of a few widths at which it spans at
-most ``MAX_BUCKETS`` buckets, and also at every coarser width.  A pair is
-compared at the coarser of the two intervals' own levels, and reported only in
-the bucket that holds ``greatest(a.lo, b.lo)``, so each overlapping pair comes
-out exactly once.
+"""Exact overlap join of integer ranges on an equi key.
+
+Spark plans a bare range condition as a nested-loop join.  Here both sides are cut
+into buckets of a few widths.  Every interval has its own width, the finest at which it
+spans few buckets, and is copied to all coarser ones.  Two intervals meet at the coarser
+of their own widths, so in every candidate pair one side is at its own width.  Copies
+never meet copies: small intervals far apart share no key, however coarse the widths go.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LEVELS = (12, 20, 28, 40)  # bucket widths 2^12, 2^20, 2^28, and one bucket for the IPv4 space
-MAX_BUCKETS = 256
+WIDTH_BITS = (4, 10, 16, 22, 28)
+MAX_BUCKETS = 64
+
+
+def _at_widths(df: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Valid intervals once per width from their own on: ``_width`` and ``_own_width``."""
+    own = F.coalesce(*[F.when(F.shiftright(hi, bits) - F.shiftright(lo, bits) < MAX_BUCKETS, bits)
+                       for bits in WIDTH_BITS[:-1]], F.lit(WIDTH_BITS[-1]))
+    widths = F.filter(F.array(*map(F.lit, WIDTH_BITS)), lambda bits: bits >= own)
+    return (df.where(F.col(lo) <= F.col(hi)).withColumn("_width", F.explode(widths))
+            .withColumn("_own_width", F.col("_width") == own))
 
 
-def _own_level(lo: Column, hi: Column) -> Column:
-    expr = None
-    for lv in LEVELS[:-1]:
-        span = F.shiftright(hi, lv) - F.shiftright(lo, lv)
-        expr = F.when(span < MAX_BUCKETS, F.lit(lv)) if expr is None else expr.when(span < MAX_BUCKETS, F.lit(lv))
-    return expr.otherwise(F.lit(LEVELS[-1]))
+def _in_buckets(df: DataFrame, lo: str, hi: str) -> DataFrame:
+    buckets = F.expr(f"sequence(shiftright(`{lo}`, _width), shiftright(`{hi}`, _width))")
+    return df.drop("_own_width").withColumn("_bucket", F.explode(buckets))
 
 
-def bucketize(df: DataFrame, lo: str, hi: str) -> DataFrame:
-    """Add ``_lvl`` (own level) and explode ``(_L, _b)`` buckets at own and coarser levels."""
-    own = _own_level(F.col(lo), F.col(hi))
-    per_level = F.filter(
-        F.array(*[F.struct(F.lit(lv).alias("L"), F.lit(lv).alias("x")) for lv in LEVELS]),
-        lambda s: s["L"] >= F.col("_lvl"))
-    out = (df.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
-           .withColumn("_lvl", own)
-           .withColumn("_lv", F.explode(per_level))
-           .withColumn("_L", F.col("_lv.L"))
-           .withColumn("_b", F.explode(F.expr(f"sequence(shiftright(`{lo}`, _L), shiftright(`{hi}`, _L))")))
-           .drop("_lv"))
-    return out
+def candidate_pairs(left: DataFrame, right: DataFrame, scope: Sequence[str],
+                    lo_l: str, hi_l: str, lo_r: str, hi_r: str) -> DataFrame:
+    """Pairs that share a bucket in which the left or the right interval is at its own width."""
+    # _left_own tells the two cases apart: the left side is at its own width and meets every
+    # right one, or it is a copy and meets only those at their own width
+    lefts = _at_widths(left, lo_l, hi_l).withColumn("_left_own", F.col("_own_width"))
+    rights = _at_widths(right, lo_r, hi_r).withColumn("_left_own", F.explode(
+        F.when(F.col("_own_width"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+    return _in_buckets(lefts, lo_l, hi_l).join(_in_buckets(rights, lo_r, hi_r),
+                                               [*scope, "_width", "_bucket", "_left_own"])
 
 
 def overlap_join(left: DataFrame, right: DataFrame, scope: Sequence[str],
@@ -49,11 +49,8 @@ def overlap_join(left: DataFrame, right: DataFrame, scope: Sequence[str],
     """All (left, right) row pairs with equal scope columns whose inclusive
     intervals intersect.  Column names of the two sides must be distinct except
     for the scope columns, which appear once."""
-    lb = bucketize(left, lo_l, hi_l).withColumnRenamed("_lvl", "_lvl_l")
-    rb = bucketize(right, lo_r, hi_r).withColumnRenamed("_lvl", "_lvl_r")
-    keys = list(scope) + ["_L", "_b"]
-    joined = lb.join(rb, keys, "inner")
-    cond = ((F.col("_L") == F.greatest("_lvl_l", "_lvl_r"))
-            & (F.col("_b") == F.expr(f"shiftright(greatest(`{lo_l}`, `{lo_r}`), _L)"))
-            & (F.col(lo_l) <= F.col(hi_r)) & (F.col(lo_r) <= F.col(hi_l)))
-    return joined.where(cond).drop("_L", "_b", "_lvl_l", "_lvl_r")
+    # a pair may share several buckets; the one where the later interval starts reports it
+    starts_here = F.col("_bucket") == F.expr(f"shiftright(greatest(`{lo_l}`, `{lo_r}`), _width)")
+    return (candidate_pairs(left, right, scope, lo_l, hi_l, lo_r, hi_r)
+            .where(starts_here & (F.col(lo_l) <= F.col(hi_r)) & (F.col(lo_r) <= F.col(hi_l)))
+            .drop("_width", "_bucket", "_left_own"))
