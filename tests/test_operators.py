@@ -103,6 +103,14 @@ def test_overlap_join_matches_brute_force(spark):
     assert got == want
 
 
+def test_overlap_candidates_grow_with_the_input(spark):
+    from fleetlens.functions.intervals import candidate_pairs
+    side = lambda n, name: spark.range(n).select(F.lit(1).alias("s"), (F.col("id") * 4096).alias(f"lo_{name}"),
+                                                 (F.col("id") * 4096 + 9).alias(f"hi_{name}"))
+    count = lambda n: candidate_pairs(side(n, "a"), side(n, "b"), ["s"], "lo_a", "hi_a", "lo_b", "hi_b").count()
+    assert count(2000) == 2000 and count(4000) == 4000
+
+
 def test_global_rank_and_previous(spark):
     df = spark.range(0, 500).withColumn("k", (F.col("id") * 7919) % 500)
     ranked = global_rank(df, [F.col("k").desc()]).collect()
@@ -341,6 +349,49 @@ def test_nic_assignment_places_every_network_once(spark):
     assert got == {1: "eth0", 2: "eth1", 3: "eth0", 4: "eth0"}
 
 
+def test_nic_assignment_dedicated_and_tagged(spark):
+    from fleetlens.operators.placement import nic_assignment
+    nic = lambda i: {"id": i, "name": f"eth{i}", "mac": None, "type": "ether", "bond_mode": None, "parent_id": None,
+                     "max_speed": None, "current_speed": None, "ip_addr": "10.0.0.5" if i == 3 else None,
+                     "netmask": None, "state": None, "assigned_networks": []}
+    n = nodes_df(spark, [dict(node(1), group_id=7, interfaces=[nic(i) for i in (4, 3, 2, 1)]),
+                         dict(node(2), group_id=7, interfaces=[])])
+    net = lambda i, vlan, priority, dedicated="false": (
+        i, f"n{i}", 7, 1, vlan, None, None, f'{{"map_priority": {priority}, "dedicated_nic": {dedicated}}}', [])
+    nets = spark.createDataFrame([
+        (1, "admin", None, None, None, "10.0.0.0/24", None, '{"map_priority": 0}', []),
+        net(2, None, 1, "true"), net(3, 101, 2), net(4, None, 4), net(5, 102, 5), net(6, 103, 3, "true")],
+        SCHEMAS["networks"])
+    got = {r.network_id: r.interface for r in nic_assignment(n, nets).collect()}
+    # eth1 goes to the first dedicated network; eth2 to the tagged ones and the untagged one;
+    # eth3 is the admin NIC; eth4 goes to the second dedicated network
+    assert got == {1: "eth3", 2: "eth1", 3: "eth2", 5: "eth2", 4: "eth2", 6: "eth4"}
+
+
+def test_volume_size_from_named_generator(spark):
+    from fleetlens.operators.placement import column_generators, volume_sizes
+    vols = {"volumes": [{"id": "os", "min_size": {"generator": "all_disks"}, "type": "vg"}],
+            "volumes_roles_mapping": {"compute": [{"allocate_size": "min", "id": "os"}]}}
+    rel = spark.createDataFrame([_release_row({}, vols)], SCHEMAS["releases"])
+    cl = spark.createDataFrame([(1, 1)], "id bigint, release_id bigint")
+    ns = nodes_df(spark, [node(1, roles=["compute"], disks=[("sda", 3 << 30), ("sdb", 1 << 30)])])
+    assert [(r.volume_id, r.min_size_mb) for r in volume_sizes(ns, cl, rel).collect()] == [("os", 4096)]
+    assert column_generators(ns, ["all_disks"]).first().all_disks == 4096
+
+
+def test_unassigned_node_is_not_reset_with_its_old_cluster(spark):
+    from fleetlens.operators.maintenance import move_nodes
+    ns = nodes_df(spark, [dict(node(i, roles=["compute"]), cluster_id=1, status=status)
+                          for i, status in ((1, "discover"), (2, "ready"))])
+    ids = lambda column: spark.createDataFrame([(1,)], f"{column} bigint")
+    got = {r.node_id: r for r in move_nodes(
+        ns, spark.createDataFrame([], SCHEMAS["ip_addrs"]), spark.createDataFrame([], SCHEMAS["networks"]),
+        spark.createDataFrame([], "node_id bigint, cluster_id bigint, roles array<string>"), ids("node_id"),
+        ids("cluster_id")).collect()}
+    assert (got[1].cluster_id, got[1].pending_addition, got[1].pending_roles) == (None, False, [])
+    assert (got[2].cluster_id, got[2].pending_addition, got[2].status) == (1, True, "discover")
+
+
 def test_insert_missing_keys(spark):
     from fleetlens.operators.changes import CHANGE_SCHEMA, insert_missing
     existing = spark.createDataFrame([(1, "disks", 5), (2, "networks", 9)], CHANGE_SCHEMA)
