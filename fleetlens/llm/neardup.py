@@ -10,7 +10,8 @@ agree in a band of samples are candidates, and the exact similarity decides.
 Equal texts are one document throughout.  In a bucket of candidates the member that meets
 most others is compared with all of them, then further members with those still in another class, until
 no pair of different classes is left uncompared.  So a bucket of thousands of copies
-costs about one comparison each, and no link between classes is lost.
+costs about one comparison each, and no link between classes is lost.  The later comparisons
+take blocks of documents against blocks, so a text is sent once per block and not once per pair.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SHINGLE = 5
 BANDS, BAND_ROWS = 16, 4
 #: Words share this many counters of document frequency, so their table never grows.
 WORD_COUNTERS = 1 << 17
+#: Characters of text in a block of documents that are compared with another block.
+BLOCK_CHARS = 4_000_000
 _STEPS = np.random.default_rng(1).integers(1, 1 << 62, SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -152,6 +155,60 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: fl
         compare, "a BIGINT, b BIGINT")
 
 
+def links_in_block(block: pa.Table, idf: np.ndarray, least: float) -> pa.Table:
+    """Links between the asked documents of a block and the others: a and b.
+
+    ``block`` has doc, root, asked and words.  Of the links that connect the same
+    classes (root), also by way of others, only one is returned.
+    """
+    doc, root, asked = (block.column(c).to_numpy() for c in ("doc", "root", "asked"))
+    ids, weights, starts = weighted_shingles(_id_arrays(block.column("words").combine_chunks()), idf)
+    ends = np.append(starts[1:], len(ids))
+    total = np.add.reduceat(weights.astype(np.float64), starts)
+    owner = np.repeat(np.arange(len(doc)), ends - starts)
+    # the asked documents of every shingle, one shingle after the other
+    listed = np.flatnonzero(asked[owner])
+    listed = listed[np.argsort(ids[listed], kind="stable")]
+    first, last = (np.searchsorted(ids[listed], ids, side) for side in ("left", "right"))
+    joined: dict[int, int] = {}
+
+    def top(c: int) -> int:
+        while c in joined:
+            c = joined[c]
+        return c
+
+    links = []
+    for other in np.flatnonzero(~asked):
+        own = slice(starts[other], ends[other])
+        n = last[own] - first[own]
+        at = listed[np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        shared = np.bincount(owner[at], np.minimum(weights[at], np.repeat(weights[own], n)), len(doc))
+        for near in np.flatnonzero((shared > 0) & (shared >= least * (total + total[other] - shared))):
+            x, y = top(root[near]), top(root[other])
+            if x != y:
+                joined[max(x, y)] = min(x, y)
+                links.append((doc[near], doc[other]))
+    return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
+
+
+def links_between(asked: DataFrame, members: DataFrame, texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+    """Links between ``asked`` and ``members`` (both main, doc, root) with the same ``main``: a and b."""
+    def parted(side: DataFrame, part: str) -> tuple[DataFrame, DataFrame]:
+        sized = side.join(texts.select("doc", F.length("text").alias("size")), "doc")
+        parts = sized.groupBy("main").agg(F.ceil(F.sum("size") / BLOCK_CHARS).cast("int").alias(f"n_{part}"))
+        return side.join(parts, "main").withColumn(part, F.pmod(F.xxhash64("doc"), f"n_{part}").cast("int")), parts
+
+    (asking, n_asking), (answering, n_answering) = parted(asked, "row"), parted(members, "col")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["main", "row", "col", "doc", "root", "asked"]
+    rows = asking.join(n_answering, "main").withColumns({"col": every("n_col"), "asked": F.lit(True)}).select(columns)
+    cols = answering.join(n_asking, "main").withColumns({"row": every("n_row"), "asked": F.lit(False)}).select(columns)
+    blocks = (rows.unionByName(cols).join(texts, "doc").repartition("main", "row", "col")
+              .select(*columns, word_ids().alias("words")))
+    return blocks.groupBy("main", "row", "col").applyInArrow(
+        lambda block: links_in_block(block, idf, least), "a BIGINT, b BIGINT")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The lowest document that each linked one is connected with: ``doc`` and ``root``.
 
@@ -203,11 +260,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     members = stored(shared.join(mains, ["band", "key"]).select("main", "doc", "met").distinct(), "members")
     candidates = stored(texts.join(members.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]), "texts")
     pairs = members.where("doc <> main").select(F.col("main").alias("a"), F.col("doc").alias("b"))
-    links, tried = None, 4
+    links, tried = stored(similar_pairs(pairs.distinct(), candidates, idf, least), "similar"), 256
     members = members.withColumn("used", F.col("doc") == F.col("main"))
     while True:
-        found = stored(similar_pairs(pairs.distinct(), candidates, idf, least), "similar")
-        links = found if links is None else links.unionByName(found)
         classes = connected(links)
         # buckets that still hold members of another class than their main one's
         root = lambda c: classes.select(F.col("doc").alias(c), F.col("root").alias(f"{c}_root"))
@@ -223,13 +278,13 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
             F.col("doc_root") == F.col("main_root"))
         order = Window.partitionBy("main").orderBy(F.desc("met"), "doc")
         asked = stored(members.where(asks).withColumn("nth", F.row_number().over(order)).where(
-            F.col("nth") <= tried).select("main", F.col("doc").alias("a"), F.col("doc_root").alias("a_root")), "asked")
-        pairs = asked.join(members, "main").where("a_root <> doc_root").select(
-            F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b"))
-        members = members.join(asked.select("main", F.col("a").alias("doc"), F.lit(True).alias("now")),
-                               ["main", "doc"], "left").withColumn(
+            F.col("nth") <= tried).select("main", "doc", F.col("doc_root").alias("root")), "asked")
+        # central members of the main class ask the documents of other classes; those ask everyone
+        answers = members.where(other | (F.col("n_other") <= tried)).select("main", "doc", F.col("doc_root").alias("root"))
+        links = links.unionByName(stored(links_between(asked, answers, candidates, idf, least), "similar"))
+        members = members.join(asked.select("main", "doc", F.lit(True).alias("now")), ["main", "doc"], "left").withColumn(
             "used", F.col("used") | F.coalesce("now", F.lit(False))).drop("now")
-        tried *= 4
+        tried *= 16
     roots = copies.join(classes, "doc", "left").select("content", F.coalesce("root", "doc").alias("class_id"))
     classed = named.join(roots, "content").select("doc_id", "class_id")
     alone = rows.where(F.col("doc_id").isNull() | ~worded).select("doc_id", F.col("doc_id").alias("class_id"))
