@@ -30,7 +30,7 @@ BANDS, BAND_ROWS = 16, 4
 #: Words share this many counters of document frequency, so their table never grows.
 WORD_COUNTERS = 1 << 17
 #: Characters of text in a block of documents that are compared with another block.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 _STEPS = np.random.default_rng(1).integers(1, 1 << 62, SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
