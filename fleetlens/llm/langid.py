@@ -103,18 +103,21 @@ def train(docs: DataFrame, sample: int = 1500, clusters: int = 4, slack: float =
     """Learn from ``docs`` (doc_id, text, lang); rows without a text or language are left out.
 
     Gram weights come from all rows.  Each language is clustered in a task of its own
-    from at most ``sample`` documents, those with the lowest hashed ids.  A text is
-    rejected below ``slack`` times the lowest cosine seen around its centroid.
+    from at most ``sample`` documents, those with the lowest hashed ids in each of a few
+    equal shares; a share is small enough for Spark to cut it before texts are shuffled,
+    so the task of a common language doesn't read all its texts.  A text is rejected
+    below ``slack`` times the lowest cosine seen around its centroid.
     """
     docs = docs.where("text IS NOT NULL AND lang IS NOT NULL").where(F.col("text").rlike("\\p{L}"))
     total, frequency = document_frequencies(docs)
     idf = (np.log((1 + total) / (1 + frequency)) + 1).astype(np.float32)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = docs.select("doc_id", "text", "lang").withColumn("nth", F.row_number().over(order)).where(
-        F.col("nth") <= sample)
+    order = Window.partitionBy("lang", "share").orderBy(F.xxhash64("doc_id"), "doc_id")
+    shares = -(-sample // 500)
+    drawn = (docs.select("doc_id", "text", "lang", F.pmod(F.hash("doc_id"), F.lit(shares)).alias("share"))
+             .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample // shares))
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
-        texts = group.sort_values("nth")["text"].tolist()
+        texts = group.sort_values(["nth", "share"])["text"].tolist()
         vectors = np.concatenate([unit_vectors(gram_counts(texts[i:i + 128]), idf) for i in range(0, len(texts), 128)])
         found, lowest = cluster(vectors, clusters)
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(found), "lowest": lowest})
