@@ -7,6 +7,8 @@ inference, and Catalyst still prunes columns and pushes filters to the scan.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Declared schemas of the fleet tables (Spark DDL).
@@ -63,9 +65,21 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def versions_path(base: str) -> str:
+    return f"{base.rstrip('/')}/VERSIONS.json"
+
+
+def current_versions(spark: SparkSession, base: str) -> dict[str, str]:
+    """Folders of the tables under ``base`` that were replaced by new versions."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(versions_path(base))
+    if not path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path):
+        return {}
+    return json.loads("\n".join(r.value for r in spark.read.text(versions_path(base)).collect()))
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one fleet table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    """Scan the current version of one fleet table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(current_versions(spark, base).get(name, table_path(base, name)))
 
 
 class Fleet:

@@ -10,7 +10,7 @@ from fleetlens.functions.intervals import overlap_join
 from fleetlens.functions.ordering import global_rank, previous_in_key
 from fleetlens.operators import catalog, documents, graph, inventory, tasks
 from fleetlens.sources import logs
-from fleetlens.sources.tables import SCHEMAS
+from fleetlens.sources.tables import SCHEMAS, read_table
 
 NODE_SCHEMA = SCHEMAS["nodes"]
 
@@ -494,7 +494,7 @@ def test_snapshot_refuses_existing_target_and_restore_refuses_missing_source(spa
     import tempfile
 
     import pytest
-    from fleetlens.operators.maintenance import restore_tables, snapshot_tables
+    from fleetlens.operators.maintenance import restore_tables, snapshot_tables, write_versions
     work = tempfile.mkdtemp(prefix="snap-")
     target = os.path.join(work, "snap")
     manifest = {r.table: r.rows for r in snapshot_tables(spark, sf001, target, tables=("clusters", "nodes")).collect()}
@@ -503,11 +503,14 @@ def test_snapshot_refuses_existing_target_and_restore_refuses_missing_source(spa
     with pytest.raises(FileExistsError):
         snapshot_tables(spark, sf001, target, tables=("clusters",))
     with pytest.raises(FileNotFoundError):
-        restore_tables(spark, os.path.join(work, "absent"), {})
-    roots = {name: os.path.join(work, "tables", name) for name in manifest}
-    report = restore_tables(spark, target, roots).collect()
-    assert all(r.ok for r in report)
-    assert os.path.exists(os.path.join(roots["nodes"], "CURRENT"))
+        restore_tables(spark, os.path.join(work, "absent"), work)
+    base = os.path.join(work, "tables")
+    assert all(r.ok for r in restore_tables(spark, target, base).collect())
+    assert {name: read_table(spark, base, name).count() for name in manifest} == manifest
+    # a later version replaces one table and leaves the other
+    write_versions(spark, base, {"nodes": read_table(spark, base, "nodes").limit(3)})
+    assert read_table(spark, base, "nodes").count() == 3
+    assert read_table(spark, base, "clusters").count() == manifest["clusters"]
 
 
 def test_store_capacity_report_appends_one_record(spark, sf001):
