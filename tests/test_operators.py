@@ -523,3 +523,15 @@ def test_store_capacity_report_appends_one_record(spark, sf001):
     stored = spark.read.parquet(log)
     assert {r.report_id for r in stored.select("report_id").distinct().collect()} == {first, second}
     assert stored.where(F.col("report_id") == first).count() == report.count()
+
+
+def test_address_conflicts_on_shared_ip_and_mac(spark):
+    from fleetlens.operators.network import address_conflicts
+    nic = lambda i, mac, ip: {"id": i, "name": f"eth{i}", "mac": mac, "type": "ether", "bond_mode": None,
+                              "parent_id": None, "max_speed": None, "current_speed": None, "ip_addr": ip,
+                              "netmask": None, "state": None, "assigned_networks": []}
+    ns = nodes_df(spark, [dict(node(1), interfaces=[nic(1, "02:AA", "10.0.0.1"), nic(2, "02:bb", None)]),
+                          dict(node(2), interfaces=[nic(3, "02:cc", "10.0.0.1"), nic(4, "02:BB", "10.0.0.2")]),
+                          dict(node(3), interfaces=[nic(5, None, None), nic(6, "02:dd", "10.0.0.3")])])
+    assert {(r.kind, r.value, tuple(r.macs), tuple(r.node_ids)) for r in address_conflicts(ns).collect()} == {
+        ("ip_on_two_macs", "10.0.0.1", ("02:aa", "02:cc"), (1, 2)), ("mac_on_two_nodes", "02:bb", ("02:bb",), (1, 2))}
