@@ -38,7 +38,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents drawn so that no source or language outweighs the others too far."""
+    """Documents drawn, some more than once, so that no source or language outweighs the others too far."""
     return mixing.mixed(docs).where("selected").select(*docs.columns)
 
 

@@ -1,8 +1,9 @@
 """Mixing of sources: sampling so that token shares meet target marginals.
 
 Iterative proportional fitting rakes the token weights of all combinations of source,
-language and topic until every marginal has its target share.  A document is then kept
-with a probability in proportion to how far its combination's weight was raised.
+language and topic until every marginal has its target share.  The weights are shares of
+a token budget, which says how often each document of a combination is to be taken: those
+of a combination with too few tokens more than once, those of one with too many not always.
 """
 
 from __future__ import annotations
@@ -57,33 +58,39 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e
     return cells
 
 
-def mixed(docs: DataFrame, flattening: dict[str, float] | None = None, seed: int = 17) -> DataFrame:
-    """``docs`` with n_tokens, topic, probability and selected.
+def mixed(docs: DataFrame, flattening: dict[str, float] | None = None, seed: int = 17,
+          budget: int | None = None) -> DataFrame:
+    """``docs`` with n_tokens, topic, copy, probability and selected.
 
-    Tokens are counted as words.  The combination of source, language and topic that was
-    raised most is kept whole, and the others in proportion.  Whether a document is
-    selected depends on its id and ``seed`` alone.  A null source or language is a value
-    of its own, and a document without tokens has probability 0.  Columns of these names
-    are replaced.
+    The selected rows hold about ``budget`` tokens, by default as many as ``docs`` has,
+    however small the smallest source or language is.  Tokens are counted as words.  A
+    document to be taken 2.3 times has three rows with ``copy`` 0 to 2, of which the
+    first two are always selected and the last with probability 0.3.  Which ones are
+    selected depends on a document's id and ``seed`` alone.  A null source or language is
+    a value of its own, and a document without tokens has one row with probability 0.
+    Columns of these names are replaced.
     """
-    docs = docs.drop("n_tokens", "topic", "probability", "selected").withColumns({
+    docs = docs.drop("n_tokens", "topic", "copy", "probability", "selected").withColumns({
         "n_tokens": F.coalesce(F.size(F.array_remove(F.split("text", "\\s+"), "")), F.lit(0)).cast("bigint"),
         "topic": text_topic()})
     named = {m: F.coalesce(F.col(m), F.lit("")) for m in MARGINS}
     cells = stored(docs.where("n_tokens > 0").groupBy(*(c.alias(m) for m, c in named.items())).agg(
         F.sum("n_tokens").alias("tokens")), "mix-cells")
+    if budget is None:
+        budget = cells.agg(F.sum("tokens")).first()[0] or 0
     powers = flattening or FLATTENING
     weights = raked(cells, {m: target_shares(cells, m, powers[m]) for m in MARGINS})
-    raised = F.col("weight") / F.col("tokens")
-    most = weights.agg(F.max(raised)).first()[0]
-    rates = weights.select(*(F.col(m).alias(f"_{m}") for m in MARGINS), (raised / F.lit(most)).alias("_rate"))
-    joined = docs.join(rates, [named[m] == F.col(f"_{m}") for m in MARGINS], "left")
-    probability = F.when(F.col("n_tokens") > 0, F.col("_rate")).otherwise(0.0)
+    times = F.round(F.col("weight") * F.lit(float(budget)) / F.col("tokens"), 9)
+    rates = weights.select(*(F.col(m).alias(f"_{m}") for m in MARGINS), times.alias("_times"))
+    joined = docs.join(rates, [named[m] == F.col(f"_{m}") for m in MARGINS], "left").withColumn(
+        "_times", F.when(F.col("n_tokens") > 0, F.col("_times")).otherwise(0.0))
+    copies = F.sequence(F.lit(0), F.greatest(F.ceil("_times").cast("int") - 1, F.lit(0)))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    return joined.withColumn("probability", probability).withColumn("selected", draw < F.col("probability")).drop(
-        "_rate", *(f"_{m}" for m in MARGINS))
+    return (joined.withColumn("copy", F.explode(copies))
+            .withColumn("probability", F.least(F.col("_times") - F.col("copy"), F.lit(1.0)))
+            .withColumn("selected", draw < F.col("probability")).drop("_times", *(f"_{m}" for m in MARGINS)))
 
 
 def run_source_mix(spark: SparkSession, base: str) -> DataFrame:
-    """Sampling probability of every document, and whether it is drawn."""
+    """Sampling probability of every document and further copy of it, and whether it is drawn."""
     return mixed(read_corpus_table(spark, base, "documents").select("doc_id", "text", "source", "lang")).drop("text")

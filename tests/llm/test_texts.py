@@ -88,6 +88,17 @@ def test_mix_meets_its_targets(spark):
     assert not next(r for r in mix if r.doc_id == 401).selected
 
 
+def test_a_tiny_source_does_not_shrink_the_mix(spark):
+    rows = [(i, words(50, i), f"s{i % 2}", "en") for i in range(400)] + [(400, words(50, 400), "tiny", "en")]
+    mix = mixing.mixed(table(spark, rows)).collect()
+    taken = [r for r in mix if r.selected]
+    assert sum(r.n_tokens * r.probability for r in mix) == pytest.approx(401 * 50, rel=0.001)
+    assert sum(r.n_tokens for r in taken) == pytest.approx(401 * 50, rel=0.05)
+    assert sum(r.doc_id == 400 for r in taken) > 1
+    half = mixing.mixed(table(spark, rows), budget=401 * 25).collect()
+    assert sum(r.n_tokens * r.probability for r in half) == pytest.approx(401 * 25, rel=0.001)
+
+
 def test_languages_of_texts_not_seen(spark):
     sound = {"aa": "lomi rasu teka nolu", "bb": "schrank zwölf pfund stolz"}
     mix = lambda lang, i: " ".join(random.Random(i).choices(sound[lang].split(), k=20))
