@@ -110,13 +110,33 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int, end_id: i
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
+def best_fit(counts: dict[int, int], sizes: list[int], space: int) -> tuple[tuple[int, ...], int]:
+    """The filling that always takes the longest piece that fits, and the space it leaves.
+
+    Pieces of one length are taken together, so there are no more steps than lengths.
+    """
+    chosen: list[int] = []
+    end = bisect_right(sizes, space)
+    while end:
+        size = sizes[end - 1]
+        copies = min(counts[size], space // size)
+        chosen += [size] * copies
+        space -= copies * size
+        end = bisect_right(sizes, space, 0, end - 1)
+    return tuple(chosen), space
+
+
 def fillings(counts: dict[int, int], sizes: list[int], space: int, most: int, looks: int) -> list[tuple[int, ...]]:
     """Undominated ways to fill ``space`` with the pieces left, least waste first.
 
     ``sizes`` are the lengths left, ascending.  At most ``most`` fillings are
-    returned and ``looks`` partial ones tried; the first tried is the best fit.
+    returned.  The best fit is always among those found; ``looks`` limits only how many
+    partial fillings the search for others tries.
     """
-    found: list[tuple[int, tuple[int, ...]]] = []
+    best, waste = best_fit(counts, sizes, space)
+    if not waste:
+        return [best]
+    found = [(waste, best)]
     stack: list[tuple[tuple[int, ...], int, int]] = [((), space, len(sizes))]
     while stack and looks > 0:
         looks -= 1
@@ -128,7 +148,7 @@ def fillings(counts: dict[int, int], sizes: list[int], space: int, most: int, lo
         fit = [s for s in sizes[max(0, end - most):end] if counts[s] > used[s]]
         if fit:
             stack += [((*chosen, s), left - s, bisect_right(sizes, s)) for s in fit]
-        elif not any(s <= left and counts[s] > used[s] for s in sizes[:bisect_right(sizes, left)]):
+        elif chosen != best and not any(s <= left and counts[s] > used[s] for s in sizes[:bisect_right(sizes, left)]):
             found.append((left, chosen))  # a filling that still has room for a piece is dominated
     return [f for _, f in sorted(found, key=lambda x: x[0])[:most]]
 
@@ -162,7 +182,7 @@ def plan_fillings(histogram: dict[int, int], capacity: int, branches: int = 6, n
         sizes = sorted(left)
         longest = sizes[-1]
         rest = {**left, longest: left[longest] - 1}
-        options = fillings(rest, sizes, capacity - longest, branches, looks) or [()]
+        options = fillings(rest, sizes, capacity - longest, branches, looks)
         for option in reversed(options):
             filling = (longest, *option)
             need = Counter(filling)

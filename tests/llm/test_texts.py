@@ -54,6 +54,15 @@ def test_plan_finds_the_perfect_fit():
     assert sum(times for _, times in plan) == 20
 
 
+def test_many_short_pieces_share_sequences():
+    plan = packing.plan_fillings({1: 5000}, 2048)
+    assert sum(times for _, times in plan) == 3
+    histogram = {1500: 3, 7: 2000, 2: 900}
+    plan = packing.plan_fillings(histogram, 2048)
+    assert sum(times for _, times in plan) == -(-sum(s * n for s, n in histogram.items()) // 2048)
+    assert {s: sum(f.count(s) * times for f, times in plan) for s in histogram} == histogram
+
+
 def test_repeated_passages_go_and_clean_text_stays(spark):
     passage, tail = words(55, 2), words(4, 3)
     rows = [(1, f"{words(9, 4)}\n{passage}\n{tail}"), (2, f"{words(8, 5)}\n\n{passage}\n{tail}\nown end"),
