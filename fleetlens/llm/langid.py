@@ -3,7 +3,8 @@
 A text is a vector of hashed three-byte grams, weighted by how few documents hold
 them.  Every language has several centroids, found by clustering a bounded sample
 of its documents, and a text takes the language of the centroid with the highest
-cosine.  A text that lies too far from all of them is rejected.
+cosine.  A text is rejected if it lies much farther from that centroid than texts of the
+language that the centroids were not made from.
 """
 
 from __future__ import annotations
@@ -49,6 +50,16 @@ def unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def reach(counts: np.ndarray) -> np.ndarray:
+    """How near a text can be expected to come to a centroid of its language.
+
+    A short text holds few of the grams of its language, so its cosine is low however
+    typical it is.
+    """
+    grams = (counts > 0).sum(axis=1)
+    return np.sqrt(np.maximum(grams, 1) / (grams + 200)).astype(np.float32)
+
+
 def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     """Number of documents, and of those that hold each hashed gram.
 
@@ -71,8 +82,8 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     return int(total[-1]), total[:-1]
 
 
-def cluster(vectors: np.ndarray, clusters: int, steps: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids of unit vectors by cosine, and the lowest cosine inside each cluster."""
+def cluster(vectors: np.ndarray, clusters: int, steps: int = 12) -> np.ndarray:
+    """Centroids of unit vectors by cosine."""
     # start from points that lie far from those chosen before
     chosen, nearest = [0], vectors @ vectors[0]
     while len(chosen) < min(clusters, len(vectors)):
@@ -84,29 +95,36 @@ def cluster(vectors: np.ndarray, clusters: int, steps: int = 12) -> tuple[np.nda
         sums = np.stack([vectors[nearest == i].sum(axis=0) for i in range(len(centroids))])
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.where(norms > 0, sums / np.maximum(norms, 1e-9), centroids)
-    cosines = vectors @ centroids.T
-    nearest = np.argmax(cosines, axis=1)
-    lowest = [cosines[nearest == i, i].min(initial=1.0) for i in range(len(centroids))]
-    return centroids.astype(np.float32), np.array(lowest, np.float32)
+    return centroids.astype(np.float32)
+
+
+def usual_fit(vectors: np.ndarray, reaches: np.ndarray, clusters: int) -> float:
+    """Cosine over reach that all but a hundredth of a language's texts exceed.
+
+    Measured on every fifth text, with centroids made from the others.
+    """
+    apart = np.arange(len(vectors)) % 5 == 0
+    centroids = cluster(vectors[~apart] if len(vectors) > 1 else vectors, clusters)
+    return float(np.quantile((vectors[apart] @ centroids.T).max(axis=1) / reaches[apart], 0.01))
 
 
 @dataclass
 class LanguageModel:
-    """Centroids with their languages, the gram weights, and the least cosine accepted near each."""
+    """Centroids with their languages, the gram weights, and the least cosine over reach accepted near each."""
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
     least: np.ndarray
 
 
-def train(docs: DataFrame, sample: int = 1500, clusters: int = 4, slack: float = 0.1) -> LanguageModel:
+def train(docs: DataFrame, sample: int = 1500, clusters: int = 4, slack: float = 0.6) -> LanguageModel:
     """Learn from ``docs`` (doc_id, text, lang); rows without a text or language are left out.
 
     Gram weights come from all rows.  Each language is clustered in a task of its own
     from at most ``sample`` documents, those with the lowest hashed ids in each of a few
     equal shares; a share is small enough for Spark to cut it before texts are shuffled,
     so the task of a common language doesn't read all its texts.  A text is rejected
-    below ``slack`` times the lowest cosine seen around its centroid.
+    below ``slack`` times what all but a few texts of its language reach that were held out.
     """
     docs = docs.where("text IS NOT NULL AND lang IS NOT NULL").where(F.col("text").rlike("\\p{L}"))
     total, frequency = document_frequencies(docs)
@@ -118,14 +136,15 @@ def train(docs: DataFrame, sample: int = 1500, clusters: int = 4, slack: float =
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         texts = group.sort_values(["nth", "share"])["text"].tolist()
-        vectors = np.concatenate([unit_vectors(gram_counts(texts[i:i + 128]), idf) for i in range(0, len(texts), 128)])
-        found, lowest = cluster(vectors, clusters)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(found), "lowest": lowest})
+        counts = [gram_counts(texts[i:i + 128]) for i in range(0, len(texts), 128)]
+        vectors, reaches = np.concatenate([unit_vectors(c, idf) for c in counts]), np.concatenate([*map(reach, counts)])
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(cluster(vectors, clusters)),
+                             "fit": usual_fit(vectors, reaches, clusters)})
 
-    rows = drawn.groupBy("lang").applyInPandas(centroids, "lang STRING, centroid ARRAY<FLOAT>, lowest FLOAT").collect()
-    rows.sort(key=lambda r: (r["lang"], r["lowest"]))
+    rows = drawn.groupBy("lang").applyInPandas(centroids, "lang STRING, centroid ARRAY<FLOAT>, fit FLOAT").collect()
+    rows.sort(key=lambda r: (r["lang"], r["centroid"]))
     return LanguageModel([r["lang"] for r in rows], np.array([r["centroid"] for r in rows], np.float32).reshape(-1, GRAMS),
-                         idf, slack * np.array([r["lowest"] for r in rows], np.float32))
+                         idf, slack * np.array([r["fit"] for r in rows], np.float32))
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -148,11 +167,12 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 scores, rejected = np.zeros(len(known)), np.ones(len(known), bool)
                 if known.any():
                     texts = part.column("text").filter(pa.array(known)).to_pylist()
-                    cosines = unit_vectors(gram_counts(texts), model.idf) @ model.centroids.T
+                    counts = gram_counts(texts)
+                    cosines = unit_vectors(counts, model.idf) @ model.centroids.T
                     best = np.argmax(cosines, axis=1)
                     top = cosines[np.arange(len(best)), best]
                     languages[known] = np.array(model.languages, object)[best]
-                    scores[known], rejected[known] = np.clip(top, 0, 1), top < model.least[best]
+                    scores[known], rejected[known] = np.clip(top, 0, 1), top < model.least[best] * reach(counts)
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in names), pa.array(languages, pa.string()), pa.array(scores),
                      pa.array(rejected)], [*names, *added])

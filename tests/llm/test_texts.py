@@ -118,6 +118,21 @@ def test_languages_of_texts_not_seen(spark):
     assert {r.doc_id for r in got if r.rejected} == {50, 51, 52}
 
 
+def test_other_languages_and_random_letters_are_rejected(spark):
+    def text(lang, i):  # made-up languages with syllables of their own and a few in common
+        own, draw = random.Random(lang), random.Random(f"{lang}{i}")
+        sounds = ["".join(own.choices("bdfgklmnprst", k=1) + own.choices("aeiou", k=1) + own.choices("lnrst", k=1))
+                  for _ in range(30)] + ["the", "an", "tion", "er"]
+        return " ".join("".join(draw.choices(sounds, k=draw.randint(1, 3))) for _ in range(draw.choice([3, 20, 100, 400])))
+
+    model = langid.train(table(spark, [(i, text(g, i), None, g) for i in range(100) for g in ("aa", "bb")]))
+    asked = [(i, text(g, 1000 + i), g) for i in range(50) for g in ("aa", "bb", "cc")]
+    asked += [(i, words(100, i), "random") for i in range(50)]
+    got = langid.predict(table(spark, asked), model).collect()
+    share = {g: np.mean([r.rejected for r in got if r.source == g]) for g in ("aa", "bb", "cc", "random")}
+    assert max(share["aa"], share["bb"]) <= 0.04 and min(share["cc"], share["random"]) >= 0.9, share
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.integers(-9, 9, (300, 6))
