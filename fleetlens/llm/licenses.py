@@ -72,7 +72,9 @@ def license_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] | Non
     """Licences that the texts of ``docs`` state: doc_id, license, containment and n_windows.
 
     One row per document and licence, with the highest share of a notice's shingles
-    found together and the number of windows that hold it.  A document without a notice
+    found together and the number of windows that hold it.  Of notices that differ in a word
+or two, such as two versions, only the closest counts: one whose matching words are all
+matched by closer ones is left out.  A document without a notice
     has no row, nor has a null text; repeated rows count as one document.
     """
     spark = docs.sparkSession
@@ -100,16 +102,17 @@ def license_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] | Non
             F.arrays_overlap("window", every))
         retrieved = (windows.select("*", F.posexplode_outer(min_hashes("window", bands)).alias("band", "value"))
                      .join(keyed, ["band", "value"]).dropDuplicates(["doc_id", "at", "license", "notice"]))
+        # where in the text the shingles of the notice are
+        places = F.array_compact(F.transform("window", lambda x, i: F.when(
+            F.array_contains("template", x), F.col("at") * step + i)))
         share = F.size(F.array_intersect("window", "template")) / F.size("template")
-        checked = retrieved.select("doc_id", "license", "at", share.alias("containment")).where(
-            F.col("containment") >= containment)
-        # of notices that differ in a word or two, such as two versions, only the closest counts
-        beside = Window.partitionBy("doc_id").orderBy("at").rangeBetween(-1, 1)
-        checked = checked.withColumn("closest", F.max("containment").over(beside)).where(
-            "containment = closest").drop("closest")
+        checked = retrieved.withColumn("containment", share).where(F.col("containment") >= containment).select(
+            "doc_id", "license", "containment", F.struct(F.lit(level), "at").alias("window"),
+            F.explode(places).alias("place"))
         found = checked if found is None else found.unionByName(checked)
-    return found.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"),
-                                                  F.count("*").alias("n_windows"))
+    closest = F.max("containment").over(Window.partitionBy("doc_id", "place"))
+    return found.withColumn("closest", closest).where("containment = closest").groupBy("doc_id", "license").agg(
+        F.max("containment").alias("containment"), F.count_distinct("window").alias("n_windows"))
 
 
 def run_license_notices(spark: SparkSession, base: str) -> DataFrame:

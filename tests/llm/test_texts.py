@@ -89,6 +89,14 @@ def test_notices_are_found_inside_long_texts(spark):
     assert sorted(got) == [(1, "MIT"), (4, "GPL-3.0")]
 
 
+def test_each_licence_of_a_text_is_found(spark):
+    gpl = "Our work is licensed under the GNU General Public License, version"
+    by = "This work is licensed under a Creative Commons Attribution 4.0 International License."
+    rows = [(1, f"{gpl} 3. {by}"), (2, f"{gpl} 2. This work is licensed under the GNU General Public License, version 3.")]
+    got = [(r.doc_id, r.license) for r in licenses.license_notices(table(spark, rows)).collect()]
+    assert sorted(got) == [(1, "CC-BY-4.0"), (1, "GPL-3.0"), (2, "GPL-2.0"), (2, "GPL-3.0")]
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, words(50, i), "big" if i % 4 else "small", "en" if i % 3 else None) for i in range(400)]
     mix = mixing.mixed(table(spark, [*rows, (401, None, "big", "en")]), {"source": 0.0, "lang": 1.0, "topic": 1.0}).collect()
