@@ -66,7 +66,7 @@ def mixed(docs: DataFrame, flattening: dict[str, float] | None = None, seed: int
     however small the smallest source or language is.  Tokens are counted as words.  A
     document to be taken 2.3 times has three rows with ``copy`` 0 to 2, of which the
     first two are always selected and the last with probability 0.3.  Which ones are
-    selected depends on a document's id and ``seed`` alone.  A null source or language is
+    selected depends on a document's id, or its text if it has none, and ``seed``.  A null source or language is
     a value of its own, and a document without tokens has one row with probability 0.
     Columns of these names are replaced.
     """
@@ -85,7 +85,8 @@ def mixed(docs: DataFrame, flattening: dict[str, float] | None = None, seed: int
     joined = docs.join(rates, [named[m] == F.col(f"_{m}") for m in MARGINS], "left").withColumn(
         "_times", F.when(F.col("n_tokens") > 0, F.col("_times")).otherwise(0.0))
     copies = F.sequence(F.lit(0), F.greatest(F.ceil("_times").cast("int") - 1, F.lit(0)))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    own = F.when(F.col("doc_id").isNull(), F.col("text"))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", own, F.lit(seed)), 11) / F.lit(float(1 << 53))
     return (joined.withColumn("copy", F.explode(copies))
             .withColumn("probability", F.least(F.col("_times") - F.col("copy"), F.lit(1.0)))
             .withColumn("selected", draw < F.col("probability")).drop("_times", *(f"_{m}" for m in MARGINS)))

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fleetlens.llm import langid, licenses, linedup, mixing, neardup, packing, quality, tokencount, topk, warc
 
 DOCS = "doc_id BIGINT, text STRING, source STRING, lang STRING"
@@ -141,6 +142,12 @@ def test_other_languages_and_random_letters_are_rejected(spark):
     assert max(share["aa"], share["bb"]) <= 0.04 and min(share["cc"], share["random"]) >= 0.9, share
 
 
+def test_documents_without_an_id_stay(spark):
+    rows = [(None, words(50, 1)), (None, words(50, 2)), (3, words(50, 3)), (4, words(50, 3))]
+    kept = corpus_pipeline.without_near_duplicates(spark, table(spark, rows), "").collect()
+    assert sorted(r.text for r in kept) == sorted({text for _, text in rows})
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.integers(-9, 9, (300, 6))
