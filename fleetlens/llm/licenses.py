@@ -19,8 +19,29 @@ from fleetlens.llm.tables import once, read_corpus_table, stored
 
 SHINGLE = 5
 
+
+def free_software(kind: str, licence: str, version: str) -> str:
+    """The notice that the GNU licences ask to put at the start of each file."""
+    return (f"This {kind} is free software: you can redistribute it and/or modify it under the terms of the GNU {licence} "
+            f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+            "any later version")
+
+
+def only_version(kind: str, licence: str, version: str) -> str:
+    """The same notice for one version alone."""
+    return (f"This {kind} is free software; you can redistribute it and/or modify it under the terms of the GNU {licence} "
+            f"version {version} as published by the Free Software Foundation")
+
+
+def gnu_notices(licence: str, version: str, kinds: tuple[str, ...] = ("program",)) -> tuple[str, ...]:
+    """Notices of one version of a GNU licence."""
+    return (f"This work is licensed under the GNU {licence}, version {version}",
+            *(notice(kind, licence, version) for kind in kinds for notice in (free_software, only_version)))
+
+
 #: Notices by which texts and files state their licence.
 TEMPLATES: dict[str, tuple[str, ...]] = {
+    "AGPL-3.0": gnu_notices("Affero General Public License", "3"),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
     "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met",),
@@ -30,8 +51,16 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0",
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",),
+    "GPL-2.0": gnu_notices("General Public License", "2"),
+    "GPL-3.0": gnu_notices("General Public License", "3"),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+            "Released under the ISC License"),
+    "LGPL-2.0": gnu_notices("Library General Public License", "2", ("library", "program")),
+    "LGPL-2.1": gnu_notices("Lesser General Public License", "2.1", ("library", "program")),
+    "LGPL-3.0": gnu_notices("Lesser General Public License", "3", ("library", "program")),
     "MIT": ("Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"),
@@ -72,10 +101,10 @@ def license_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] | Non
     """Licences that the texts of ``docs`` state: doc_id, license, containment and n_windows.
 
     One row per document and licence, with the highest share of a notice's shingles
-    found together and the number of windows that hold it.  Of notices that differ in a word
-or two, such as two versions, only the closest counts: one whose matching words are all
-matched by closer ones is left out.  A document without a notice
-    has no row, nor has a null text; repeated rows count as one document.
+    found together and the number of windows that hold it.  Of notices that
+    differ in a word or two, such as two versions, only the closest counts: one whose
+    matching words are all matched by closer ones is left out.  A document without a
+    notice has no row, nor has a null text; repeated rows count as one document.
     """
     spark = docs.sparkSession
     given = [(name, n, notice) for name, notices in (templates or TEMPLATES).items() for n, notice in enumerate(notices)]

@@ -98,6 +98,24 @@ def test_each_licence_of_a_text_is_found(spark):
     assert sorted(got) == [(1, "CC-BY-4.0"), (1, "GPL-3.0"), (2, "GPL-2.0"), (2, "GPL-3.0")]
 
 
+def test_notices_at_the_start_of_files_are_found(spark):
+    free = """/* This {} is free software{} you can redistribute it and/or modify
+ * it under the terms of the GNU {} as published by
+ * the Free Software Foundation{} either version {} of the License, or
+ * (at your option) any later version. */ """
+    headers = {"GPL-3.0": free.format("program", ":", "General Public License", ",", 3),
+               "GPL-2.0": free.format("program", ";", "General Public License", ";", 2),
+               "AGPL-3.0": free.format("program", ":", "Affero General Public License", ",", 3),
+               "LGPL-2.1": free.format("library", ";", "Lesser General Public\n * License", ";", 2.1),
+               "LGPL-3.0": free.format("program", ":", "Lesser General Public License", ",", 3),
+               "ISC": "Permission to use, copy, modify, and/or distribute this software for any\n# purpose with or "
+                      "without fee is hereby granted, provided that the above\n# copyright notice and this permission "
+                      "notice appear in all copies."}
+    rows = [(i, f"{words(30, i)}\n{text}{words(50, i + 50)}") for i, text in enumerate(headers.values())]
+    got = [(r.doc_id, r.license) for r in licenses.license_notices(table(spark, rows)).collect()]
+    assert sorted(got) == list(enumerate(headers))
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, words(50, i), "big" if i % 4 else "small", "en" if i % 3 else None) for i in range(400)]
     mix = mixing.mixed(table(spark, [*rows, (401, None, "big", "en")]), {"source": 0.0, "lang": 1.0, "topic": 1.0}).collect()
