@@ -2,7 +2,7 @@
 
 Longest common extensions find them.  A difference cover picks a few positions of every
 ``COVER`` consecutive ones, so that any two positions meet two picked ones after the same
-few steps.  Only the suffixes at picked positions are sorted.  An extension compares the
+few steps.  Only the suffixes at picked positions are sorted, and only of texts that may hold a run.  An extension compares the
 words up to the picked positions, takes the common prefix of their suffixes from a sparse
 table of range minima, and compares the words that are left.
 
@@ -14,9 +14,10 @@ periods the grids have about as many points as the harmonic series adds up to.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -151,17 +152,47 @@ def _grid(sizes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, n
                 yield np.repeat(starts[text[a:b]], n) + nth * np.repeat(step[a:b], n) - 1, np.repeat(period[a:b], n)
 
 
+def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts one after the other, each with an end of its own, their sizes and where they start."""
+    sizes = np.array([len(t) for t in texts], np.int64)
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    joined = np.empty(int(sizes.sum()) + len(texts), np.int64)
+    joined[starts + sizes] = -1 - np.arange(len(texts))
+    joined[_places(starts, sizes)] = np.concatenate([np.empty(0, np.int64), *texts])
+    return joined, sizes, starts
+
+
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of stretches of ``sizes`` from ``starts`` on."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _promising(texts: list[np.ndarray]) -> np.ndarray:
+    """Numbers of the texts that have nine equal words in a row beside a grid point, as every run has."""
+    joined, sizes, starts = _joined(texts)
+    joined = np.append(joined, -len(texts) - np.arange(1, 9))
+    promising = np.zeros(len(texts), bool)
+    for at, period in _grid(sizes, starts):
+        same = joined[at] == joined[at + period]
+        at, period = at[same], period[same]
+        for side in (1, -1):
+            x, y = at, at + period
+            for _ in range(8):
+                x, y = x + side, y + side
+                same = joined[x] == joined[y]
+                x, y = x[same], y[same]
+            promising[np.searchsorted(starts, np.maximum(x, 0), "right") - 1] = True
+    return np.flatnonzero(promising)
+
+
 def periodic_runs(texts: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
     """Start, length and period of the maximal runs of each text, in this order.
 
     ``texts`` has non-negative ids of words.
     """
-    sizes = np.array([len(t) for t in texts], np.int64)
-    starts = np.cumsum(sizes + 1) - sizes - 1
-    joined = np.empty(int(sizes.sum()) + len(texts), np.int64)
-    for k, (text, start) in enumerate(zip(texts, starts)):
-        joined[start:start + len(text)] = text
-        joined[start + len(text)] = -1 - k
+    out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+    searched = _promising(texts)
+    joined, sizes, starts = _joined([texts[i] for i in searched])
     forward, backward = Extensions(joined), Extensions(joined[::-1])
     found = []
     for at, period in _grid(sizes, starts):
@@ -171,14 +202,13 @@ def periodic_runs(texts: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
         behind = backward(len(joined) - 1 - at, len(joined) - 1 - at - period) - 1
         length = behind + ahead + period
         enough = length >= np.maximum(LEAST_WORDS, LEAST_PERIODS * period)
-        found.append(np.stack([at - behind, length, period])[:, enough])
+        found.append(np.unique(np.stack([at - behind, length, period])[:, enough], axis=1))
     runs = np.unique(np.concatenate([np.empty((3, 0), np.int64), *found], 1), axis=1)
     # a multiple of a period gives the same stretch again; the smallest comes first
     first = np.append(True, (runs[:2, 1:] != runs[:2, :-1]).any(0))[:runs.shape[1]]
     text = np.searchsorted(starts, runs[0], "right") - 1
-    out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     for t, start, length, period in zip(text[first], *runs[:, first]):
-        out[t].append((int(start - starts[t]), int(length), int(period)))
+        out[searched[t]].append((int(start - starts[t]), int(length), int(period)))
     return [sorted(r, key=lambda x: (x[0], x[2])) for r in out]
 
 
@@ -214,8 +244,8 @@ def _blocks(docs: DataFrame, schema: str, describe) -> DataFrame:
                 size += len(words)
                 if size < BLOCK_WORDS and n < batch.num_rows:
                     continue
-                ids: dict[bytes, int] = {}
-                coded = [np.fromiter((ids.setdefault(w, len(ids)) for w in words), np.int64, len(words)) for _, words in rows]
+                ids: defaultdict[bytes, int] = defaultdict(count().__next__)
+                coded = [np.fromiter(map(ids.__getitem__, words), np.int64, len(words)) for _, words in rows]
                 made = [describe(doc, words, runs) for (doc, words), runs in zip(rows, periodic_runs(coded))]
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in made], kinds)
                 rows, size = [], 0
