@@ -124,13 +124,17 @@ def license_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] | Non
         bands = bands_needed(least, 2 * step, containment, missed)
         own = [t for t in known if len(t[2]).bit_length() == level]
         sizes = spark.createDataFrame(own, "license STRING, notice INT, template ARRAY<BIGINT>")
-        keyed = sizes.select("*", F.posexplode_outer(min_hashes("template", bands)).alias("band", "value"))
+        keyed = sizes.withColumn("own", min_hashes("template", bands)).select(
+            "*", F.posexplode("own").alias("band", "value"))  # as many rows as templates have bands
         starts = F.sequence(F.lit(1), F.greatest(F.size("shingles"), F.lit(1)), F.lit(step))
         windows = texts.select("doc_id", F.posexplode_outer(F.transform(
             starts, lambda s: F.slice("shingles", s, 2 * step))).alias("at", "window")).where(
             F.arrays_overlap("window", every))
-        retrieved = (windows.select("*", F.posexplode_outer(min_hashes("window", bands)).alias("band", "value"))
-                     .join(keyed, ["band", "value"]).dropDuplicates(["doc_id", "at", "license", "notice"]))
+        # a template that agrees in several bands counts in the first of them
+        agree = F.array_position(F.zip_with("hashes", "own", lambda x, y: x == y), True)
+        retrieved = (windows.withColumn("hashes", once(min_hashes("window", bands)))
+                     .select("*", F.posexplode("hashes").alias("band", "value"))
+                     .join(F.broadcast(keyed), ["band", "value"]).where(agree == F.col("band") + 1))
         # where in the text the shingles of the notice are
         places = F.array_compact(F.transform("window", lambda x, i: F.when(
             F.array_contains("template", x), F.col("at") * step + i)))

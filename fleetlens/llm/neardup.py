@@ -7,11 +7,8 @@ share.  Improved consistent weighted sampling draws samples on which two documen
 agree with a probability equal to their weighted Jaccard similarity.  Documents that
 agree in a band of samples are candidates, and the exact similarity decides.
 
-Equal texts are one document throughout.  In a bucket of candidates the member that meets
-most others is compared with all of them, then further members with those still in another class, until
-no pair of different classes is left uncompared.  So a bucket of thousands of copies
-costs about one comparison each, and no link between classes is lost.  The later comparisons
-take blocks of documents against blocks, so a text is sent once per block and not once per pair.
+Equal texts are one document throughout.  The main document of a bucket of candidates is the
+one that meets most others.
 """
 
 from __future__ import annotations
@@ -20,17 +17,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.groups import among, linked_classes, links_in_block
 from fleetlens.llm.tables import once, read_corpus_table, stored
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 16, 4
 #: Words share this many counters of document frequency, so their table never grows.
 WORD_COUNTERS = 1 << 17
-#: Characters of text in a block of documents that are compared with another block.
-BLOCK_CHARS = 1_000_000
 _STEPS = np.random.default_rng(1).integers(1, 1 << 62, SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -132,107 +128,6 @@ def band_keys(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     return docs.select("doc", "words").mapInArrow(sample, "doc BIGINT, bands ARRAY<BIGINT>")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose documents have a weighted Jaccard similarity of ``least`` or more."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
-                left, right = (weighted_shingles(_id_arrays(part.column(c)), idf) for c in ("wa", "wb"))
-                kept = []
-                for i in range(part.num_rows):
-                    (x, u), (y, v) = ((ids[s[i]:s[i + 1] if i + 1 < len(s) else None],
-                                       w[s[i]:s[i + 1] if i + 1 < len(s) else None]) for ids, w, s in (left, right))
-                    _, at_x, at_y = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-                    shared = np.minimum(u[at_x], v[at_y]).sum(dtype=np.float64)
-                    total = u.sum(dtype=np.float64) + v.sum(dtype=np.float64) - shared
-                    kept.append(bool(shared >= least * total))
-                yield pa.RecordBatch.from_arrays([part.column(c).filter(pa.array(kept)) for c in "ab"], ["a", "b"])
-
-    side = lambda c: texts.select(F.col("doc").alias(c), F.col("text").alias(f"t{c}"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b")
-    return joined.select("a", "b", word_ids("ta").alias("wa"), word_ids("tb").alias("wb")).mapInArrow(
-        compare, "a BIGINT, b BIGINT")
-
-
-def links_in_block(block: pa.Table, idf: np.ndarray, least: float) -> pa.Table:
-    """Links between the asked documents of a block and the others: a and b.
-
-    ``block`` has doc, root, asked and words.  Of the links that connect the same
-    classes (root), also by way of others, only one is returned.
-    """
-    doc, root, asked = (block.column(c).to_numpy() for c in ("doc", "root", "asked"))
-    ids, weights, starts = weighted_shingles(_id_arrays(block.column("words").combine_chunks()), idf)
-    ends = np.append(starts[1:], len(ids))
-    total = np.add.reduceat(weights.astype(np.float64), starts)
-    owner = np.repeat(np.arange(len(doc)), ends - starts)
-    # the asked documents of every shingle, one shingle after the other
-    listed = np.flatnonzero(asked[owner])
-    listed = listed[np.argsort(ids[listed], kind="stable")]
-    first, last = (np.searchsorted(ids[listed], ids, side) for side in ("left", "right"))
-    joined: dict[int, int] = {}
-
-    def top(c: int) -> int:
-        while c in joined:
-            c = joined[c]
-        return c
-
-    links = []
-    for other in np.flatnonzero(~asked):
-        own = slice(starts[other], ends[other])
-        n = last[own] - first[own]
-        at = listed[np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        shared = np.bincount(owner[at], np.minimum(weights[at], np.repeat(weights[own], n)), len(doc))
-        for near in np.flatnonzero((shared > 0) & (shared >= least * (total + total[other] - shared))):
-            x, y = top(root[near]), top(root[other])
-            if x != y:
-                joined[max(x, y)] = min(x, y)
-                links.append((doc[near], doc[other]))
-    return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
-
-
-def links_between(asked: DataFrame, members: DataFrame, texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
-    """Links between ``asked`` and ``members`` (both main, doc, root) with the same ``main``: a and b."""
-    def parted(side: DataFrame, part: str) -> tuple[DataFrame, DataFrame]:
-        sized = side.join(texts.select("doc", F.length("text").alias("size")), "doc")
-        parts = sized.groupBy("main").agg(F.ceil(F.sum("size") / BLOCK_CHARS).cast("int").alias(f"n_{part}"))
-        return side.join(parts, "main").withColumn(part, F.pmod(F.xxhash64("doc"), f"n_{part}").cast("int")), parts
-
-    (asking, n_asking), (answering, n_answering) = parted(asked, "row"), parted(members, "col")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["main", "row", "col", "doc", "root", "asked"]
-    rows = asking.join(n_answering, "main").withColumns({"col": every("n_col"), "asked": F.lit(True)}).select(columns)
-    cols = answering.join(n_asking, "main").withColumns({"row": every("n_row"), "asked": F.lit(False)}).select(columns)
-    blocks = (rows.unionByName(cols).join(texts, "doc").repartition("main", "row", "col")
-              .select(*columns, word_ids().alias("words")))
-    return blocks.groupBy("main", "row", "col").applyInArrow(
-        lambda block: links_in_block(block, idf, least), "a BIGINT, b BIGINT")
-
-
-def connected(links: DataFrame) -> DataFrame:
-    """The lowest document that each linked one is connected with: ``doc`` and ``root``.
-
-    Every round links each document and its neighbours to their lowest neighbour, until
-    all links lead straight to the lowest document of a class.
-    """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    before = None
-    while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = links.select(F.col("b").alias("a"), F.col("a").alias("b")).join(lowest, "a").select(
-            F.col("b").alias("a"), F.col("low").alias("b"))
-        down = stored(large.where("a > b").distinct(), "links")  # larger neighbours to the lowest
-        small = down.groupBy("a").agg(F.min("b").alias("low"))
-        links = stored(down.join(small, "a").select(
-            F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
-            .alias("x")).select("x.*").where("a > b").distinct(), "links")
-        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == before:
-            return links.select(F.col("a").alias("doc"), F.col("b").alias("root"))
-        before = now
-
-
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """The class of every document of ``docs`` (doc_id, text): doc_id, class_id and is_first.
 
@@ -258,33 +153,13 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     mains = shared.groupBy("band", "key").agg((-F.max(F.struct("met", -F.col("doc")))["col2"]).alias("main"))
     # buckets with the same main document are one: copies that meet in every band count once
     members = stored(shared.join(mains, ["band", "key"]).select("main", "doc", "met").distinct(), "members")
-    candidates = stored(texts.join(members.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]), "texts")
-    pairs = members.where("doc <> main").select(F.col("main").alias("a"), F.col("doc").alias("b"))
-    links, tried = stored(similar_pairs(pairs.distinct(), candidates, idf, least), "similar"), 256
-    members = members.withColumn("used", F.col("doc") == F.col("main"))
-    while True:
-        classes = connected(links)
-        # buckets that still hold members of another class than their main one's
-        root = lambda c: classes.select(F.col("doc").alias(c), F.col("root").alias(f"{c}_root"))
-        rooted = (members.drop("doc_root", "main_root").join(root("doc"), "doc", "left").join(root("main"), "main", "left")
-                  .withColumns({c: F.coalesce(c, c.removesuffix("_root")) for c in ("doc_root", "main_root")}))
-        other = (F.col("doc_root") != F.col("main_root")) & ~F.col("used")
-        others = rooted.where(other).groupBy("main").agg(F.count("*").alias("n_other"))
-        members = stored(rooted.drop("n_other").join(others, "main"), "members")
-        if members.isEmpty():
-            break
-        # many others meet a few more central members of the main class; few meet everyone
-        asks = ~F.col("used") & F.when(F.col("n_other") <= tried, F.col("doc_root") != F.col("main_root")).otherwise(
-            F.col("doc_root") == F.col("main_root"))
-        order = Window.partitionBy("main").orderBy(F.desc("met"), "doc")
-        asked = stored(members.where(asks).withColumn("nth", F.row_number().over(order)).where(
-            F.col("nth") <= tried).select("main", "doc", F.col("doc_root").alias("root")), "asked")
-        # central members of the main class ask the documents of other classes; those ask everyone
-        answers = members.where(other | (F.col("n_other") <= tried)).select("main", "doc", F.col("doc_root").alias("root"))
-        links = links.unionByName(stored(links_between(asked, answers, candidates, idf, least), "similar"))
-        members = members.join(asked.select("main", "doc", F.lit(True).alias("now")), ["main", "doc"], "left").withColumn(
-            "used", F.col("used") | F.coalesce("now", F.lit(False))).drop("now")
-        tried *= 16
+    candidates = stored(among(texts, members, "doc").dropDuplicates(["doc"]).withColumn("size", F.length("text")), "texts")
+
+    def compare(block: pa.Table) -> pa.Table:
+        sets = weighted_shingles(_id_arrays(block.column("words").combine_chunks()), idf)
+        return links_in_block(block, *sets, lambda shared, total, other: shared >= least * (total + other - shared))
+
+    classes = linked_classes(members, candidates, word_ids(), compare)
     roots = copies.join(classes, "doc", "left").select("content", F.coalesce("root", "doc").alias("class_id"))
     classed = named.join(roots, "content").select("doc_id", "class_id")
     alone = rows.where(F.col("doc_id").isNull() | ~worded).select("doc_id", F.col("doc_id").alias("class_id"))

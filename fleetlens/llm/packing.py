@@ -23,6 +23,7 @@ from itertools import islice
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -208,39 +209,39 @@ def _places(plan: Plan) -> np.ndarray:
     return np.array(sorted(places), np.int64).reshape(-1, 5)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, order: list[str], group_rows: int = 200_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, order: list[str], group_tokens: int = 16_000_000) -> DataFrame:
     """Give every piece a sequence and its place there: adds ``sequence_id`` and ``offset``.
 
     ``pieces`` needs ``length``, from 1 to ``capacity``; its other columns are kept,
     and ``order`` names those that tell pieces of one length apart.  The sequences
     have no gaps and hold at most ``capacity`` tokens.  Pieces of one length are
-    numbered in groups of about ``group_rows``, however many there are.
+    numbered in groups of about ``group_tokens``, however many there are.
     """
     pieces = stored(pieces, "pieces")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # capacity rows at most
     places = _places(plan_fillings(histogram, capacity))
-    groups = 1 + max(histogram.values(), default=0) // group_rows
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(groups)))
+    groups = pieces.sparkSession.createDataFrame(
+        [(size, 1 + size * n // group_tokens) for size, n in histogram.items()], "length BIGINT, _groups BIGINT")
+    grouped = pieces.join(F.broadcast(groups), "length").withColumn(
+        "_group", F.pmod(F.xxhash64(*order), "_groups")).drop("_groups")
     sizes = grouped.groupBy("length", "_group").count()
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("length", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     within = Window.partitionBy("length", "_group").orderBy(*order)
     numbered = (grouped.withColumn("_nth", F.row_number().over(within) - 1).join(sizes, ["length", "_group"])
                 .withColumn("_nth", F.col("_nth") + F.col("_before")).drop("_group", "_before"))
-    names = pieces.columns
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = places[:, 0] << 44 | places[:, 1]
-        for batch in batches:
-            length, nth = (batch.column(c).to_numpy() for c in ("length", "_nth"))
-            _, first, copies, sequence, offset = places[np.searchsorted(keys, length << 44 | nth, "right") - 1].T
-            turn, slot = np.divmod(nth - first, copies)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), pa.array(sequence + turn), pa.array(offset + slot * length)],
-                [*names, "sequence_id", "offset"])
-
-    return numbered.mapInArrow(place, schema)
+    @F.pandas_udf("sequence_id BIGINT, offset BIGINT")
+    def place(length: pd.Series, nth: pd.Series) -> pd.DataFrame:
+        length, nth = length.to_numpy(), nth.to_numpy()
+        at = np.searchsorted(places[:, 0] << 44 | places[:, 1], length << 44 | nth, "right") - 1
+        _, first, copies, sequence, offset = places[at].T
+        turn, slot = np.divmod(nth - first, copies)
+        return pd.DataFrame({"sequence_id": sequence + turn, "offset": offset + slot * length})
+
+    # only numbers go to Python
+    placed = numbered.withColumn("_place", place("length", "_nth"))
+    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
 def run_packed_documents(spark: SparkSession, base: str, capacity: int = 2048) -> DataFrame:

@@ -208,20 +208,3 @@ def test_empty_tables(spark, tokenizers_dir):
     assert langid.predict(none, langid.train(none)).count() == quality.rule_ledger(none).count() == 0
     pieces = packing.token_pieces(none, os.path.join(tokenizers_dir, "word_bpe_49k.json"), 64)
     assert packing.pack_pieces(pieces, 64, ["doc_id", "piece"]).count() == 0
-
-
-def test_copies_apart_from_the_central_one_still_meet(spark, monkeypatch):
-    monkeypatch.setattr(neardup, "BLOCK_CHARS", 2000)  # many blocks
-    text = words(100, 20).split()
-    rows = []
-    for i in range(60):  # made-up edits that lead away from the first text step by step
-        text[i * 3 % 100] = f"edit{i}"
-        rows.append((i, " ".join(text)))
-    docs = table(spark, rows).selectExpr("doc_id AS doc", "text")
-    idf = neardup.word_weights(docs.select(neardup.word_ids().alias("words")))
-    everyone = docs.selectExpr("0L AS main", "doc", "doc AS root")
-    pairs = docs.selectExpr("doc AS a").crossJoin(docs.selectExpr("doc AS b")).where("a < b")
-    least = 0.85
-    roots = lambda links: {(r.doc, r.root) for r in neardup.connected(links).collect()}
-    want = roots(neardup.similar_pairs(pairs, docs, idf, least))
-    assert want and roots(neardup.links_between(everyone, everyone, docs, idf, least)) == want
