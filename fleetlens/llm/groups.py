@@ -140,7 +140,10 @@ def linked_classes(members: DataFrame, texts: DataFrame, view: Column, compare:
         rooted = (members.drop("doc_root", "main_root").join(root("doc"), "doc", "left").join(root("main"), "main", "left")
                   .withColumns({c: F.coalesce(c, c.removesuffix("_root")) for c in ("doc_root", "main_root")}))
         other = (F.col("doc_root") != F.col("main_root")) & ~F.col("used")
-        others = rooted.where(other).groupBy("main").agg(F.count("*").alias("n_other"))
+        # what was compared with all others needs no second look, nor does a group with one class besides
+        open_ = rooted.where(~F.col("used")).groupBy("main").agg(
+            F.count_if(F.col("doc_root") != F.col("main_root")).alias("n_other"), F.min("doc_root").alias("_low"), F.max("doc_root").alias("_high"))
+        others = open_.where("n_other > 0 AND _low < _high").select("main", "n_other")
         members = stored(rooted.drop("n_other").join(others, "main"), "members")
         if members.isEmpty():
             return classes

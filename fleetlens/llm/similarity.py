@@ -33,7 +33,7 @@ LEAST = 85
 BAND_WIDTH, SPLITS = 1.8, 2
 BLOCK_BYTES, CACHE_WORDS = 1_500_000, 400_000
 _STEPS = np.random.default_rng(7).integers(1, 1 << 62, SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
-SETS = "doc BIGINT, text_id BIGINT, n_shingles BIGINT, content BIGINT, signatures ARRAY<BIGINT>"
+SETS = "doc BIGINT, text_id BIGINT, n_shingles BIGINT, content BIGINT, least BIGINT, signatures ARRAY<BIGINT>"
 
 
 def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -93,8 +93,9 @@ def size_bands(most: int = 1 << 34) -> tuple[np.ndarray, np.ndarray]:
     return np.array(low[:-1]), np.array(high)
 
 
-def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The signatures of each set, one set after the other, and how many each has."""
+def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The signatures of each set, one set after the other, how many each has, and how many of
+    them it shares at least with any similar set."""
     low, high = size_bands()
     first, end = np.searchsorted(high, sizes), np.searchsorted(low, sizes, "right")
     bands = np.where(sizes > 0, end - first, 0)
@@ -102,12 +103,12 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.
     owner = np.repeat(np.arange(len(sizes)), bands)
     band = np.arange(len(owner)) - np.repeat(np.cumsum(bands) - bands, bands) + first[owner]
     differ = 2 * (100 - LEAST) * high[band] // (100 + LEAST)
-    parts = differ // 2 + 1 + differ // 16
-    # every part of a set that is the same in another one but for a difference counts towards these
-    agree = parts - differ // 2
+    parts = differ // 2 + 1 + differ // 12
+    # a difference changes all signatures of its part but one
+    shared = SPLITS * parts - (SPLITS - 1) * differ
     cells = np.cumsum(parts) - parts
     total = int(parts.sum())
-    sums, counts = np.zeros((total, SPLITS), np.uint64), np.zeros((total, SPLITS), np.int64)
+    sums = np.zeros((total, SPLITS), np.uint64)
     starts = np.cumsum(sizes) - sizes
     n = sizes[owner]
     member = np.arange(n.sum()) + np.repeat(starts[owner] - np.cumsum(n) + n, n)
@@ -116,19 +117,17 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.
     cell = part * SPLITS + (value & np.uint64(0xFFFFFFFF)).astype(np.int64) % SPLITS
     np.add.at(sums.reshape(-1), cell, mixed(shingles, 2)[member])
     counts = np.bincount(cell, minlength=total * SPLITS).reshape(-1, SPLITS)
-    rest, left = sums.sum(1, keepdims=True) - sums, counts.sum(1, keepdims=True) - counts
     row = np.repeat(np.arange(len(owner)), parts)
-    # a signature of nothing would be shared by many; it is needed only where too few others are left
-    bare = np.bincount(row, (left == 0).any(1), len(owner))
-    used = (left > 0) | (bare >= agree)[row][:, None]
+    rest, left = sums.sum(1, keepdims=True) - sums, counts.sum(1, keepdims=True) - counts
+    # a signature of nothing would be shared by many; it is needed only where all shared ones may be such
+    empty = np.bincount(row, (left == 0).sum(1), len(owner)).astype(np.int64)
+    used = (left > 0) | (empty >= shared)[row][:, None]
     place = (np.arange(total) - cells[row]) * SPLITS
     name = (band[row] << 40) + place
     keys = mixed(rest + mixed((name[:, None] + np.arange(SPLITS)).astype(np.uint64), 3))
-    return keys[used], np.bincount(owner[row], used.sum(1), len(sizes)).astype(np.int64)
-
-
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values.view(np.int64))
+    least = np.full(len(sizes), np.iinfo(np.int64).max)
+    np.minimum.at(least, owner, np.maximum(1, shared - empty))
+    return keys[used], np.bincount(owner[row], used.sum(1), len(sizes)).astype(np.int64), least
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
@@ -146,11 +145,11 @@ def document_sets(docs: DataFrame) -> DataFrame:
                 shingles, sizes = shingle_sets(texts[block[0]:block[-1] + 1], ids)
                 names = np.zeros(len(block), np.uint64)
                 np.add.at(names, np.repeat(np.arange(len(block)), sizes), mixed(shingles, 4))
-                keys, n = signatures(shingles, sizes)
+                keys, n, least = signatures(shingles, sizes)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).take(pa.array(block)) for c in (0, 1)), pa.array(sizes), pa.array(names.view(np.int64)),
-                     pa.ListArray.from_arrays(np.append(0, np.cumsum(n)).astype(np.int32), keys.view(np.int64))],
-                    ["doc", "text_id", "n_shingles", "content", "signatures"])
+                     pa.array(least), pa.ListArray.from_arrays(np.append(0, np.cumsum(n)).astype(np.int32), keys.view(np.int64))],
+                    ["doc", "text_id", "n_shingles", "content", "least", "signatures"])
 
     return docs.select("doc", "text_id", F.col("text").cast("binary")).mapInArrow(read, SETS)
 
@@ -174,16 +173,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = stored(document_sets(rows), "sets")
     own = sets.where("doc IS NOT NULL AND n_shingles > 0")
     keyed = own.select("doc", F.explode("signatures").alias("signature"))
-    mains = keyed.groupBy("signature").agg(F.min("doc").alias("main"))
-    pairs = stored(keyed.join(mains.hint("merge"), "signature").where("doc <> main").groupBy("main", "doc").agg(
-        F.count("*").alias("met")), "pairs")
+    ends = keyed.groupBy("signature").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    shared = stored(keyed.join(ends.select("signature").hint("merge"), "signature"), "shared")
+    # similar sets share more signatures than chance does
+    met = own.select("doc", "content", "least").join(shared.groupBy("doc").agg(F.count("*").alias("met")), "doc").where(
+        "met >= least").select("doc", "content", "met").distinct()
     # from here on each content is one document, by the name of its set
-    named = own.select("doc", "content").distinct()
-    name = lambda c: named.select(F.col("doc").alias(c), F.col("content").alias(f"{c}_name"))
-    between = pairs.join(name("doc"), "doc").join(name("main"), "main").where("doc_name <> main_name").groupBy(
-        F.col("main_name").alias("main"), F.col("doc_name").alias("doc")).agg(F.sum("met").alias("met"))
-    members = stored(between.unionByName(between.groupBy("main").agg(
-        F.col("main").alias("doc"), F.sum("met").alias("met"))), "members")
+    groups = stored(shared.join(met, "doc").groupBy("signature", "content").agg(F.max("met").alias("met")), "groups")
+    mains = groups.groupBy("signature").agg(F.max(F.struct("met", "content"))["content"].alias("main"), F.count("*").alias("n")).where(
+        "n > 1").drop("n")
+    members = stored(groups.join(mains, "signature").groupBy("main", F.col("content").alias("doc")).agg(
+        F.max("met").alias("met")), "members")
     firsts = among(own.select(F.col("content").alias("doc"), F.struct("doc", "text_id").alias("row")), members, "doc").groupBy(
         "doc").agg(F.min("row").alias("row"))
     row = F.struct("doc", "text_id")

@@ -65,8 +65,8 @@ def test_similar_sets_share_a_signature(monkeypatch, splits, width):
         apart = draw.permutation(size)[:draw.integers(0, most + 1)]
         side = draw.random(len(apart)) < draw.random()
         a, b = np.delete(whole, apart[side]), np.delete(whole, apart[~side])
-        keys, n = similarity.signatures(np.concatenate([a, b]), np.array([len(a), len(b)]))
-        assert len(keys) == n.sum() and set(keys[:n[0]]) & set(keys[n[0]:])
+        keys, n, least = similarity.signatures(np.concatenate([a, b]), np.array([len(a), len(b)]))
+        assert len(keys) == n.sum() and len(set(keys[:n[0]]) & set(keys[n[0]:])) >= max(least) > 0
     similarity.size_bands.cache_clear()
 
 
