@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 # One octet: a decimal number 0-255, leading zeros allowed.
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4_BODY = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
-_IPV4 = rf"^{_IPV4_BODY}$"
+_IPV4 = rf"^{_IPV4_BODY}\z"
 IPV4_RE = _IPV4
-CIDR_RE = rf"^{_IPV4_BODY}/(?:[12]?[0-9]|3[0-2]|0[0-9])$"
-_MAC_COLON = r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}$"
-_MAC_DASH = r"^[0-9A-Fa-f]{2}(-[0-9A-Fa-f]{2}){5}$"
+CIDR_RE = rf"^{_IPV4_BODY}/(?:[12]?[0-9]|3[0-2]|0[0-9])\z"
+_MAC_COLON = r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}\z"
+_MAC_DASH = r"^[0-9A-Fa-f]{2}(-[0-9A-Fa-f]{2}){5}\z"
 
 
 def ipv4_valid(c: Column) -> Column:

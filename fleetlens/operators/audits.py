@@ -269,9 +269,9 @@ def dangling_references(tables: dict) -> DataFrame:
 
 def validate_records(nodes: DataFrame) -> DataFrame:
     """Failed rules of every node row; valid when none failed."""
-    mac = r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}$"
+    mac = r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}\z"
     octet = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-    ip = rf"^{octet}\.{octet}\.{octet}\.{octet}$"
+    ip = rf"^{octet}\.{octet}\.{octet}\.{octet}\z"
     rules = F.array(
         F.when(~F.coalesce(F.col("status").isin(NODE_STATUSES), F.lit(False)), F.lit("status_enum")),
         F.when(F.col("error_type").isNotNull() & ~F.col("error_type").isin(ERROR_TYPES), F.lit("error_type_enum")),

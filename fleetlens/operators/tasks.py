@@ -64,7 +64,7 @@ def status_rollup(tasks: DataFrame) -> DataFrame:
     cur = tasks.select(F.col("id"), "parent_id", "status", "progress", "message", "weight", "timestamp")
     # height: 0 for leaves, 1 + max height of children otherwise
     height = cur.select("id", F.lit(0).alias("h"))
-    edges = cur.where(F.col("parent_id").isNotNull()).select(F.col("id").alias("child"), F.col("parent_id").alias("id"))
+    edges = cur.select(F.col("id").alias("child"), F.col("parent_id").alias("id")).join(cur.select("id"), "id", "left_semi")
     frontier, size = height, height.count()
     while True:
         up = (frontier.withColumnRenamed("id", "child").join(edges, "child")

@@ -17,8 +17,8 @@ from fleetlens.sources.tables import Fleet
 CELLS = ["name", "ip", "mp_ip", "mp_username", "mp_passwd", "cabinet", "gene_room", "power_status", "mac", "use_type"]
 EXPORT_COLUMNS = ["name", "ip", "mp_ip", "mp_username", "cabinet", "gene_room", "power_status", "mac", "use_type"]
 HEADER_ROWS = 4
-_MAC = r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}$"
-_UINT = r"^[0-9]+$"
+_MAC = r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}\z"
+_UINT = r"^[0-9]+\z"
 
 
 def data_rows(asset_rows: DataFrame) -> DataFrame:
