@@ -6,6 +6,9 @@ Column; every cluster is then evaluated inside the JVM.  Values are compared
 as JSON text, so equality checks type and value (``123 != '123'``, ``null ==
 null``).  A missing path is JSON null, or an error in strict mode unless the
 left side of ``and``/``or`` already decides the result.
+
+Rules that come as rows of a table are evaluated where they are joined to a cluster
+(``rule_values``), however many there are.
 """
 
 from __future__ import annotations
@@ -13,14 +16,19 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
+from functools import lru_cache, reduce
+from operator import or_
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from fleetlens.sources.tables import Fleet
 
 _TOKEN = re.compile(r"""\s*(?:(?P<str>'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|(?P<num>-?\d+(?:\.\d+)?)"""
                     r"""|(?P<op>==|!=|\(|\)|\[|\]|,)|(?P<word>[A-Za-z_][\w\-]*:[\w.\-]+|[A-Za-z_]\w*))""")
+_CONSTANTS = {"true": True, "false": False, "null": None}
 _FALSY = ["false", "null", "0", '""', "[]", "{}"]
 
 
@@ -41,6 +49,80 @@ def _tokens(text: str) -> list[tuple[str, str]]:
     return out
 
 
+class _Grammar:
+    """Reads a rule into nested tuples: an operation and its operands."""
+
+    def __init__(self, text: str):
+        self.t, self.i = _tokens(text), 0
+
+    def peek(self, *values: str) -> str | None:
+        """The next token, if it is one of ``values``.  Quoted text is no operator."""
+        if self.i < len(self.t) and self.t[self.i][0] != "str" and self.t[self.i][1] in values:
+            return self.t[self.i][1]
+        return None
+
+    def take(self, value: str | None = None) -> tuple[str, str]:
+        if self.i == len(self.t) or value and not self.peek(value):
+            raise RuleError(f"expected {value or 'a value'!r}")
+        self.i += 1
+        return self.t[self.i - 1]
+
+    def whole(self) -> tuple:
+        tree = self.level(0)
+        if self.i < len(self.t):
+            raise RuleError(f"unexpected {self.t[self.i][1]!r}")
+        return tree
+
+    #: Operators from the loosest to the tightest.  Those of a level are read from left to right.
+    LEVELS = (("or",), ("and",), ("==", "!="), ("in",))
+
+    def level(self, n: int) -> tuple:
+        if n == len(self.LEVELS):
+            return self.single()
+        tree = self.level(n + 1)
+        while self.peek(*self.LEVELS[n]):
+            tree = (self.take()[1], tree, self.level(n + 1))
+        return tree
+
+    def single(self) -> tuple:
+        kind, text = self.take()
+        if kind == "str":
+            raw = text[1:-1].encode("utf-8").decode("unicode_escape") if "\\" in text else text[1:-1]
+            return "literal", raw
+        if kind == "num":
+            return "literal", json.loads(text)
+        if text in _CONSTANTS:
+            return "literal", _CONSTANTS[text]
+        if text == "not":
+            return "not", self.single()
+        if text == "(":
+            tree = self.level(0)
+            self.take(")")
+            return tree
+        if text == "[":
+            items = []
+            while not self.peek("]"):
+                items.append(self.single())
+                if not self.peek("]"):
+                    self.take(",")
+            self.take("]")
+            return "list", *items
+        source, _, path = text.partition(":")
+        if path and source in ("cluster", "settings"):
+            return source, path
+        raise RuleError(f"unexpected {text!r}")
+
+
+@lru_cache(maxsize=10_000)
+def read_rule(text: str) -> tuple:
+    """The rule as nested tuples.  Raises ``RuleError`` if it cannot be read."""
+    return _Grammar(text).whole()
+
+
+def as_json(value: object) -> str:
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
 class _Value:
     """A compiled operand: JSON text ``v`` and an error flag ``err``."""
 
@@ -56,135 +138,86 @@ def _bool(b: Column, err: Column) -> _Value:
     return _Value(F.when(b, F.lit("true")).otherwise(F.lit("false")), err)
 
 
-class _Compiler:
-    def __init__(self, tokens, columns: set, strict: bool):
-        self.t, self.i, self.columns, self.strict = tokens, 0, columns, strict
-
-    def peek(self, value=None):
-        if self.i >= len(self.t):
-            return None
-        tok = self.t[self.i]
-        return tok if value is None or tok[1] == value else None
+def _compiled(tree: tuple, columns: set[str], strict: bool) -> _Value:
+    kind, *rest = tree
+    ok = F.lit(False)
+    if kind == "literal":
+        return _Value(F.lit(as_json(rest[0])), ok)
+    if kind == "cluster":
+        if rest[0] not in columns:
+            return _Value(F.lit("null"), F.lit(strict))
+        column = F.col(rest[0])
+        inner = F.regexp_extract(F.to_json(F.struct(column.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
+        return _Value(F.when(column.isNull(), F.lit("null")).otherwise(inner), ok)
+    if kind == "settings":
+        path = "$" + "".join(f"['{p}']" for p in rest[0].split("."))
+        got = F.to_json(F.try_variant_get(F.try_parse_json(F.col("editable")), path, "variant"))
+        return _Value(F.coalesce(got, F.lit("null")), got.isNull() if strict else ok)
+    values = [_compiled(x, columns, strict) for x in rest]
+    if kind == "list":
+        return _Value(F.concat(F.lit("["), F.concat_ws(",", *[x.v for x in values]), F.lit("]")),
+                      reduce(or_, [x.err for x in values], ok))
+    a, b = values[0], values[-1]
+    if kind == "not":
+        return _bool(~_truthy(a.v), a.err)
+    if kind == "or":
+        return _bool(_truthy(a.v) | _truthy(b.v), a.err | (~_truthy(a.v) & b.err))
+    if kind == "and":
+        return _bool(_truthy(a.v) & _truthy(b.v), a.err | (_truthy(a.v) & b.err))
+    if kind == "in" and rest[1][0] == "list":
+        items = [_compiled(x, columns, strict) for x in rest[1][1:]]
+        return _bool(reduce(or_, [a.v == x.v for x in items], ok), a.err | b.err)
+    if kind == "in":
+        listed = F.try_variant_get(F.try_parse_json(b.v), "$", "array<variant>")
+        return _bool(F.coalesce(F.exists(listed, lambda x: F.to_json(x) == a.v), ok), a.err | b.err)
+    return _bool(a.v == b.v if kind == "==" else a.v != b.v, a.err | b.err)
 
-    def take(self, value=None):
-        tok = self.peek(value)
-        if tok is None:
-            raise RuleError(f"expected {value!r}")
-        self.i += 1
-        return tok
 
-    def parse(self) -> _Value:
-        v = self.or_()
-        if self.i != len(self.t):
-            raise RuleError(f"unexpected {self.t[self.i][1]!r}")
-        return v
-
-    def or_(self) -> _Value:
-        a = self.and_()
-        while self.peek("or"):
-            self.take()
-            b = self.and_()
-            a = _Value(F.when(_truthy(a.v), F.lit("true")).otherwise(F.when(_truthy(b.v), "true").otherwise("false")),
-                       a.err | (~_truthy(a.v) & b.err))
-        return a
-
-    def and_(self) -> _Value:
-        a = self.compare()
-        while self.peek("and"):
-            self.take()
-            b = self.compare()
-            a = _Value(F.when(~_truthy(a.v), F.lit("false")).otherwise(F.when(_truthy(b.v), "true").otherwise("false")),
-                       a.err | (_truthy(a.v) & b.err))
-        return a
-
-    def not_(self) -> _Value:
-        """'not' binds tighter than comparisons: ``not a == b`` is ``(not a) == b``."""
-        if self.peek("not"):
-            self.take()
-            a = self.not_()
-            return _bool(~_truthy(a.v), a.err)
-        return self.atom()
-
-    def compare(self) -> _Value:
-        a = self.not_()
-        tok = self.peek()
-        if tok and tok[1] in ("==", "!="):
-            self.take()
-            b = self.not_()
-            eq = a.v == b.v
-            return _bool(eq if tok[1] == "==" else ~eq, a.err | b.err)
-        if tok and tok[1] == "in":
-            self.take()
-            if self.peek("["):
-                items = self.list_items()
-                hit = F.lit(False)
-                for it in items:
-                    hit = hit | (a.v == it.v)
-                return _bool(hit, a.err)
-            b = self.not_()
-            arr = F.try_variant_get(F.try_parse_json(b.v), "$", "array<variant>")
-            hit = F.coalesce(F.exists(arr, lambda e: F.to_json(e) == a.v), F.lit(False))
-            return _bool(hit, a.err | b.err)
-        return a
-
-    def list_items(self) -> list[_Value]:
-        self.take("[")
-        items = []
-        while not self.peek("]"):
-            items.append(self.atom())
-            if self.peek(","):
-                self.take()
-        self.take("]")
-        return items
-
-    def atom(self) -> _Value:
-        kind, text = self.take()
-        ok = F.lit(False)
-        if text == "(":
-            v = self.or_()
-            self.take(")")
-            return v
-        if text == "[":
-            self.i -= 1
-            items = self.list_items()
-            return _Value(F.concat(F.lit("["), F.concat_ws(",", *[it.v for it in items]), F.lit("]")),
-                          F.lit(False) if not items else _any([it.err for it in items]))
-        if kind == "str":
-            raw = text[1:-1].encode("utf-8").decode("unicode_escape") if "\\" in text else text[1:-1]
-            return _Value(F.lit(json.dumps(raw, ensure_ascii=False, separators=(",", ":"))), ok)
-        if kind == "num":
-            return _Value(F.lit(json.dumps(json.loads(text))), ok)
-        if text in ("true", "false", "null"):
-            return _Value(F.lit(text), ok)
-        if kind == "word" and text.startswith("cluster:"):
-            col = text.split(":", 1)[1]
-            if col not in self.columns:
-                return self.missing()
-            inner = F.regexp_extract(F.to_json(F.struct(F.col(col).alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
-            return _Value(F.when(F.col(col).isNull(), F.lit("null")).otherwise(inner), ok)
-        if kind == "word" and text.startswith("settings:"):
-            path = "$" + "".join(f"['{p}']" for p in text.split(":", 1)[1].split("."))
-            got = F.to_json(F.try_variant_get(F.try_parse_json(F.col("editable")), path, "variant"))
-            if self.strict:
-                return _Value(F.coalesce(got, F.lit("null")), got.isNull())
-            return _Value(F.coalesce(got, F.lit("null")), ok)
-        raise RuleError(f"unexpected {text!r}")
-
-    def missing(self) -> _Value:
-        return _Value(F.lit("null"), F.lit(self.strict))
+def compile_rule(expression: str, columns: Sequence[str], strict: bool) -> Column:
+    """The rule as a Column yielding 'true', 'false' or 'error'."""
+    v = _compiled(read_rule(expression), set(columns), strict)
+    return F.when(v.err, F.lit("error")).when(_truthy(v.v), F.lit("true")).otherwise(F.lit("false"))
 
 
-def _any(flags: list[Column]) -> Column:
-    out = flags[0]
-    for f in flags[1:]:
-        out = out | f
-    return out
+def rule_value(tree: tuple, cluster: dict, settings: object) -> object:
+    """The value of a rule for one cluster's columns and settings.  A missing path is None."""
+    kind, *rest = tree
+    if kind == "literal":
+        return rest[0]
+    if kind == "cluster":
+        return cluster.get(rest[0])
+    if kind == "settings":
+        return reduce(lambda found, key: found.get(key) if isinstance(found, dict) else None, rest[0].split("."), settings)
+    values = [rule_value(x, cluster, settings) for x in rest]
+    if kind == "list":
+        return values
+    if kind == "not":
+        return not values[0]
+    if kind in ("and", "or"):
+        return (all if kind == "and" else any)(values)
+    texts = [as_json(x) for x in values]  # equal values have the same type
+    if kind == "in":
+        return isinstance(values[1], list) and texts[0] in map(as_json, values[1])
+    return (texts[0] == texts[1]) == (kind == "==")
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def rule_values(cluster: pd.Series, settings: pd.Series, rules: pd.Series) -> pd.Series:
+    """JSON values of the rules listed for each cluster; null for a rule that cannot be read."""
+    def parsed(text: str | None) -> object:
+        try:
+            return json.loads(text) if text else None
+        except ValueError:
+            return None
 
+    def value(rule: str, cluster: dict, settings: object) -> str | None:
+        try:
+            return as_json(rule_value(read_rule(rule), cluster, settings))
+        except RuleError:
+            return None
 
-def compile_rule(expression: str, columns: Sequence[str], strict: bool) -> Column:
-    """The rule as a Column yielding 'true', 'false' or 'error'."""
-    v = _Compiler(_tokens(expression), set(columns), strict).parse()
-    return F.when(v.err, F.lit("error")).when(_truthy(v.v), F.lit("true")).otherwise(F.lit("false"))
+    return pd.Series([[value(rule, c, s) for rule in listed] for c, s, listed in zip(
+        map(parsed, cluster), map(parsed, settings), rules)])
 
 
 def evaluate_rules(clusters: DataFrame, rules: Sequence[tuple[str, str]], strict: bool = True) -> DataFrame:

@@ -56,9 +56,17 @@ SCHEMAS = {
     "log_lines": "host STRING,path STRING,offset BIGINT,line STRING",
     "asset_rows": "batch_id BIGINT,row_no INT,name STRING,ip STRING,mp_ip STRING,mp_username STRING,"
                   "mp_passwd STRING,cabinet STRING,gene_room STRING,power_status STRING,mac STRING,use_type STRING",
+    "release_files": "path STRING,content STRING",
+    "cluster_changes": "id BIGINT,cluster_id BIGINT,name STRING,node_id BIGINT",
+    "disk_layouts": "node_id BIGINT,disks ARRAY<STRUCT<id: STRING, size: BIGINT, "
+                    "volumes: ARRAY<STRUCT<name: STRING, size: BIGINT>>>>",
+    "role_limit_overrides": "id BIGINT,release_id BIGINT,role STRING,condition STRING,min STRING,max STRING,"
+                            "recommended STRING,message STRING",
 }
 
-FLEET_TABLES = tuple(SCHEMAS)
+#: Tables that snapshots hold.  The others are copies of what other systems and users provide.
+FLEET_TABLES = tuple(name for name in SCHEMAS if name not in (
+    "release_files", "cluster_changes", "disk_layouts", "role_limit_overrides"))
 
 
 def table_path(base: str, name: str) -> str:

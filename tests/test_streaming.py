@@ -119,3 +119,32 @@ def test_liveness_from_streamed_history(spark, sf001):
     jobs.follow_changed_reports(spark, os.path.join(src, "*"), nodes, nets, st, ckpt).awaitTermination()
     got = sorted(map(tuple, jobs.liveness_from_history(spark, st, nodes, timeout=86_400).collect()))
     assert got == sorted(map(tuple, liveness(ingest_reports(reqs), nodes, timeout=86_400).collect()))
+
+
+def test_liveness_stream_equals_batch_across_restart(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from fleetlens.operators.agents import liveness
+    from fleetlens.sources.reports import ingest_reports
+    from fleetlens.streaming import liveness as stream
+    work = tempfile.mkdtemp(prefix="liveness-")
+    requests, nodes = read_table(spark, sf001, "api_requests"), read_table(spark, sf001, "nodes")
+    # a made-up report of an unknown machine, long after all others, moves the clock on
+    late = requests.where("method = 'PUT' AND path LIKE '%nodes/agent'").limit(1).withColumns(
+        {"ts": F.lit("2027-02-01 00:00:00").cast("timestamp_ntz"), "body": F.lit('{"mac": "unknown"}'), "req_id": F.lit(-1).cast("bigint")})
+    second = _waves(requests, "req_id", os.path.join(work, "in"))
+    source, target, ckpt = (os.path.join(work, x) for x in ("in/*", "out", "ckpt"))
+    run = lambda: stream.follow_liveness(spark, source, nodes, target, ckpt, lateness="12 hours").awaitTermination()
+    run()
+    first = stream.read_transitions(spark, target).count()
+    second()
+    run()
+    late.write.parquet(os.path.join(work, "in", "wave3"))
+    run()
+    found = stream.read_transitions(spark, target)
+    got, want = (sorted(map(tuple, x.select("node_id", "ts", "online").collect())) for x in (
+        found, liveness(ingest_reports(requests), nodes, as_of="2027-01-31 12:00:00")))
+    assert got == want and 0 < first < len(got)
+    online = {r.id: r.online for r in stream.with_liveness(nodes, found).collect()}
+    last = {node: now for node, _, now in want}  # in order of time
+    assert online == {r.id: last.get(r.id, r.online) for r in nodes.select("id", "online").collect()}
