@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["releases", "clusters", "nodes", "networks", "ip_addrs", "tasks", "notifications",
-          "action_logs", "api_requests", "rpc_messages", "log_lines", "asset_rows"]
+          "action_logs", "api_requests", "rpc_messages", "log_lines", "asset_rows", "cluster_changes"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
