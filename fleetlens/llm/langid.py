@@ -122,8 +122,8 @@ def train(docs: DataFrame, sample: int = 1500, clusters: int = 4, slack: float =
 
     Gram weights come from all rows.  Each language is clustered in a task of its own
     from at most ``sample`` documents, those with the lowest hashed ids in each of a few
-    equal shares; a share is small enough for Spark to cut it before texts are shuffled,
-    so the task of a common language doesn't read all its texts.  A text is rejected
+    equal shares.  Texts whose ids hash to more than about twice the sampling rate of their
+    language stay where they are, so what is shuffled doesn't grow with ``docs``.  A text is rejected
     below ``slack`` times what all but a few texts of its language reach that were held out.
     """
     docs = docs.where("text IS NOT NULL AND lang IS NOT NULL").where(F.col("text").rlike("\\p{L}"))
@@ -131,7 +131,10 @@ def train(docs: DataFrame, sample: int = 1500, clusters: int = 4, slack: float =
     idf = (np.log((1 + total) / (1 + frequency)) + 1).astype(np.float32)
     order = Window.partitionBy("lang", "share").orderBy(F.xxhash64("doc_id"), "doc_id")
     shares = -(-sample // 500)
-    drawn = (docs.select("doc_id", "text", "lang", F.pmod(F.hash("doc_id"), F.lit(shares)).alias("share"))
+    # a row for each language, as the model has
+    rates = F.broadcast(docs.groupBy("lang").agg((F.lit(2 * sample + 1000) / F.count("*")).alias("rate")))
+    low = docs.join(rates, "lang").where(F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5 <= F.col("rate"))
+    drawn = (low.select("doc_id", "text", "lang", F.pmod(F.hash("doc_id"), F.lit(shares)).alias("share"))
              .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample // shares))
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
