@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import langid, linedup, mixing, neardup, packing
@@ -16,19 +16,31 @@ from fleetlens.llm.tables import read_corpus_table, tokenizer_file
 from fleetlens.session import ensure_checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
+#: Columns that stages read or write.
+OWN = ("doc_id", "text", "lang", "source")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but the stages' own in one, so that no operator replaces them."""
+    others = [c for c in docs.columns if c not in OWN]
+    return docs.select(*(c for c in docs.columns if c in OWN), F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def put_back(docs: DataFrame, columns: list[str], **new: Column) -> DataFrame:
+    """The columns that were set aside, with ``new`` values for some."""
+    return docs.select(*((new[c] if c in new else F.col(c) if c in OWN else F.col("_others")[c]).alias(c) for c in columns))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language, which replaces the one they were labelled with."""
-    found = langid.predict(docs, langid.train(docs.select("doc_id", "text", "lang"))).where(~F.col("rejected"))
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = langid.predict(set_aside(docs), langid.train(docs.select("doc_id", "text", "lang"))).where(~F.col("rejected"))
+    return put_back(found, docs.columns, lang=F.col("lang_pred"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of earlier ones; those that held nothing else go."""
-    cut = linedup.without_repeated_lines(docs)
-    return (cut.where((F.col("removed_lines") == 0) | F.col("text").rlike("\\S"))
-            .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
+    cut = linedup.without_repeated_lines(set_aside(docs)).where((F.col("removed_lines") == 0) | F.col("text").rlike("\\S"))
+    return put_back(cut, docs.columns, n_chars=F.length("text").cast("bigint"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +52,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn, some more than once, so that no source or language outweighs the others too far."""
-    return mixing.mixed(docs).where("selected").select(*docs.columns)
+    return put_back(mixing.mixed(set_aside(docs)).where("selected"), docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
