@@ -8,6 +8,7 @@ inference, and Catalyst still prunes columns and pushes filters to the scan.
 from __future__ import annotations
 
 import json
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,20 +88,28 @@ def current_versions(spark: SparkSession, base: str) -> dict[str, str]:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan the current version of one fleet table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(current_versions(spark, base).get(name, table_path(base, name)))
+    return Fleet(spark, base).table(name)
 
 
 class Fleet:
-    """Lazy accessor for the fleet tables under one base folder."""
+    """Lazy accessor for the fleet tables under one base folder.
+
+    All tables are those that were current when the first one was read, so a job never mixes
+    the tables from before and after a switch.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
 
+    @cached_property
+    def versions(self) -> dict[str, str]:
+        return current_versions(self.spark, self.base)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.base, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base, name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.versions.get(name, table_path(self.base, name)))
