@@ -127,31 +127,32 @@ def best_fit(counts: dict[int, int], sizes: list[int], space: int) -> tuple[tupl
     return tuple(chosen), space
 
 
-def fillings(counts: dict[int, int], sizes: list[int], space: int, most: int, looks: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``space`` with the pieces left, least waste first.
+def fillings(counts: dict[int, int], sizes: list[int], space: int, most: int, looks: int,
+             enough: int) -> list[tuple[int, ...]]:
+    """Undominated ways to fill ``space`` with the pieces left, least waste and fewest pieces first.
 
     ``sizes`` are the lengths left, ascending.  At most ``most`` fillings are
     returned.  The best fit is always among those found; ``looks`` limits only how many
-    partial fillings the search for others tries.
+    partial fillings the search for others tries.  It ends early at ``enough`` fillings without waste.
     """
+    if counts.get(space):
+        return [(space,)]  # one piece that fills the space dominates every other filling
     best, waste = best_fit(counts, sizes, space)
-    if not waste:
-        return [best]
-    found = [(waste, best)]
+    found = [(waste, len(best), best)]
+    exact = not waste
     stack: list[tuple[tuple[int, ...], int, int]] = [((), space, len(sizes))]
-    while stack and looks > 0:
+    while stack and looks > 0 and exact < enough:
         looks -= 1
         chosen, left, below = stack.pop()
         used = Counter(chosen)
-        if counts.get(left, 0) > used[left] or not left:
-            return [(*chosen, left) if left else chosen]  # no waste: dominates every other
         end = bisect_right(sizes, left, 0, below)
         fit = [s for s in sizes[max(0, end - most):end] if counts[s] > used[s]]
         if fit:
             stack += [((*chosen, s), left - s, bisect_right(sizes, s)) for s in fit]
-        elif chosen != best and not any(s <= left and counts[s] > used[s] for s in sizes[:bisect_right(sizes, left)]):
-            found.append((left, chosen))  # a filling that still has room for a piece is dominated
-    return [f for _, f in sorted(found, key=lambda x: x[0])[:most]]
+        elif chosen != best and not any(counts[s] > used[s] for s in sizes[:bisect_right(sizes, left)]):
+            found.append((left, len(chosen), chosen))  # a filling that still has room for a piece is dominated
+            exact += not left
+    return [filling for *_, filling in sorted(found)[:most]]
 
 
 def plan_fillings(histogram: dict[int, int], capacity: int, branches: int = 6, nodes: int = 4_000,
@@ -168,13 +169,16 @@ def plan_fillings(histogram: dict[int, int], capacity: int, branches: int = 6, n
     best: Plan = []
     best_bins = None
     # a state: pieces left, their total length, plan so far, sequences used
-    stack = [(counts, total, None, 0)]
+    start = (counts, total, None, 0)
+    stack = [start]
     while stack and (best_bins is None or nodes > 0 and best_bins > bound):
         nodes -= best_bins is not None
         left, length, plan, bins = stack.pop()
         if best_bins is not None and bins - (-length // capacity) >= best_bins:
             continue  # even without further waste it is no better
         if not left:
+            if best_bins is None:
+                stack.insert(0, start)  # the first plan took the first filling without waste; now try others too
             best_bins, best = bins, []
             while plan:
                 plan, step = plan
@@ -183,13 +187,15 @@ def plan_fillings(histogram: dict[int, int], capacity: int, branches: int = 6, n
         sizes = sorted(left)
         longest = sizes[-1]
         rest = {**left, longest: left[longest] - 1}
-        options = fillings(rest, sizes, capacity - longest, branches, looks)
+        options = fillings(rest, sizes, capacity - longest, branches, looks, 1 if best_bins is None else branches)
         for option in reversed(options):
             filling = (longest, *option)
             need = Counter(filling)
-            times = min(left[s] // k for s, k in need.items())
-            after = {s: m for s, n in left.items() if (m := n - times * need[s])}
-            stack.append((after, length - times * sum(filling), (plan, (filling, times)), bins + times))
+            most = min(left[s] // k for s, k in need.items())
+            # using a filling as often as it goes is only one way to go on
+            for times in {1, most} if best_bins is not None else {most}:
+                after = {s: m for s, n in left.items() if (m := n - times * need[s])}
+                stack.append((after, length - times * sum(filling), (plan, (filling, times)), bins + times))
         if best_bins is None:
             stack = stack[-100 * branches:]
     return best[::-1]

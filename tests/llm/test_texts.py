@@ -1,6 +1,7 @@
 """Corpus operators on small made-up texts, against brute force, libraries and round trips."""
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -55,6 +56,22 @@ def test_plan_finds_the_perfect_fit():
     assert sum(times for _, times in plan) == 20
 
 
+def test_plan_equals_the_fewest_sequences():
+    def fewest(pieces, room=()):
+        if not pieces:
+            return len(room)
+        size, rest = pieces[0], pieces[1:]
+        ways = [fewest(rest, (*room[:i], r - size, *room[i + 1:])) for i, r in enumerate(room) if r >= size]
+        return min([*ways, fewest(rest, (*room, 20 - size))])
+
+    chance = random.Random(5)
+    cases = [[13, 12, 10, 6, 6, 5, 4, 3]] + [[chance.randint(2, 14) for _ in range(8)] for _ in range(60)]
+    for pieces in cases:
+        plan = packing.plan_fillings(Counter(pieces), 20)
+        assert sorted(s for filling, times in plan for s in filling * times) == sorted(pieces)
+        assert sum(times for _, times in plan) == fewest(tuple(sorted(pieces, reverse=True))), pieces
+
+
 def test_many_short_pieces_share_sequences():
     plan = packing.plan_fillings({1: 5000}, 2048)
     assert sum(times for _, times in plan) == 3
