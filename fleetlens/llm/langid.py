@@ -92,7 +92,7 @@ def cluster(vectors: np.ndarray, clusters: int, steps: int = 12) -> np.ndarray:
     centroids = vectors[chosen]
     for _ in range(steps):
         nearest = np.argmax(vectors @ centroids.T, axis=1)
-        sums = np.stack([vectors[nearest == i].sum(axis=0) for i in range(len(centroids))])
+        sums = (nearest == np.arange(len(centroids))[:, None]).astype(np.float32) @ vectors
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.where(norms > 0, sums / np.maximum(norms, 1e-9), centroids)
     return centroids.astype(np.float32)
@@ -101,11 +101,11 @@ def cluster(vectors: np.ndarray, clusters: int, steps: int = 12) -> np.ndarray:
 def usual_fit(vectors: np.ndarray, reaches: np.ndarray, clusters: int) -> float:
     """Cosine over reach that all but a hundredth of a language's texts exceed.
 
-    Measured on every fifth text, with centroids made from the others.
+    Measured on the first fifth of the texts, with centroids made from the others.
     """
-    apart = np.arange(len(vectors)) % 5 == 0
-    centroids = cluster(vectors[~apart] if len(vectors) > 1 else vectors, clusters)
-    return float(np.quantile((vectors[apart] @ centroids.T).max(axis=1) / reaches[apart], 0.01))
+    apart = -(-len(vectors) // 5)
+    centroids = cluster(vectors[apart:] if len(vectors) > 1 else vectors, clusters)
+    return float(np.quantile((vectors[:apart] @ centroids.T).max(axis=1) / reaches[:apart], 0.01))
 
 
 @dataclass
@@ -139,8 +139,10 @@ def train(docs: DataFrame, sample: int = 1500, clusters: int = 4, slack: float =
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         texts = group.sort_values(["nth", "share"])["text"].tolist()
-        counts = [gram_counts(texts[i:i + 128]) for i in range(0, len(texts), 128)]
-        vectors, reaches = np.concatenate([unit_vectors(c, idf) for c in counts]), np.concatenate([*map(reach, counts)])
+        vectors, reaches = np.empty((len(texts), GRAMS), np.float32), np.empty(len(texts), np.float32)
+        for i in range(0, len(texts), 128):  # only one copy of the sample's vectors is held
+            counts = gram_counts(texts[i:i + 128])
+            vectors[i:i + 128], reaches[i:i + 128] = unit_vectors(counts, idf), reach(counts)
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(cluster(vectors, clusters)),
                              "fit": usual_fit(vectors, reaches, clusters)})
 
