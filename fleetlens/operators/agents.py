@@ -35,9 +35,9 @@ def resolve_identity(reports: DataFrame, nodes: DataFrame) -> DataFrame:
     by_mac = macs.join(n, macs.m == n.nmac).select("req_id", F.lit(3).alias("p"), "node_id")
     best = (by_ip.unionByName(by_pip).unionByName(by_mac).groupBy("req_id")
             .agg(F.min(F.struct("p", "node_id")).alias("b")))
-    how = F.element_at(F.array(F.lit("ip"), F.lit("power_ip"), F.lit("mac")), F.col("b.p"))
+    how = F.when(F.col("b.p") == 1, "ip").when(F.col("b.p") == 2, "power_ip").when(F.col("b.p") == 3, "mac").otherwise("new")
     return (reports.select("req_id").join(best, "req_id", "left")
-            .select("req_id", F.col("b.node_id").alias("node_id"), F.coalesce(how, F.lit("new")).alias("matched_by")))
+            .select("req_id", F.col("b.node_id").alias("node_id"), how.alias("matched_by")))
 
 
 def admin_reports(reports: DataFrame, networks: DataFrame) -> DataFrame:

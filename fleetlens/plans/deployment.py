@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import audits, inventory, tasks
@@ -69,6 +69,41 @@ def deployment_plan(t: Fleet, cluster_ids=None) -> DataFrame:
             .select("cluster_id", "node_id", "action", F.coalesce("blocked", F.lit(False)).alias("blocked")))
 
 
+#: Name and weight of a cluster's parent task, and of the subtask of each action.
+PLAN_TASKS = {"": ("deploy", 1.0), "delete": ("node_deletion", 0.4), "provision": ("provision", 0.4), "deploy": ("deployment", 1.0)}
+
+
+def deployment_plan_tasks(plan: DataFrame, tasks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Task rows that record a deployment plan: a parent for every cluster that is not blocked, and a
+    subtask for each of its actions, with the nodes concerned.
+
+    Each cluster of ``nodes`` has four numbers above those of ``tasks``, so the rows of a plan always get the same ids.
+    """
+    kinds = F.create_map(*(x for n, (action, (name, weight)) in enumerate(PLAN_TASKS.items()) for x in (
+        F.lit(action), F.struct(F.lit(n).alias("nth"), F.lit(name).alias("name"), F.lit(weight).alias("weight")))))
+    free = F.coalesce(tasks.select(F.max("id")).scalar(), F.lit(0)) + 1
+    parent = free + 4 * (F.col("cluster_id") - nodes.select(F.min("cluster_id")).scalar())
+    rows = (plan.where(~F.col("blocked")).withColumn("action", F.explode(F.array(F.lit(""), "action")))
+            .groupBy("cluster_id", "action").agg(F.array_sort(F.collect_set("node_id")).alias("node_ids"))
+            .withColumn("kind", kinds[F.col("action")]))
+    return rows.select(
+        (parent + F.col("kind.nth")).alias("task_id"), F.when(F.col("kind.nth") > 0, parent).alias("parent_id"), "cluster_id",
+        "kind.name", F.lit("running").alias("status"), F.lit(0).alias("progress"), "kind.weight", "node_ids")
+
+
+def tasks_with_plan(tasks: DataFrame, planned: DataFrame) -> DataFrame:
+    """The task table with the rows of a plan."""
+    rows = planned.select(
+        F.col("task_id").alias("id"), F.expr("uuid()").alias("uuid"), "cluster_id", "parent_id", "name", "status", "progress",
+        "weight", F.localtimestamp().alias("timestamp"), F.to_json(F.struct(F.col("node_ids").alias("nodes"))).alias("cache"))
+    return tasks.unionByName(rows, allowMissingColumns=True)
+
+
+def run_deployment_plan_tasks(spark: SparkSession, base: str) -> DataFrame:
+    t = Fleet(spark, base)
+    return deployment_plan_tasks(deployment_plan(t), t.tasks, t.nodes)
+
+
 def run_check_before_deployment(spark: SparkSession, base: str) -> DataFrame:
     return check_before_deployment(Fleet(spark, base))
 
@@ -118,30 +153,15 @@ SELECT a.cluster_id, a.node_id, a.action, a.cluster_id IN (SELECT cluster_id FRO
 """
 
 
-# Subtask name and node-list key of each plan action.
-PLAN_SUBTASKS = [("delete", "node_deletion"), ("provision", "provision"), ("deploy", "deployment")]
-
-
-def deployment_task_rows(plan: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Task rows recording the plan: one 'deploy' parent per unblocked cluster
-    and one subtask per action kind listing its node ids, all 'running'.
-    Task ids derive from one run token and the cluster, so recomputing a
-    partition gives the same ids and subtasks always find their parent."""
-    import uuid
-    run = run_id or uuid.uuid4().hex
-    runnable = plan.where(~F.col("blocked"))
-
-    def task_uuid(name: Column) -> Column:
-        return F.concat_ws("-", F.lit(run), F.col("cluster_id").cast("string"), name)
-
-    parents = (runnable.select("cluster_id").distinct()
-               .select(task_uuid(F.lit("deploy")).alias("uuid"), "cluster_id",
-                       F.lit(None).cast("string").alias("parent_uuid"), F.lit("deploy").alias("name"),
-                       F.lit("{}").alias("cache")))
-    kinds = F.create_map(*[x for a, n in PLAN_SUBTASKS for x in (F.lit(a), F.lit(n))])
-    subs = (runnable.groupBy("cluster_id", "action").agg(F.array_sort(F.collect_list("node_id")).alias("nodes"))
-            .select("cluster_id", kinds[F.col("action")].alias("name"), "nodes")
-            .select(task_uuid(F.col("name")).alias("uuid"), "cluster_id", task_uuid(F.lit("deploy")).alias("parent_uuid"),
-                    "name", F.to_json(F.struct(F.col("nodes").alias("nodes"))).alias("cache")))
-    return (parents.unionByName(subs)
-            .withColumn("status", F.lit("running")).withColumn("progress", F.lit(0)))
+def deployment_plan_tasks_sql() -> str:
+    return f"""
+WITH p AS (SELECT DISTINCT cluster_id, node_id, action FROM ({deployment_plan_sql()}) WHERE NOT blocked),
+a AS (SELECT cluster_id, node_id, unnest(['', action]) AS action FROM p),
+k(action, nth, name, weight) AS (VALUES ('', 0, 'deploy', 1.0), ('delete', 1, 'node_deletion', 0.4),
+                                        ('provision', 2, 'provision', 0.4), ('deploy', 3, 'deployment', 1.0)),
+b AS (SELECT coalesce(max(id), 0) + 1 AS free FROM tasks), low AS (SELECT min(cluster_id) AS low FROM nodes)
+SELECT free + 4 * (cluster_id - low) + nth AS task_id,
+       CASE WHEN nth > 0 THEN free + 4 * (cluster_id - low) END AS parent_id, cluster_id, name, 'running' AS status,
+       CAST(0 AS INT) AS progress, CAST(weight AS DOUBLE) AS weight, list_sort(list(DISTINCT node_id)) AS node_ids
+FROM a JOIN k USING (action), b, low GROUP BY ALL
+"""

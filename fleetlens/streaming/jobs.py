@@ -13,62 +13,31 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.agents import changed_reports, liveness
 from fleetlens.operators.audit_log import action_spans
-from fleetlens.sources.logs import stitch_multiline
 from fleetlens.sources.reports import ingest_reports
 from fleetlens.sources.tables import SCHEMAS
-from fleetlens.streaming.state import _read_current, _write_current
-from fleetlens.streaming.upsert import file_stream, history, read_result, start_recompute_stream
-
-
-def follow_logs(spark: SparkSession, source: str, state_dir: str, checkpoint: str, available_now: bool = True):
-    """Keep the parsed-entries table current as log lines arrive; a file's
-    entries are re-stitched whenever new lines of it arrive."""
-    return start_recompute_stream(spark, source, SCHEMAS["log_lines"], state_dir, checkpoint, ["path"],
-                                  stitch_multiline, available_now=available_now)
+from fleetlens.streaming.log_entries import follow_logs, read_entries
+from fleetlens.streaming.upsert import history, read_result, start_recompute_stream
 
 
 def follow_action_spans(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
                         available_now: bool = True):
     """Keep one span row per service task current as audit records arrive;
     open spans stay in the table with a null end until their closing record."""
-    return start_recompute_stream(spark, source, SCHEMAS["action_logs"], state_dir, checkpoint, ["task_uuid"],
+    return start_recompute_stream(spark, source, SCHEMAS["action_logs"], state_dir, checkpoint, "task_uuid",
                                   action_spans, available_now=available_now)
 
 
-def _report_mac(api_requests: DataFrame) -> DataFrame:
-    return api_requests.withColumn("_mac", F.lower(F.get_json_object("body", "$.mac")))
-
-
 def follow_changed_reports(spark: SparkSession, source: str, nodes: DataFrame, networks: DataFrame,
                            state_dir: str, checkpoint: str, available_now: bool = True):
     """Keep the per-MAC report state current as agent requests arrive.  A MAC's
     reports are re-folded whenever one of its reports arrives, so late
     reports land in their place in (ts, req_id) order."""
     def compute(rows: DataFrame) -> DataFrame:
-        return changed_reports(ingest_reports(rows.drop("_mac")), nodes, networks)
+        return changed_reports(ingest_reports(rows), nodes, networks)
 
     # the MAC is read from the body so that a MAC's whole history is re-folded together
-    return _start_keyed(spark, source, SCHEMAS["api_requests"], state_dir, checkpoint, compute, available_now)
-
-
-def _start_keyed(spark, source, schema, state_dir, checkpoint, compute, available_now):
-    """Like ``start_recompute_stream`` with the report MAC, read from the
-    request body, as the recomputation key."""
-    stream = _report_mac(file_stream(spark, source, schema))
-    hist_schema = schema + ",_mac STRING"
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(state_dir, "history", f"epoch={epoch}"))
-        touched = batch.select(F.col("_mac").alias("mac")).where(F.col("mac").isNotNull()).distinct()
-        rows = history(spark, state_dir, hist_schema).join(touched.withColumnRenamed("mac", "_mac"), "_mac", "left_semi")
-        fresh = compute(rows)
-        current = _read_current(spark, os.path.join(state_dir, "result"))
-        if current is not None:
-            fresh = current.join(touched, "mac", "left_anti").unionByName(fresh)
-        _write_current(fresh, os.path.join(state_dir, "result"), epoch)
-
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_recompute_stream(spark, source, SCHEMAS["api_requests"], state_dir, checkpoint, "mac", compute,
+                                  F.lower(F.get_json_object("body", "$.mac")), available_now)
 
 
 def read_follow(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -80,7 +49,7 @@ def liveness_from_history(spark: SparkSession, state_dir: str, nodes: DataFrame,
                           as_of=None) -> DataFrame:
     """Transitions over every agent request stored by a report-following
     stream, with ``as_of`` at the end of the input read so far."""
-    rows = history(spark, state_dir, SCHEMAS["api_requests"] + ",_mac STRING").drop("_mac")
+    rows = history(spark, state_dir, SCHEMAS["api_requests"])
     return liveness(ingest_reports(rows), nodes, timeout=timeout, as_of=as_of)
 
 
@@ -96,4 +65,4 @@ def run_follow_logs(spark: SparkSession, base: str) -> DataFrame:
     from fleetlens.sources.tables import table_path
     state, ckpt = _scratch(spark, "follow-logs")
     follow_logs(spark, table_path(base, "log_lines"), state, ckpt).awaitTermination()
-    return read_follow(spark, state)
+    return read_entries(spark, state)

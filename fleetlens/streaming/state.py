@@ -2,20 +2,20 @@
 
 Each job's state is a mergeable partial result: a micro-batch computes the
 same partial aggregate as the batch job, and ``foreachBatch`` merges it into
-the stored state table (written as a new version, then switched).  Because
-the merge is associative and keyed, replaying a micro-batch after a restart
-gives the same final table, and the result equals the batch job.
+the stored state table, of which it rewrites only the parts that hold its keys.
+Because the merge is associative and keyed, replaying a micro-batch after a
+restart gives the same final table, and the result equals the batch job.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources.tables import SCHEMAS, Fleet, table_path
+from fleetlens.streaming.keyed import KeyedTable
 
 NODE_FIELDS = ["status", "progress", "online", "error_type", "error_msg"]
 REPLY_METHODS = ["deploy_resp", "provision_resp"]
@@ -81,27 +81,26 @@ def fold_node_state(rpc_messages: DataFrame, nodes: DataFrame) -> DataFrame:
     return finish_node_state(partial_node_state(reply_entries(unique_replies(rpc_messages))), nodes)
 
 
+def _node_states(spark: SparkSession, state_dir: str) -> KeyedTable:
+    return KeyedTable(spark, os.path.join(state_dir, "fold"), ["uid"])
+
+
 def stream_node_state(spark: SparkSession, messages_dir: str, state_dir: str, checkpoint: str,
                       available_now: bool = True):
     """Fold replies arriving as Parquet files in ``messages_dir`` into the
     partial-state table under ``state_dir``; returns the started query."""
     stream = file_stream(spark, messages_dir, SCHEMAS["rpc_messages"])
 
-    seen_dir = os.path.join(state_dir, "seen")
-    fold_dir = os.path.join(state_dir, "fold")
-
     def merge(batch: DataFrame, epoch: int) -> None:
+        seen = KeyedTable(spark, os.path.join(state_dir, "seen"), ["_h"])
         replies = unique_replies(batch)
-        seen = _read_current(spark, seen_dir)
-        if seen is not None:
-            replies = replies.join(seen, "_h", "left_anti")
+        known = seen.rows(seen.touched(replies))
+        if known is not None:
+            replies = replies.join(known, "_h", "left_anti")
         replies = replies.cache()
-        part = partial_node_state(reply_entries(replies))
-        current = _read_current(spark, fold_dir)
-        merged = part if current is None else merge_node_state(current, part)
-        hashes = replies.select("_h") if seen is None else seen.unionByName(replies.select("_h")).distinct()
-        _write_current(merged, fold_dir, epoch)
-        _write_current(hashes, seen_dir, epoch)
+        part, hashes = partial_node_state(reply_entries(replies)), replies.select("_h")
+        _node_states(spark, state_dir).update(epoch, part, lambda old: part if old is None else merge_node_state(old, part))
+        seen.update(epoch, hashes, lambda old: hashes if old is None else old.unionByName(hashes))
         replies.unpersist()
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -116,10 +115,15 @@ def notification_winners(notifications: DataFrame) -> DataFrame:
     return keyed.groupBy("node_id", "task_id", "message").agg(F.min(F.struct(*_NOTE_ORDER, *_NOTE_REST)).alias("w"))
 
 
+_NOTE_KEY = ["node_id", "task_id", "message"]
 _NOTE_ORDER = ["datetime", "id"]
 _NOTE_REST = ["cluster_id", "topic", "status"]
 
 
+def _winners(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, os.path.join(out_dir, "keyed"), _NOTE_KEY)
+
+
 def stream_dedup_notifications(spark: SparkSession, notifications_dir: str, out_dir: str, checkpoint: str,
                                available_now: bool = True):
     """Keep the deduplicated notification table current as files arrive.
@@ -130,11 +134,8 @@ def stream_dedup_notifications(spark: SparkSession, notifications_dir: str, out_
         free = batch.where(F.col("node_id").isNull() | F.col("task_id").isNull())
         free.write.mode("overwrite").parquet(os.path.join(out_dir, "free", f"epoch={epoch}"))
         winners = notification_winners(batch)
-        current = _read_current(spark, os.path.join(out_dir, "keyed"))
-        if current is not None:
-            winners = (current.unionByName(winners).groupBy("node_id", "task_id", "message")
-                       .agg(F.min("w").alias("w")))
-        _write_current(winners, os.path.join(out_dir, "keyed"), epoch)
+        _winners(spark, out_dir).update(epoch, winners, lambda old: winners if old is None else (
+            old.unionByName(winners).groupBy(*_NOTE_KEY).agg(F.min("w").alias("w"))))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -142,7 +143,7 @@ def stream_dedup_notifications(spark: SparkSession, notifications_dir: str, out_
 
 def read_dedup_notifications(spark: SparkSession, out_dir: str) -> DataFrame:
     """The deduplicated notifications maintained by ``stream_dedup_notifications``."""
-    keyed = _read_current(spark, os.path.join(out_dir, "keyed"))
+    keyed = _winners(spark, out_dir).rows()
     cols = ["id", "cluster_id", "node_id", "task_id", "topic", "message", "status", "datetime"]
     kept = keyed.select(F.col("w.id").alias("id"), F.col("w.cluster_id").alias("cluster_id"), "node_id", "task_id",
                         F.col("w.topic").alias("topic"), "message", F.col("w.status").alias("status"),
@@ -155,31 +156,9 @@ def read_dedup_notifications(spark: SparkSession, out_dir: str) -> DataFrame:
     return kept.select(*cols)
 
 
-# --------------------------------------------------------------------------- versioned state folders
-
-def _pointer(state_dir: str) -> str:
-    return os.path.join(state_dir, "CURRENT")
-
-
-def _read_current(spark: SparkSession, state_dir: str):
-    from fleetlens.operators.maintenance import _exists, _read_text
-    if not _exists(spark, _pointer(state_dir)):
-        return None
-    return spark.read.parquet(_read_text(spark, _pointer(state_dir)).strip())
-
-
 def read_node_state(spark: SparkSession, state_dir: str, nodes: DataFrame) -> DataFrame:
     """Final node states kept by ``stream_node_state``."""
-    return finish_node_state(_read_current(spark, os.path.join(state_dir, "fold")), nodes)
-
-
-def _write_current(df: DataFrame, state_dir: str, epoch: int) -> None:
-    """Write a new state version for the epoch; a replayed epoch writes a fresh
-    folder and switches the pointer again, so the result stays the same."""
-    from fleetlens.operators.maintenance import _write_text
-    version = os.path.join(state_dir, f"epoch-{epoch}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(version)
-    _write_text(df.sparkSession, _pointer(state_dir), version)
+    return finish_node_state(_node_states(spark, state_dir).rows(), nodes)
 
 
 def run_fold_node_state(spark: SparkSession, base: str) -> DataFrame:

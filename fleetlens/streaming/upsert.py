@@ -5,9 +5,9 @@ header) can change results already emitted, so each micro-batch:
 
 1. appends its rows to a history table, one folder per epoch (a replayed
    epoch overwrites its own folder, so nothing is stored twice);
-2. collects the keys it touched;
-3. recomputes the batch job for those keys over their whole history and
-   replaces their rows in the result table, written as a new version.
+2. recomputes the batch job for the keys it touched over their whole history,
+   of which it reads only the parts that hold these keys;
+3. replaces their rows in the result table, which is split in the same way.
 
 The final table therefore equals the batch job over all input, and a restart
 from the checkpoint resumes with the same result.
@@ -18,11 +18,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.maintenance import _exists
-from fleetlens.streaming.state import _read_current, _write_current
+from fleetlens.streaming.keyed import KeyedTable, part_of
 
 
 def file_stream(spark: SparkSession, source: str, schema: str) -> DataFrame:
@@ -41,39 +41,42 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def history(spark: SparkSession, state_dir: str, schema: str):
+def history(spark: SparkSession, state_dir: str, schema: str, parts: Sequence[int] | None = None):
+    """All rows read so far, or those of some parts."""
     path = os.path.join(state_dir, "history")
     if not _exists(spark, path):
         return None
-    return spark.read.schema(schema).parquet(os.path.join(path, "epoch=*"))
+    rows = spark.read.schema(schema + ",epoch BIGINT,_part INT").parquet(path)
+    return (rows if parts is None else rows.where(F.col("_part").isin(parts))).drop("epoch", "_part")
 
 
 def start_recompute_stream(spark: SparkSession, source: str, schema: str, state_dir: str, checkpoint: str,
-                           key: Sequence[str], compute: Callable[[DataFrame], DataFrame],
-                           result_key: Sequence[str] | None = None, available_now: bool = True):
+                           key: str, compute: Callable[[DataFrame], DataFrame], key_value: Column | None = None,
+                           available_now: bool = True):
     """Start a file-source stream maintaining ``compute(history)`` under ``state_dir``.
 
-    ``key`` are the input columns that scope recomputation; ``compute`` maps
-    input rows to result rows carrying ``result_key`` (default: ``key``)."""
-    key, result_key = list(key), list(result_key or key)
-    stream = file_stream(spark, source, schema)
+    ``key`` is the column of the result that scopes recomputation.  Input rows have it too, or
+    ``key_value`` says how to read it from them."""
+    value = F.col(key) if key_value is None else key_value
+    stream = file_stream(spark, source, schema).withColumn("_key", value)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(state_dir, "history", f"epoch={epoch}"))
-        touched = batch.select(*key).distinct()
-        rows = history(spark, state_dir, schema).join(touched, key, "left_semi")
-        fresh = compute(rows)
-        current = _read_current(spark, os.path.join(state_dir, "result"))
-        if current is not None:
-            keys_out = fresh.select(*result_key).distinct()
-            kept = current.join(touched.select(*[F.col(k).alias(r) for k, r in zip(key, result_key)]),
-                                result_key, "left_anti")
-            fresh = kept.unionByName(fresh.join(keys_out, result_key, "left_semi"))
-        _write_current(fresh, os.path.join(state_dir, "result"), epoch)
+        result = _results(spark, state_dir, key)
+        split = batch.withColumn("_part", part_of(["_key"], result.now["count"]))
+        split.write.mode("overwrite").partitionBy("_part").parquet(os.path.join(state_dir, "history", f"epoch={epoch}"))
+        touched = batch.select(F.col("_key").alias(key)).where(F.col(key).isNotNull()).distinct()
+        rows = history(spark, state_dir, schema + ",_key STRING", result.touched(touched))
+        fresh = compute(rows.join(touched.withColumnRenamed(key, "_key"), "_key", "left_semi").drop("_key"))
+        result.update(epoch, touched, lambda old: fresh if old is None else old.join(touched, key, "left_anti").unionByName(fresh))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def read_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _read_current(spark, os.path.join(state_dir, "result"))
+def _results(spark: SparkSession, state_dir: str, key: str) -> KeyedTable:
+    return KeyedTable(spark, os.path.join(state_dir, "result"), [key])
+
+
+def read_result(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The current result table; None before the first micro-batch."""
+    return KeyedTable(spark, os.path.join(state_dir, "result"), []).rows()

@@ -50,7 +50,7 @@ def _waves(df, order_col, folder):
 
 def test_follow_logs_equals_stitch_across_restart(spark, sf001):
     from fleetlens.sources.logs import stitch_multiline
-    from fleetlens.streaming import jobs
+    from fleetlens.streaming import jobs, log_entries
     work = tempfile.mkdtemp(prefix="follow-")
     lines = read_table(spark, sf001, "log_lines")
     src = os.path.join(work, "in")
@@ -60,10 +60,42 @@ def test_follow_logs_equals_stitch_across_restart(spark, sf001):
     jobs.follow_logs(spark, os.path.join(src, "*"), st, ckpt).awaitTermination()
     second()
     jobs.follow_logs(spark, os.path.join(src, "*"), st, ckpt).awaitTermination()
-    got = sorted(map(tuple, jobs.read_follow(spark, st).collect()))
+    got = sorted(map(tuple, log_entries.read_entries(spark, st).collect()))
     assert got == sorted(map(tuple, stitch_multiline(lines).collect()))
 
 
+def test_log_lines_in_any_order(spark, tmp_path):
+    """Made-up lines of two files; one line comes late, one twice, and one continues an entry of an earlier batch."""
+    from fleetlens.sources.logs import stitch_multiline
+    from fleetlens.streaming import log_entries
+    a, b = "/var/log/remote/n1/puppet-apply.log", "/var/log/remote/n2/puppet-apply.log"
+    waves = [[(a, 0, "2026-11-01T10:00:00 info: one"), (b, 0, "2026-11-01T10:00:00 info: first")],
+             [(a, 60, "  more"), (b, 90, "  tail")],
+             [(a, 80, "2026-11-01T10:01:00 err: two"), (b, 40, "2026-11-01T10:02:00 err: late")],
+             [(a, 80, "2026-11-01T10:01:00 err: two"), (a, 99, " end")]]
+    src, st, ckpt = (str(tmp_path / x) for x in ("in", "state", "ckpt"))
+    for n, rows in enumerate(waves):
+        spark.createDataFrame([("h", *r) for r in rows], "host STRING, path STRING, offset BIGINT, line STRING").write.parquet(f"{src}/{n}")
+        log_entries.follow_logs(spark, f"{src}/*", st, ckpt).awaitTermination()
+        want = sorted(map(tuple, stitch_multiline(spark.read.parquet(f"{src}/*")).collect()))
+        assert sorted(map(tuple, log_entries.read_entries(spark, st).collect())) == want and want
+
+
+def test_a_batch_rewrites_only_its_parts(spark, tmp_path):
+    from fleetlens.streaming.keyed import KeyedTable
+    table = lambda: KeyedTable(spark, str(tmp_path / "t"), ["k"], 8)
+    rows = lambda *r: spark.createDataFrame(list(r), "k BIGINT, v BIGINT")
+    first = rows(*((k, 0) for k in range(100)))
+    table().update(0, first, lambda old: first)
+    before = table().now["parts"]
+    change = rows((5, 1))
+    for epoch in (1, 1, 0):  # a batch that comes again changes nothing
+        table().update(epoch, change, lambda old: old.where("k <> 5").union(change))
+    after = table().now["parts"]
+    assert len(before) == 8 and sum(before[p] != after[p] for p in before) == 1
+    assert sorted(map(tuple, table().rows().collect())) == [(k, int(k == 5)) for k in range(100)]
+
+
 def test_follow_changed_reports_with_late_rows(spark, sf001):
     from fleetlens.operators.agents import changed_reports
     from fleetlens.sources.reports import ingest_reports
