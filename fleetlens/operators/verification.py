@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.docs import network_meta
+from fleetlens.session import ensure_checkpoint_dir
 from fleetlens.sources.tables import Fleet
 
 MASTER_MAC = "02:00:00:00:00:01"
+#: Rows of a cluster that are packed together; see ``silent_rows``.
+PART_ROWS = 512
 
 
 def last_reply(rpc_messages: DataFrame, method: str) -> DataFrame:
@@ -43,30 +46,58 @@ def expected_vlans(nodes: DataFrame, networks: DataFrame) -> DataFrame:
                 F.coalesce("tags", F.array().cast("array<int>")))))).alias("tags")))
 
 
+def replies_by_node(rpc_messages: DataFrame, tasks: DataFrame, method: str) -> tuple[DataFrame, DataFrame]:
+    """The checks that got a last reply, as (task_uuid, cluster_id), and the entries of these
+    replies with the node ids they name: (task_uuid, cluster_id, node_id, n)."""
+    task_cluster = tasks.select(F.col("uuid").alias("task_uuid"), "cluster_id").dropDuplicates(["task_uuid"])
+    reply = last_reply(rpc_messages, method).join(task_cluster, "task_uuid")
+    node_id = F.col("n.uid").try_cast("bigint")
+    entries = (reply.select("task_uuid", "cluster_id", F.explode("nodes").alias("n"))
+               .where(node_id.cast("string") == F.col("n.uid")).withColumn("node_id", node_id))
+    return reply.select("task_uuid", "cluster_id"), entries
+
+
+def silent_rows(checks: DataFrame, entries: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` (cluster_id, node_id, ...) of the nodes that their cluster's checks got no entry from.
+
+    A large cluster has many nodes and many checks.  Their pairs are made last and never
+    shuffled: a cluster's rows stay packed in parts, and each check meets each part once.
+    """
+    parts = rows.groupBy("cluster_id").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts"))
+    part = F.pmod(F.xxhash64("node_id"), "parts").alias("part")
+    packed = (rows.join(parts, "cluster_id").groupBy("cluster_id", part)
+              .agg(F.collect_list(F.struct(*(c for c in rows.columns if c != "cluster_id"))).alias("rows")))
+    heard = (entries.select("task_uuid", "cluster_id", "node_id").join(parts, "cluster_id")
+             .groupBy("task_uuid", "cluster_id", part).agg(F.collect_set("node_id").alias("heard")))
+    asked = (checks.join(parts, "cluster_id")
+             .select("task_uuid", "cluster_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+             .join(heard, ["task_uuid", "cluster_id", "part"], "left"))
+    # a merge join deals the pairs out by part, also where the packed rows would fit a broadcast
+    return (asked.join(packed.hint("merge"), ["cluster_id", "part"]).select("task_uuid", "heard", F.inline("rows"))
+            .where(F.col("heard").isNull() | ~F.array_contains("heard", F.col("node_id"))).drop("heard"))
+
+
 def reconcile_vlans(rpc_messages: DataFrame, tasks: DataFrame, nodes: DataFrame, networks: DataFrame) -> DataFrame:
     """VLANs each node should have seen on each NIC but did not, per verification."""
-    reply = last_reply(rpc_messages, "verify_networks_resp")
-    task_cluster = tasks.select(F.col("uuid").alias("task_uuid"), "cluster_id").dropDuplicates(["task_uuid"])
-    exp = expected_vlans(nodes, networks)
-    per_task = reply.select("task_uuid").join(task_cluster, "task_uuid").join(exp, "cluster_id")
-    seen = (reply.select("task_uuid", F.explode("nodes").alias("n"))
-            .select("task_uuid", F.col("n.uid").alias("uid"), F.col("n.networks").alias("nets")))
-    responders = seen.select("task_uuid", "uid").distinct()
-    per_task = per_task.withColumn("uid", F.col("node_id").cast("string"))
-    absent_nodes = per_task.select("task_uuid", "uid").distinct().join(responders, ["task_uuid", "uid"], "left_anti")
-    tasks_with_absent = absent_nodes.select("task_uuid").distinct()
-    silent = (per_task.join(absent_nodes, ["task_uuid", "uid"], "left_semi")
-              .select("task_uuid", "node_id", "iface", F.col("tags").alias("absent")))
-    observed = (seen.select("task_uuid", "uid", F.explode("nets").alias("x"))
-                .groupBy("task_uuid", "uid", F.col("x.iface").alias("iface"))
+    ensure_checkpoint_dir(nodes.sparkSession)
+    exp = expected_vlans(nodes, networks).checkpoint()
+    checks, entries = replies_by_node(rpc_messages, tasks, "verify_networks_resp")
+    silent = silent_rows(checks, entries, exp.where(F.size("tags") > 0)).withColumnRenamed("tags", "absent")
+    # a check is complete if it got an entry from every expected node; then its rows are no more than its entries
+    expected = exp.select("cluster_id", "node_id").distinct()
+    answered = entries.select("task_uuid", "cluster_id", "node_id").distinct().join(expected, ["cluster_id", "node_id"])
+    complete = (answered.groupBy("task_uuid", "cluster_id").count()
+                .join(expected.groupBy("cluster_id").count(), ["cluster_id", "count"]).select("task_uuid"))
+    observed = (entries.select("task_uuid", "node_id", F.explode("n.networks").alias("x"))
+                .groupBy("task_uuid", "node_id", F.col("x.iface").alias("iface"))
                 .agg(F.array_distinct(F.flatten(F.collect_list(F.coalesce("x.vlans", F.array().cast("array<int>")))))
                      .alias("seen")))
-    complete = (per_task.join(tasks_with_absent, "task_uuid", "left_anti")
-                .join(observed, ["task_uuid", "uid", "iface"], "left")
-                .select("task_uuid", "node_id", "iface",
-                        F.array_sort(F.array_except("tags", F.coalesce("seen", F.array().cast("array<int>"))))
-                        .alias("absent")))
-    return silent.unionByName(complete).where(F.size("absent") > 0)
+    unseen = (answered.join(complete, "task_uuid", "left_semi").join(exp, ["cluster_id", "node_id"])
+              .join(observed, ["task_uuid", "node_id", "iface"], "left")
+              .select("task_uuid", "node_id", "iface",
+                      F.array_sort(F.array_except("tags", F.coalesce("seen", F.array().cast("array<int>"))))
+                      .alias("absent")))
+    return silent.unionByName(unseen.where(F.size("absent") > 0))
 
 
 def reconcile_peers(rpc_messages: DataFrame, tasks: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -74,19 +105,14 @@ def reconcile_peers(rpc_messages: DataFrame, tasks: DataFrame, nodes: DataFrame)
     The responder list of a reply is collected once per task (it is the size
     of one reply message) and compared with each responder's own peer list,
     so only missing pairs are produced."""
-    reply = last_reply(rpc_messages, "multicast_verification_resp")
-    task_cluster = tasks.select(F.col("uuid").alias("task_uuid"), "cluster_id").dropDuplicates(["task_uuid"])
-    expected = (reply.select("task_uuid").join(task_cluster, "task_uuid")
-                .join(nodes.select("cluster_id", F.col("id").alias("node_id")), "cluster_id")
-                .withColumn("uid", F.col("node_id").cast("string")))
-    entries = (reply.select("task_uuid", F.explode("nodes").alias("n"))
-               .select("task_uuid", F.col("n.uid").alias("uid"), F.col("n.peers").alias("peers")))
-    resp = (expected.join(entries, ["task_uuid", "uid"])
-            .groupBy("task_uuid", "node_id", "uid")
-            .agg(F.array_distinct(F.flatten(F.collect_list(F.coalesce("peers", F.array().cast("array<string>")))))
+    checks, entries = replies_by_node(rpc_messages, tasks, "multicast_verification_resp")
+    members = nodes.where(F.col("cluster_id").isNotNull()).select("cluster_id", F.col("id").alias("node_id"))
+    resp = (entries.join(members, ["cluster_id", "node_id"])
+            .groupBy("task_uuid", "node_id", F.col("n.uid").alias("uid"))
+            .agg(F.array_distinct(F.flatten(F.collect_list(F.coalesce("n.peers", F.array().cast("array<string>")))))
                  .alias("peers")))
-    silent = (expected.join(resp.select("task_uuid", "uid"), ["task_uuid", "uid"], "left_anti")
-              .select("task_uuid", "node_id", F.lit("silent").alias("kind"), F.lit(None).cast("bigint").alias("peer_id")))
+    silent = silent_rows(checks, entries, members).select(
+        "task_uuid", "node_id", F.lit("silent").alias("kind"), F.lit(None).cast("bigint").alias("peer_id"))
     group = resp.groupBy("task_uuid").agg(F.collect_list("uid").alias("all_uids"))
     missing = (resp.join(group, "task_uuid")
                .select("task_uuid", "node_id", F.explode(F.array_except(
