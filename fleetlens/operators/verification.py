@@ -145,8 +145,9 @@ def network_verification(tasks: DataFrame, rpc_messages: DataFrame, nodes: DataF
         F.col("parent_id").alias("task_id"), F.col("uuid").alias("task_uuid"), "name")
 
     def count_rows(df: DataFrame, name: str, alias: str) -> DataFrame:
-        return (subs.where(F.col("name") == name).join(df.select("task_uuid"), "task_uuid")
-                .groupBy("task_id").agg(F.count(F.lit(1)).alias(alias)))
+        # counted where they arise: only one number per check moves, not its rows
+        return (subs.where(F.col("name") == name).join(df.groupBy("task_uuid").count(), "task_uuid")
+                .groupBy("task_id").agg(F.sum("count").alias(alias)))
 
     vl = count_rows(reconcile_vlans(rpc_messages, tasks, nodes, networks), "verify_networks", "absent_rows")
     pr = count_rows(reconcile_peers(rpc_messages, tasks, nodes), "multicast_verification", "peer_rows")

@@ -43,3 +43,12 @@ def test_silent_nodes_of_many_checks_are_not_shuffled(tables):
     assert {(r.task_uuid, r.node_id) for r in rows} == expected | {(f"verify_networks-{CHECKS - 1}", 0)}
     assert len(rows) == len(expected) + 1 and all((r.iface, r.absent) == ("eth0", [102]) for r in rows)
     assert shuffled_rows(found) < len(rows) / 2
+
+
+def test_findings_of_a_check_are_counted_before_they_move(tables):
+    tasks, messages, nodes, networks = tables
+    found = verification.network_verification(tasks, messages, nodes, networks)
+    [row] = found.collect()
+    silent = (CHECKS - 1) * (NODES - 2)
+    assert tuple(row) == (1, silent + 1, silent, 0, 0, "error")
+    assert shuffled_rows(found) < silent / 2
