@@ -9,7 +9,7 @@ end up in a single task.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from fleetlens.functions.net import CIDR_RE, cidr_bounds, ipv4_to_long
 from fleetlens.operators.network import DUCK_IPV4_SQL
 from fleetlens.functions.ordering import previous_in_key
+from fleetlens.session import ensure_checkpoint_dir
 from fleetlens.sources.reports import INGEST_REPORTS_SQL, ingest_reports
 from fleetlens.sources.tables import Fleet
 
@@ -26,17 +27,22 @@ def _hour():
 
 def resolve_identity(reports: DataFrame, nodes: DataFrame) -> DataFrame:
     """Match each report to a node by IP, then power IP, then any MAC; else new."""
-    n = nodes.select(F.col("id").alias("node_id"), "ip", "power_ip", F.lower("mac").alias("nmac"))
-    r = reports.select("req_id", F.col("ip").alias("rip"), "mac", "interfaces")
-    by_ip = r.join(n, r.rip == n.ip).select("req_id", F.lit(1).alias("p"), "node_id")
-    by_pip = r.join(n, r.rip == n.power_ip).select("req_id", F.lit(2).alias("p"), "node_id")
-    macs = r.select("req_id", F.explode(F.array_distinct(F.concat(
-        F.array("mac"), F.transform(F.coalesce("interfaces", F.array()), lambda i: i["mac"])))).alias("m"))
-    by_mac = macs.join(n, macs.m == n.nmac).select("req_id", F.lit(3).alias("p"), "node_id")
+    ensure_checkpoint_dir(reports.sparkSession)
+    r = reports.select("req_id", F.col("ip").alias("rip"), F.array_distinct(F.concat(
+        F.array("mac"), F.transform(F.coalesce("interfaces", F.array()), lambda i: i["mac"]))).alias("macs")).checkpoint()
+
+    def lowest(key: Column) -> DataFrame:
+        """The only node that can win by a key that many may share."""
+        return nodes.groupBy(key.alias("key")).agg(F.min("id").alias("node_id"))
+
+    by_ip = r.join(lowest(F.col("ip")), F.col("rip") == F.col("key")).select("req_id", F.lit(1).alias("p"), "node_id")
+    by_pip = r.join(lowest(F.col("power_ip")), F.col("rip") == F.col("key")).select("req_id", F.lit(2).alias("p"), "node_id")
+    by_mac = (r.select("req_id", F.explode("macs").alias("key")).join(lowest(F.lower("mac")), "key")
+              .select("req_id", F.lit(3).alias("p"), "node_id"))
     best = (by_ip.unionByName(by_pip).unionByName(by_mac).groupBy("req_id")
             .agg(F.min(F.struct("p", "node_id")).alias("b")))
     how = F.when(F.col("b.p") == 1, "ip").when(F.col("b.p") == 2, "power_ip").when(F.col("b.p") == 3, "mac").otherwise("new")
-    return (reports.select("req_id").join(best, "req_id", "left")
+    return (r.select("req_id").join(best, "req_id", "left")
             .select("req_id", F.col("b.node_id").alias("node_id"), how.alias("matched_by")))
 
 

@@ -10,6 +10,7 @@ from fleetlens.functions.ordering import global_rank
 from fleetlens.operators.agents import resolve_identity
 from fleetlens.operators.network import fallback_join
 from fleetlens.operators.tasks import node_worklists
+from fleetlens.session import ensure_checkpoint_dir
 from fleetlens.sources.inventory import enrich_assets, import_inventory
 from fleetlens.sources.reports import ingest_reports
 from fleetlens.sources.tables import Fleet
@@ -20,6 +21,8 @@ def register_nodes(reports: DataFrame, nodes: DataFrame, register: DataFrame) ->
 
     The asset ``register`` gives name, address and use type to machines whose NICs it knows.
     """
+    ensure_checkpoint_dir(reports.sparkSession)
+    reports = reports.checkpoint()  # parsing them costs more than all that follows
     new = resolve_identity(reports, nodes).where("matched_by = 'new'").select("req_id").distinct()
     first = (reports.join(new, "req_id", "left_semi").groupBy("mac")
              .agg(F.min_by(F.struct("req_id", "ip", "status", "cpu_total", "memory_total", "disks_bytes", "interfaces"),

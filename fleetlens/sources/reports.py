@@ -50,7 +50,12 @@ def agent_requests(api_requests: DataFrame) -> DataFrame:
 
 
 def _parsed(api_requests: DataFrame) -> DataFrame:
-    return agent_requests(api_requests).select("req_id", "ts", F.try_parse_json("body").alias("doc"))
+    """Agent requests with their parsed body.
+
+    The optimiser would copy the parsing into every field that is read from the body; it does
+    not do so past a generator.
+    """
+    return agent_requests(api_requests).select("req_id", "ts", F.explode_outer(F.array(F.try_parse_json("body"))).alias("doc"))
 
 
 def ingest_reports(api_requests: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import audit_log, network, onboarding, tasks
+from fleetlens.operators import agents, audit_log, network, onboarding, tasks
 from fleetlens.plans import audit_export, deployment
 from fleetlens.sources.reports import ingest_reports
 from fleetlens.sources.tables import SCHEMAS, Fleet
@@ -34,6 +34,16 @@ def test_new_machines_are_registered_once(spark):
     assert sorted((r.id, r.node_id, r.topic) for r in after["notifications"].collect()) == [(1, 8, "discover"), (2, 9, "discover")]
 
 
+def test_reports_are_parsed_once(spark, sf001):
+    t = Fleet(spark, sf001)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString().lower()
+    reports = ingest_reports(t.api_requests)
+    assert plan(reports).count("parsejson") == 1
+    register = spark.createDataFrame([], "batch_id BIGINT, row_no INT, name STRING, ip STRING, use_type STRING, mac STRING")
+    assert "parsejson" not in plan(onboarding.register_nodes(reports, t.nodes, register))
+    assert "parsejson" not in plan(agents.resolve_identity(reports, t.nodes))
+
+
 def test_boot_records_equal_a_plain_loop(spark, sf001):
     t = Fleet(spark, sf001)
     work = {r.node_id for r in tasks.node_worklists(t.nodes, t.clusters).where("to_provision").collect()}
