@@ -40,3 +40,23 @@ def test_levels_stop_at_a_cycle(spark):
     assert levels == {"a": 0, "b": 1, "c": 2, "d": None, "e": None, "f": None}
     assert {r.vertex for r in graph.graph_cycles(rows).collect()} == {"d", "e"}
     assert {r.vertex for r in graph.reachability(rows, "b", "d").collect()} == {"b", "c", "d", "e"}
+
+
+def test_graph_passes_broadcast_nothing(spark, monkeypatch, tmp_path):
+    task = "ARRAY<STRUCT<id: STRING, stage: STRING, requires: ARRAY<STRING>, required_for: ARRAY<STRING>, " \
+           "groups: ARRAY<STRING>, tasks: ARRAY<STRING>>>"
+    rows = spark.createDataFrame([(1, [(b, None, [a], [], [], []) for a, b in ("ab", "bc", "cd", "dc")])],
+                                 f"id BIGINT, deployment_tasks {task}")
+    rows.write.parquet(f"{tmp_path}/clusters")  # only files have an estimated size
+    rows = spark.read.parquet(f"{tmp_path}/clusters")
+    plans, checkpoint = [], type(rows).checkpoint
+
+    def recorded(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(rows), "checkpoint", recorded)
+    for found in (graph.reachability(rows, "a", "d"), graph.graph_cycles(rows), graph.dependency_levels(rows)):
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
